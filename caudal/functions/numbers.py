@@ -24,3 +24,18 @@ def round_half_up(c, scale: int) -> Column:
     """Round a double half away from zero at ``scale`` decimals via a decimal cast."""
     c = F.col(c) if isinstance(c, str) else c
     return F.round(c.cast("decimal(38,12)"), scale).cast("double")
+
+
+def mean_rounded_micros(c) -> Column:
+    """Mean of an integer column rounded to an integer, halves away from zero, exactly.
+
+    The sum is kept as a 38-digit decimal and the division is done on integers
+    (remainder subtracted first), so no intermediate rounding can move the result.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    s = F.sum(c.cast("decimal(38,0)"))
+    n = F.count(c).cast("decimal(38,0)")
+    num = F.abs(s) * 2 + n
+    den = n * 2
+    q = (num - F.pmod(num, den)) / den
+    return F.when(n > 0, (F.signum(s) * q).cast("bigint"))

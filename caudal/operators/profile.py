@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caudal.functions.numbers import mean_rounded_micros
 from caudal.operators.ordering import with_position
 from caudal.operators.quantiles import exact_percentiles, quantile_name, unpivot_values
 
@@ -139,7 +140,7 @@ def describe_temporal(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for c in columns:
         stats += [
             F.count(c).alias(f"{c}__contagem"),
-            F.avg(F.col(c).cast("decimal(20,0)")).alias(f"{c}__media"),
+            mean_rounded_micros(c).alias(f"{c}__media"),
             F.min(c).alias(f"{c}__minimo"),
             F.max(c).alias(f"{c}__maximo"),
         ]
@@ -151,7 +152,7 @@ def describe_temporal(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                     F.struct(
                         F.lit(c).alias("coluna"),
                         F.col(f"{c}__contagem").alias("contagem"),
-                        F.col(f"{c}__media").cast("decimal(38,6)").alias("media"),
+                        F.col(f"{c}__media").alias("media"),
                         F.col(f"{c}__minimo").alias("minimo"),
                         F.col(f"{c}__maximo").alias("maximo"),
                     )
@@ -165,7 +166,7 @@ def describe_temporal(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return basic.join(quart, "coluna", "left").select(
         "coluna",
         "contagem",
-        _micros_to_ts(F.col("media")).alias("media"),
+        F.timestamp_micros("media").alias("media"),
         F.timestamp_micros("minimo").alias("minimo"),
         *[_micros_to_ts(F.col(quantile_name(p))).alias(a) for p, a in zip(QUARTILES, ("p25", "p50", "p75"))],
         F.timestamp_micros("maximo").alias("maximo"),

@@ -53,3 +53,36 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on any Hadoop-compatible file system."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run (staging data)."""
+    p, fs = _hadoop_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def rename_path(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a file or folder within one file system (a metadata operation)."""
+    ps, fs = _hadoop_path(spark, src)
+    pd, _ = _hadoop_path(spark, dst)
+    if not fs.rename(ps, pd):
+        raise OSError(f"could not rename {src} to {dst}")
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder."""
+    p, fs = _hadoop_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)]
