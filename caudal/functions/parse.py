@@ -49,7 +49,7 @@ def parse_date_strict(c) -> Column:
 def parse_date_lenient(c, formats=("yyyy-MM-dd", "dd/MM/yyyy", "yyyy-MM-dd HH:mm:ss")) -> Column:
     """Date from the first of ``formats`` that parses the text; NULL when none does."""
     c = _col(c)
-    return F.coalesce(*[F.try_to_date(c, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
 
 
 def nan_to_null(c) -> Column:
