@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caudal.columns import RAW_COLUMNS
 from caudal.operators.ordering import page_bounds, page_envelope, with_position
@@ -139,9 +140,15 @@ def ingest_range(
     )
 
 
+LANDING_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in [*RAW_COLUMNS, "linha", "resource_id"]]
+    + [T.StructField("dt", T.DateType()), T.StructField("source_year", T.IntegerType())]
+)
+
+
 def landed_records(spark: SparkSession, raw_root: str, day: dt.date) -> DataFrame:
     """Records landed under one ingest day (partition-pruned read of the raw layer)."""
-    return spark.read.parquet(raw_root).where(F.col("dt") == F.lit(day.isoformat()).cast("date"))
+    return spark.read.schema(LANDING_SCHEMA).parquet(raw_root).where(F.col("dt") == F.lit(day))
 
 
 def ingest_year_range(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None,
