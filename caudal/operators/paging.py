@@ -22,7 +22,9 @@ def in_range(df: DataFrame, start: dt.date, end: dt.date, date_col: str = OBS_DA
     return df.where(F.col(date_col).between(F.lit(start), F.lit(end)))
 
 
-NEWEST_FIRST = [F.col(OBS_DATE).desc(), F.col(CODE).asc_nulls_last(), F.col(LOAD_TIME).asc()]
+def newest_first() -> list:
+    """Observation day descending, then code (NULLs last), then load time."""
+    return [F.col(OBS_DATE).desc(), F.col(CODE).asc_nulls_last(), F.col(LOAD_TIME).asc()]
 
 
 def range_page(df: DataFrame, start: dt.date, end: dt.date, page: int = 1, size: int = 20) -> DataFrame:
@@ -36,10 +38,11 @@ def range_page(df: DataFrame, start: dt.date, end: dt.date, page: int = 1, size:
     first, last = page_bounds(page, size)
     rows = in_range(df, start, end)
     total = rows.agg(F.count("*").alias("_total"))
-    top = rows.orderBy(*NEWEST_FIRST).limit(last).offset(first - 1)
+    order = newest_first()
+    top = rows.orderBy(*order).limit(last).offset(first - 1)
     paged = top.withColumn(
         "posicao",
-        (F.row_number().over(Window.orderBy(*NEWEST_FIRST)) + F.lit(first - 1)).cast("bigint"),
+        (F.row_number().over(Window.orderBy(*order)) + F.lit(first - 1)).cast("bigint"),
     )
     return paged.crossJoin(F.broadcast(total)).select(
         "posicao", *TRUSTED_COLUMNS, *page_envelope(F.col("_total"), page, size)

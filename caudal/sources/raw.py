@@ -27,12 +27,15 @@ def write_raw_partition(df: DataFrame, root: str, ingest_day: dt.date) -> None:
     )
 
 
-def land_rows(landed: DataFrame, root: str) -> None:
-    """Write landed rows (with their ``dt`` and ``source_file``) into ``dt=`` folders."""
+def land_rows(landed: DataFrame, root: str, append: bool = False) -> None:
+    """Write landed rows (with their ``dt`` and ``source_file``) into ``dt=`` folders.
+
+    With ``append`` the files are added next to those already landed.
+    """
     (
         landed.select(*LANDED_COLUMNS)
         .repartition(INGEST_DAY, "source_file")
-        .write.mode("overwrite")
+        .write.mode("append" if append else "overwrite")
         .partitionBy(INGEST_DAY)
         .parquet(root)
     )
