@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from caudal.columns import RAW_COLUMNS
 from caudal.operators.ordering import page_bounds, page_envelope, with_position
 from caudal.sources import catalog, downloads as dl
+from caudal.sources.sinks import balanced_for_write
 from caudal.tables import new_run_dir, read_table
 
 SNAPSHOTS = "catalog_snapshots"
@@ -121,7 +122,7 @@ def ingest_range(
         F.col("ano").cast("string").alias("source_year"),
     )
     (
-        landed.repartition("source_year")
+        balanced_for_write(landed, "source_year", ["linha"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt", "source_year")

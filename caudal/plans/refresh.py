@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from caudal.columns import INGEST_DAY, KEY, PROCESSING_DATE, TRUSTED_DATA_COLUMNS
 from caudal.operators import merge, trends
 from caudal.operators.landed import type_rows
-from caudal.sources.sinks import overwrite_partitions, read_trusted_table, write_trusted_table
+from caudal.sources.sinks import (
+    overwrite_partitions, read_trusted_table, write_partitioned, write_trusted_table,
+)
 from caudal.tables import new_run_dir, read_table, remove_own_folder
 
 LANDED = "ena_landed"
@@ -75,7 +77,7 @@ def refresh_day(
         current = target.where(F.col(PROCESSING_DATE).isin(parts))
         merged = merge.merge_rows(current, source, day, load_time)
         staging = staging_root or new_run_dir(spark, "refresh_staging")
-        merged.write.mode("overwrite").partitionBy(PROCESSING_DATE).parquet(staging)
+        write_partitioned(merged, staging, PROCESSING_DATE, ["ena_data", "cod_resplanejamento"])
         overwrite_partitions(spark.read.parquet(staging), table_root, PROCESSING_DATE, ["ena_data"])
         remove_own_folder(spark, staging)
     finally:
@@ -118,7 +120,7 @@ def rebuild_history(spark: SparkSession, base: DataFrame, landed: DataFrame, run
     """Write the replayed trusted table and per-day rejects under ``run``; return the table."""
     table, rejected = replay(base, landed)
     write_trusted_table(table, f"{run}/trusted")
-    rejected.write.mode("overwrite").partitionBy(INGEST_DAY).parquet(f"{run}/rejects")
+    write_partitioned(rejected, f"{run}/rejects", INGEST_DAY, ["cod_resplanejamento"])
     return read_trusted_table(spark, f"{run}/trusted")
 
 
@@ -131,8 +133,15 @@ def rebuild_trusted_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly gross inflow trend per subsystem over the rebuilt trusted table."""
-    return trends.monthly_mean(rebuild_trusted_history(spark, tables_dir), "nom_subsistema")
+    """Monthly gross inflow trend per subsystem over the rebuilt trusted table.
+
+    The rebuilt table is aggregated as a plan (the same replay the rebuild
+    writes), so only the monthly means are materialised.
+    """
+    base = read_table(spark, tables_dir, BASE)
+    landed = read_table(spark, tables_dir, LANDED)
+    table, _ = replay(base, landed)
+    return trends.monthly_mean(table, "nom_subsistema")
 
 
 def refresh_rejects_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.columns import INGEST_DAY, LANDED_COLUMNS, LANDED_SCHEMA, RAW_COLUMNS
+from caudal.sources.sinks import write_partitioned
 
 
 def stringify_columns(df: DataFrame) -> DataFrame:
@@ -32,13 +33,8 @@ def land_rows(landed: DataFrame, root: str, append: bool = False) -> None:
 
     With ``append`` the files are added next to those already landed.
     """
-    (
-        landed.select(*LANDED_COLUMNS)
-        .repartition(INGEST_DAY, "source_file")
-        .write.mode("append" if append else "overwrite")
-        .partitionBy(INGEST_DAY)
-        .parquet(root)
-    )
+    write_partitioned(landed.select(*LANDED_COLUMNS), root, INGEST_DAY, ["source_file"],
+                      mode="append" if append else "overwrite")
 
 
 def scan_raw_table(spark: SparkSession, root: str) -> DataFrame:

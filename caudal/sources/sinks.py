@@ -5,38 +5,45 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caudal.columns import PROCESSING_DATE, TRUSTED_COLUMNS
 from caudal.tables import list_children, rename_path
 
 
+def balanced_for_write(df: DataFrame, partition_col: str, sort_cols: Sequence[str] = ()) -> DataFrame:
+    """Spread rows over writer tasks by ranges of (partition column, sort columns).
+
+    Range bounds come from a sample of the composite key, so a partition value
+    holding a large share of the rows is split over several writers, while
+    small values share one writer (one file per value and task).  Rows come
+    out sorted inside each task, which keeps Parquet row-group statistics tight.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [partition_col, *sort_cols]
+    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+
+
+def write_partitioned(df: DataFrame, root: str, partition_col: str, sort_cols: Sequence[str] = (),
+                      dynamic: bool = False, mode: str = "overwrite") -> None:
+    """Write ``df`` partitioned by ``partition_col``; ``dynamic`` replaces only its partitions."""
+    writer = balanced_for_write(df, partition_col, sort_cols).write.mode(mode)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_col).parquet(root)
+
+
 def write_trusted_table(df: DataFrame, root: str) -> None:
     """Create or replace the typed trusted table, partitioned by processing date.
 
-    Within each partition rows are sorted by observation day so Parquet
-    row-group statistics let date-range queries skip data.
+    Within each partition rows are sorted by observation day and code, so
+    Parquet row-group statistics let date-range queries skip data.
     """
-    (
-        df.select(*TRUSTED_COLUMNS)
-        .repartition(PROCESSING_DATE)
-        .sortWithinPartitions(PROCESSING_DATE, "ena_data")
-        .write.mode("overwrite")
-        .partitionBy(PROCESSING_DATE)
-        .parquet(root)
-    )
+    write_partitioned(df.select(*TRUSTED_COLUMNS), root, PROCESSING_DATE, ["ena_data", "cod_resplanejamento"])
 
 
 def overwrite_partitions(df: DataFrame, root: str, partition_col: str, sort_cols: Sequence[str] = ()) -> None:
     """Replace only the partitions of ``root`` that ``df`` holds rows for."""
-    (
-        df.repartition(partition_col)
-        .sortWithinPartitions(partition_col, *sort_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(root)
-    )
+    write_partitioned(df, root, partition_col, sort_cols, dynamic=True)
 
 
 def read_trusted_table(spark: SparkSession, root: str) -> DataFrame:
@@ -47,17 +54,10 @@ def read_trusted_table(spark: SparkSession, root: str) -> DataFrame:
 def write_clustered_table(df: DataFrame, root: str, date_col: str, cluster_by: Sequence[str] = ()) -> None:
     """Daily partitions; rows sorted by ``cluster_by`` inside each day.
 
-    Rows are shuffled by (day, cluster columns) rather than day alone, so one
-    busy day is written by several tasks instead of a single one.
+    Writers take ranges of (day, cluster columns), so one busy day is written
+    by several tasks instead of a single one.
     """
-    keys = [date_col, *cluster_by]
-    (
-        df.repartition(*[F.col(k) for k in keys])
-        .sortWithinPartitions(*keys)
-        .write.mode("overwrite")
-        .partitionBy(date_col)
-        .parquet(root)
-    )
+    write_partitioned(df, root, date_col, cluster_by)
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
@@ -80,7 +80,7 @@ def write_sheets(df: DataFrame, root: str, sheet_col: str = "sheet", prefix: str
     Rows are partitioned by sheet in one write; the partition folders are then
     renamed, which is a metadata operation per sheet.
     """
-    write = df.repartition(sheet_col).write.mode("overwrite").option("header", True)
+    write = balanced_for_write(df, sheet_col).write.mode("overwrite").option("header", True)
     write.partitionBy(sheet_col).csv(root)
     names = []
     for child in list_children(df.sparkSession, root):

@@ -27,7 +27,9 @@ from caudal.columns import INGEST_DAY, KEY, PROCESSING_DATE, TRUSTED_COLUMNS
 from caudal.operators import merge
 from caudal.operators.landed import type_rows, with_keys
 from caudal.sources.raw import raw_stream, scan_raw_table
-from caudal.sources.sinks import overwrite_partitions, read_trusted_table, write_trusted_table
+from caudal.sources.sinks import (
+    overwrite_partitions, read_trusted_table, write_partitioned, write_trusted_table,
+)
 from caudal.tables import path_exists, remove_own_folder
 
 
@@ -38,9 +40,8 @@ def apply_days(spark: SparkSession, days: list, raw_root: str, base: DataFrame,
         return
     typed = type_rows(scan_raw_table(spark, raw_root).where(F.col(INGEST_DAY).isin(days)))
     accepted, rejected = merge.prepare_days(typed)
-    dynamic = {"partitionOverwriteMode": "dynamic"}
-    accepted.write.mode("overwrite").options(**dynamic).partitionBy(INGEST_DAY).parquet(versions_root)
-    rejected.write.mode("overwrite").options(**dynamic).partitionBy(INGEST_DAY).parquet(rejects_root)
+    write_partitioned(accepted, versions_root, INGEST_DAY, KEY, dynamic=True)
+    write_partitioned(rejected, rejects_root, INGEST_DAY, KEY, dynamic=True)
 
     keys = with_keys(typed).select(*KEY).distinct()
     stored = accepted.select(*[c for c in accepted.columns if c != INGEST_DAY], INGEST_DAY).schema
@@ -53,7 +54,7 @@ def apply_days(spark: SparkSession, days: list, raw_root: str, base: DataFrame,
     parts = sorted({r[0] for r in old_parts.union(new_parts).distinct().collect()})
     kept = current.where(F.col(PROCESSING_DATE).isin(parts)).join(keys, KEY, "left_anti")
     rewritten = kept.unionByName(fresh.select(*TRUSTED_COLUMNS))
-    rewritten.write.mode("overwrite").partitionBy(PROCESSING_DATE).parquet(staging_root)
+    write_partitioned(rewritten, staging_root, PROCESSING_DATE, ["ena_data", "cod_resplanejamento"])
     overwrite_partitions(spark.read.parquet(staging_root), table_root, PROCESSING_DATE, ["ena_data"])
     remove_own_folder(spark, staging_root)
 
