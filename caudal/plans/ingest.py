@@ -210,3 +210,14 @@ t as (select *, regexp_extract(stem, '([^_]*)$', 1) as token from n)
 select snapshot_id, posicao, id, upper(format) as formato, substr(token, 1, 4)::int as ano
 from t where upper(format) in ('PARQUET', 'CSV') and regexp_full_match(token, '[0-9]+')
 """
+
+BEST_RESOURCE_PER_YEAR_SQL = f"""
+with latest as (select arg_max(snapshot_id, (fetched_at, snapshot_id)) as sid from catalog_snapshots),
+c as (select * from ({CATALOG_RESOURCES_SQL}) where snapshot_id = (select sid from latest)),
+y as (select * from ({SUPPORTED_RESOURCE_YEARS_SQL}) where snapshot_id = (select sid from latest)),
+pick as (select ano, coalesce(max(posicao) filter (where formato = 'PARQUET'),
+                              min(posicao) filter (where formato = 'CSV')) as posicao
+         from y group by ano)
+select pick.ano, pick.posicao, c.id, c.name, c.url, c.format
+from pick join c using (posicao)
+"""

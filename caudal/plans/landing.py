@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.columns import CODE, INGEST_DAY, LANDED_COLUMNS
+from caudal.columns import CODE, INGEST_DAY, LANDED_COLUMNS, TRUSTED_DATA_COLUMNS
 from caudal.operators import landed as landed_ops
 from caudal.operators.retention import retained
 from caudal.plans.raw_quality import TYPED_LANDED_SQL
@@ -82,3 +82,29 @@ from (select cod_resplanejamento, ena_data, min(dt) as min_dt from ({TYPED_LANDE
       where cod_resplanejamento is not null and ena_data is not null group by 1, 2)
 group by 1
 """
+
+_OTHERS = [c for c in TRUSTED_DATA_COLUMNS if c not in ("cod_resplanejamento", "ena_data")]
+_VERSION = "cast(struct_pack(" + ", ".join(f"{c} := {c}" for c in _OTHERS) + ") as varchar)"
+
+LANDED_KEY_VERSIONS_SQL = f"""
+with t as (select * from ({TYPED_LANDED_SQL}) where cod_resplanejamento is not null and ena_data is not null),
+per_day as (select cod_resplanejamento, ena_data, dt, count(distinct {_VERSION}) as nver,
+                   min({_VERSION}) as ver
+            from t group by 1, 2, 3),
+ranked as (select *, row_number() over (partition by cod_resplanejamento, ena_data order by dt desc) as rn from per_day),
+last2 as (select cod_resplanejamento, ena_data,
+                 max(nver) filter (where rn = 1) as lv, max(nver) filter (where rn = 2) as pv,
+                 max(ver) filter (where rn = 1) as lver, max(ver) filter (where rn = 2) as pver
+          from ranked group by 1, 2)
+select cod_resplanejamento, ena_data, count(*)::bigint as landings, count(distinct dt)::bigint as dias,
+       min(dt) as primeiro_dt, max(dt) as ultimo_dt, count(distinct {_VERSION})::bigint as versoes,
+       coalesce(any_value(l.lv) = 1 and any_value(l.pv) = 1 and any_value(l.lver) <> any_value(l.pver), false)
+         as alterado_no_ultimo
+from t join last2 l using (cod_resplanejamento, ena_data)
+group by 1, 2
+"""
+
+RETENTION_SURVIVORS_SQL = """
+select * from ena_landed
+where try_cast(dt as date) > (select max(try_cast(dt as date)) from ena_landed) - interval 30 day
+"""

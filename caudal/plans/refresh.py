@@ -172,3 +172,89 @@ __all__ = [
     "refresh_rejects_by_day", "merge_upsert_plain", "replay", "rebuild_history",
     "TRUSTED_DATA_COLUMNS",
 ]
+
+
+def _typed_sql() -> str:
+    from caudal.plans.raw_quality import TYPED_LANDED_SQL
+
+    return TYPED_LANDED_SQL
+
+
+_ATTRS = [c for c in TRUSTED_DATA_COLUMNS if c not in ("cod_resplanejamento", "ena_data")]
+_DATA = ", ".join(TRUSTED_DATA_COLUMNS)
+
+
+def _accepted_sql(day_filter: str = "") -> str:
+    return f"""
+typed as (select * from ({_typed_sql()}) {day_filter}),
+keyed as (select * from typed where cod_resplanejamento is not null and ena_data is not null),
+versions as (select distinct dt, {_DATA} from keyed),
+accepted as (select * from (select *, count(*) over (partition by dt, cod_resplanejamento, ena_data) as c
+                            from versions) where c = 1)"""
+
+
+def _replay_sql(accepted_cte: str) -> str:
+    attrs_struct = ", ".join(f"{c} := {c}" for c in _ATTRS)
+    out = []
+    for c in TRUSTED_DATA_COLUMNS:
+        if c in ("cod_resplanejamento", "ena_data"):
+            out.append(f"case when b.present then b.{c} else l.{c} end as {c}")
+        else:
+            out.append(f"case when l.present then l.r.{c} else b.{c} end as {c}")
+    out.append("case when b.present then b.dt_processamento else l.first_dt end as dt_processamento")
+    out.append("case when l.present then (l.last_dt::timestamp + interval 9 hour) at time zone 'UTC' "
+               "else b.dt_carga end as dt_carga")
+    return f"""
+with {accepted_cte},
+latest as (select cod_resplanejamento, ena_data, arg_max(struct_pack({attrs_struct}), dt) as r,
+                  max(dt) as last_dt, min(dt) as first_dt, true as present
+           from accepted group by 1, 2),
+b as (select *, true as present from ena_trusted_base)
+select {', '.join(out)}
+from b full outer join latest l
+  on b.cod_resplanejamento = l.cod_resplanejamento and b.ena_data = l.ena_data
+"""
+
+
+# The table after replaying every landed day onto the base, stated in SQL.
+REBUILD_TRUSTED_HISTORY_SQL = _replay_sql(_accepted_sql())
+
+CURRENT_MONTHLY_TREND_SQL = f"""
+select date_trunc('month', ena_data)::date as mes_ano, nom_subsistema, avg(ena_bruta_res_mwmed) as ena_bruta_media
+from ({REBUILD_TRUSTED_HISTORY_SQL}) t
+where ena_data is not null and nom_subsistema is not null group by 1, 2
+"""
+
+# One refresh of the most recent landed day onto the base.
+REFRESH_TRUSTED_DAY_SQL = _replay_sql(
+    _accepted_sql("where dt = (select max(try_cast(dt as date)) from ena_landed)")
+)
+
+REFRESH_REJECTS_BY_DAY_SQL = f"""
+with {_accepted_sql()},
+conflicting as (select dt, cod_resplanejamento, ena_data from versions group by all having count(*) > 1)
+select dt, 'chave_nula' as motivo, count(*)::bigint as linhas, 0::bigint as chaves
+from typed where cod_resplanejamento is null or ena_data is null group by dt
+union all
+select k.dt, 'chave_conflitante' as motivo, count(*)::bigint as linhas,
+       count(distinct (k.cod_resplanejamento, k.ena_data))::bigint as chaves
+from keyed k join conflicting c using (dt, cod_resplanejamento, ena_data) group by k.dt
+"""
+
+MERGE_UPSERT_PLAIN_SQL = f"""
+with src as (select * from ({_typed_sql()}) where dt = (select max(try_cast(dt as date)) from ena_landed)),
+keyed as (select *, true as present from src where cod_resplanejamento is not null and ena_data is not null),
+b as (select *, true as present from ena_trusted_base),
+merged as (
+  select {', '.join(
+      f"case when b.present then b.{c} else s.{c} end as {c}" if c in ("cod_resplanejamento", "ena_data")
+      else f"case when s.present then s.{c} else b.{c} end as {c}" for c in TRUSTED_DATA_COLUMNS)},
+    case when b.present then b.dt_processamento else s.dt end as dt_processamento,
+    case when s.present then (s.dt::timestamp + interval 9 hour) at time zone 'UTC' else b.dt_carga end as dt_carga
+  from b full outer join keyed s
+    on b.cod_resplanejamento = s.cod_resplanejamento and b.ena_data = s.ena_data)
+select * from merged
+union all
+select {_DATA}, dt as dt_processamento, (dt::timestamp + interval 9 hour) at time zone 'UTC' as dt_carga
+from src where cod_resplanejamento is null or ena_data is null
+"""

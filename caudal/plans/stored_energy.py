@@ -7,7 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.columns import CODE, EAR_COLUMNS, EAR_REQUIRED, HISTORY_COLUMNS, HISTORY_REQUIRED
+from caudal.columns import (
+    CODE, EAR_COLUMNS, EAR_DESCRIPTIVE, EAR_DOUBLE_COLUMNS, EAR_REQUIRED, EAR_TEXT_LIMITS, HISTORY_COLUMNS,
+    HISTORY_REQUIRED,
+)
 from caudal.operators import dictionary, profile
 from caudal.sources.sinks import write_clustered_table
 from caudal.tables import new_run_dir, read_table
@@ -117,3 +120,43 @@ select date, reservoir_id, volume, percentage, created_at,
   (date is not null and reservoir_id is not null and created_at is not null) as carregado
 from reservoir_history
 """
+
+
+def _violations_sql() -> str:
+    rules = [f"case when {c} is null then 'nulo:{c}' end" for c in EAR_REQUIRED]
+    rules.append("case when cod_resplanejamento <= 0 then 'codigo_nao_positivo' end")
+    rules += [f"case when {c} < 0 then 'negativo:{c}' end" for c in EAR_DOUBLE_COLUMNS]
+    rules += [f"case when length({c}) > {n} then 'longo:{c}' end" for c, n in EAR_TEXT_LIMITS.items()]
+    return "list_sort(list_filter([" + ", ".join(rules) + "], lambda x: x is not null))"
+
+
+EAR_RULE_VIOLATIONS_SQL = f"""
+select ear_data, cod_resplanejamento, nom_reservatorio, v as violacoes
+from (select *, {_violations_sql()} as v from ear_daily) where len(v) > 0
+"""
+
+_NULL_REQUIRED = "list_filter([" + ", ".join(
+    f"case when {c} is null then '{c}' end" for c in sorted(EAR_REQUIRED)) + "], lambda x: x is not null)"
+
+EAR_LOAD_CHECKED_SQL = "select " + ", ".join(
+    "coalesce(file_source, 'ear_daily') as file_source" if c == "file_source"
+    else "coalesce(ingestion_timestamp, (select max(ingestion_timestamp) from ear_daily)) as ingestion_timestamp"
+    if c == "ingestion_timestamp" else c
+    for c in EAR_COLUMNS
+) + f", len({_NULL_REQUIRED}) = 0 as carregado, {_NULL_REQUIRED} as colunas_nulas from ear_daily"
+
+_ATTR_SETS = ", ".join(
+    f"list_sort(list_distinct(list({a}) filter (where {a} is not null))) as {a}" for a in sorted(EAR_DESCRIPTIVE)
+)
+_CHANGED = "list_filter([" + ", ".join(
+    f"case when {a} <> prev_{a} then '{a}' end" for a in sorted(EAR_DESCRIPTIVE)) + "], lambda x: x is not null)"
+
+CROSS_YEAR_CONSISTENCY_SQL = f"""
+with y as (select cod_resplanejamento, year(ear_data)::int as ano, {_ATTR_SETS}
+           from ear_daily where cod_resplanejamento is not null and ear_data is not null group by 1, 2),
+p as (select *, lag(ano) over w as ano_anterior,
+             {', '.join(f'lag({a}) over w as prev_{a}' for a in sorted(EAR_DESCRIPTIVE))}
+      from y window w as (partition by cod_resplanejamento order by ano))
+select cod_resplanejamento, ano, ano_anterior, ano_anterior < ano - 1 as pula_ano, {_CHANGED} as atributos_alterados
+from p where ano_anterior is not null and (ano_anterior < ano - 1 or len({_CHANGED}) > 0)
+"""
