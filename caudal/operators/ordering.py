@@ -57,3 +57,13 @@ def page_envelope(total: Column, page: int, size: int) -> list[Column]:
         F.lit(page).cast("bigint").alias("pagina_atual"),
         F.lit(size).cast("bigint").alias("tamanho_pagina"),
     ]
+
+
+def paginate(df: DataFrame, order: Sequence[Column], page: int = 1, size: int = 20) -> DataFrame:
+    """Rows at positions ``(page-1)*size+1 .. page*size`` of ``order``, with ``posicao``.
+
+    Positions come from ``with_position``, so even a deep page never makes a
+    task hold every earlier row.
+    """
+    first, last = page_bounds(page, size)
+    return with_position(df, order).where(F.col("posicao").between(first, last))

@@ -49,6 +49,11 @@ def range_page(df: DataFrame, start: dt.date, end: dt.date, page: int = 1, size:
     )
 
 
+def sort_newest_first(df: DataFrame) -> DataFrame:
+    """Rows ordered newest observation first, ties by code (NULLs last) and load time."""
+    return df.orderBy(*newest_first())
+
+
 def rows_as_json(df: DataFrame, columns=TRUSTED_COLUMNS) -> DataFrame:
     """Each row as one JSON object with every column as a key, NULLs as explicit nulls."""
     return df.select(
