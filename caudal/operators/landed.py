@@ -69,7 +69,8 @@ def file_inventory(landed: DataFrame) -> DataFrame:
 
 def key_versions(typed: DataFrame) -> DataFrame:
     """Per reservoir-day: landings, days, first/last day, versions, and a last-day change flag."""
-    rows = with_keys(typed)
+    # Partitioned once by key: every later grouping and window includes the key.
+    rows = with_keys(typed).repartition(*KEY)
     per_version_day = rows.groupBy(*KEY, INGEST_DAY, *OTHER_TYPED).agg(F.count("*").alias("_n"))
     per_day = per_version_day.groupBy(*KEY, INGEST_DAY).agg(
         F.count("*").alias("_versions"),

@@ -52,7 +52,11 @@ def prepare_days(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected landed row (repeats included) with its ``motivo``.
     """
     cols = [INGEST_DAY, *TRUSTED_DATA_COLUMNS]
-    keyed = typed.where(_key_present())
+    # One shuffle by key serves the de-duplication, the per-day window, the
+    # per-key replay and the join with the target: hash partitioning on the
+    # key satisfies every clustering that includes it.  The key holds the
+    # observation day, so even the busiest reservoir spreads over all tasks.
+    keyed = typed.where(_key_present()).repartition(*KEY)
     distinct = keyed.select(*cols).distinct()
     per_key = Window.partitionBy(INGEST_DAY, *KEY)
     counted = distinct.withColumn("_versions", F.count("*").over(per_key))

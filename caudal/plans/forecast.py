@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from caudal.columns import CODE, GROSS, OBS_DATE
 from caudal.operators import forecast as model
 from caudal.plans.refresh import replay
-from caudal.tables import read_table
+from caudal.tables import read_landed, read_table
 
 
 def current_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = read_table(spark, tables_dir, "ena_trusted_base")
-    landed = read_table(spark, tables_dir, "ena_landed")
+    landed = read_landed(spark, tables_dir)
     table, _ = replay(base, landed)
     return table
 

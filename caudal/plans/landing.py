@@ -12,13 +12,13 @@ from caudal.columns import CODE, INGEST_DAY, LANDED_COLUMNS, TRUSTED_DATA_COLUMN
 from caudal.operators import landed as landed_ops
 from caudal.operators.retention import retained
 from caudal.plans.raw_quality import TYPED_LANDED_SQL
-from caudal.tables import read_table
+from caudal.tables import read_landed
 
 LANDED = "ena_landed"
 
 
 def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LANDED)
+    return read_landed(spark, tables_dir, LANDED)
 
 
 def type_landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

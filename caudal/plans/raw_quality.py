@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caudal.columns import LANDED_COLUMNS, MEASURES
 from caudal.operators import raw_quality
-from caudal.tables import read_table
+from caudal.tables import read_landed
 
 LANDED = "ena_landed"
 
 
 def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LANDED)
+    return read_landed(spark, tables_dir, LANDED)
 
 
 def raw_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

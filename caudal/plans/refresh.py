@@ -26,7 +26,7 @@ from caudal.operators.landed import type_rows
 from caudal.sources.sinks import (
     overwrite_partitions, read_trusted_table, write_partitioned, write_trusted_table,
 )
-from caudal.tables import new_run_dir, read_table, remove_own_folder
+from caudal.tables import new_run_dir, read_landed, read_table, remove_own_folder, spread_small_input
 
 LANDED = "ena_landed"
 BASE = "ena_trusted_base"
@@ -58,7 +58,7 @@ def refresh_day(
     """Merge one ingest day of ``landed`` into the trusted table at ``table_root``."""
     day = day or today_in_sao_paulo()
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
-    typed = type_rows(landed_day(landed, day))
+    typed = type_rows(spread_small_input(landed_day(landed, day)))
     accepted, rejected = merge.prepare_days(typed)
     write_day_rejects(rejected, rejects_root, day)
     source = accepted.drop(INGEST_DAY).persist()
@@ -128,7 +128,7 @@ def rebuild_trusted_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the current trusted table from the base and every landed day."""
     run = new_run_dir(spark, "rebuild_trusted_history")
     base = read_table(spark, tables_dir, BASE)
-    landed = read_table(spark, tables_dir, LANDED)
+    landed = read_landed(spark, tables_dir, LANDED)
     return rebuild_history(spark, base, landed, run)
 
 
@@ -139,14 +139,14 @@ def current_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     writes), so only the monthly means are materialised.
     """
     base = read_table(spark, tables_dir, BASE)
-    landed = read_table(spark, tables_dir, LANDED)
+    landed = read_landed(spark, tables_dir, LANDED)
     table, _ = replay(base, landed)
     return trends.monthly_mean(table, "nom_subsistema")
 
 
 def refresh_rejects_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed rows the daily refresh would divert, per ingest day and reason."""
-    _, rejected = merge.prepare_days(type_rows(read_table(spark, tables_dir, LANDED)))
+    _, rejected = merge.prepare_days(type_rows(read_landed(spark, tables_dir, LANDED)))
     return merge.rejects_by_day(rejected)
 
 
@@ -161,7 +161,7 @@ def merge_upsert_plain(spark: SparkSession, tables_dir: str, day: dt.date | None
     day = day or latest_ingest_day(landed) or today_in_sao_paulo()
     load_time = load_time or merge.utc_instant(day)
     base = read_table(spark, tables_dir, BASE)
-    merged = merge.plain_merge_rows(base, type_rows(landed_day(landed, day)), day, load_time)
+    merged = merge.plain_merge_rows(base, type_rows(spread_small_input(landed_day(landed, day))), day, load_time)
     run = new_run_dir(spark, "merge_upsert_plain")
     write_trusted_table(merged, f"{run}/trusted")
     return read_trusted_table(spark, f"{run}/trusted")

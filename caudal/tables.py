@@ -86,3 +86,22 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder."""
     p, fs = _hadoop_path(spark, path)
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer tasks than cores.
+
+    A table stored as one large row group scans in a single task, which would
+    run CPU-heavy per-row parsing serially; a round-robin repartition fixes
+    that.  Inputs that already split into enough tasks are left untouched, so
+    large tables pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_landed(spark: SparkSession, tables_dir: str, name: str = "ena_landed") -> DataFrame:
+    """The landed raw table, spread over the cores for per-row parsing."""
+    return spread_small_input(read_table(spark, tables_dir, name))
