@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.columns import (
-    CODE, EAR_COLUMNS, EAR_DESCRIPTIVE, EAR_DOUBLE_COLUMNS, EAR_REQUIRED, EAR_TEXT_LIMITS,
+    CODE, EAR_DESCRIPTIVE, EAR_DOUBLE_COLUMNS, EAR_REQUIRED, EAR_TEXT_LIMITS,
 )
 
 
@@ -104,5 +104,3 @@ def cross_year_changes(ear: DataFrame, attributes: Sequence[str] = EAR_DESCRIPTI
         .where(F.col("pula_ano") | (F.size("atributos_alterados") > 0))
     )
 
-
-__all__ = ["EAR_COLUMNS"]

@@ -10,7 +10,6 @@ table names and are used by the tests as an independent check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caudal.columns import GROSS, STORABLE
 from caudal.operators import distribution, impute, trends

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import zoneinfo
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,10 +118,18 @@ def replay(base: DataFrame, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def rebuild_history(spark: SparkSession, base: DataFrame, landed: DataFrame, run: str) -> DataFrame:
-    """Write the replayed trusted table and per-day rejects under ``run``; return the table."""
-    table, rejected = replay(base, landed)
-    write_trusted_table(table, f"{run}/trusted")
-    write_partitioned(rejected, f"{run}/rejects", INGEST_DAY, ["cod_resplanejamento"])
+    """Write the replayed trusted table and per-day rejects under ``run``; return the table.
+
+    The typed landed rows feed both writes, so they are persisted (memory,
+    spilling to disk) for the two writes instead of being parsed twice.
+    """
+    typed = type_rows(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted, rejected = merge.prepare_days(typed)
+        write_trusted_table(merge.replay_days(base, accepted), f"{run}/trusted")
+        write_partitioned(rejected, f"{run}/rejects", INGEST_DAY, ["cod_resplanejamento"])
+    finally:
+        typed.unpersist()
     return read_trusted_table(spark, f"{run}/trusted")
 
 
@@ -167,12 +176,6 @@ def merge_upsert_plain(spark: SparkSession, tables_dir: str, day: dt.date | None
     return read_trusted_table(spark, f"{run}/trusted")
 
 
-__all__ = [
-    "refresh_day", "refresh_trusted_day", "rebuild_trusted_history", "current_monthly_trend",
-    "refresh_rejects_by_day", "merge_upsert_plain", "replay", "rebuild_history",
-    "TRUSTED_DATA_COLUMNS",
-]
-
 
 def _typed_sql() -> str:
     from caudal.plans.raw_quality import TYPED_LANDED_SQL

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from caudal.operators import distribution, impute
 from caudal.operators.quantiles import approx_percentiles, exact_percentiles, quantile_name

@@ -1,6 +1,5 @@
 """Streams equal their batch jobs, across restarts, late files and replayed batches."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 
