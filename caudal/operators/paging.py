@@ -60,6 +60,6 @@ def rows_as_json(df: DataFrame, columns=TRUSTED_COLUMNS) -> DataFrame:
         F.to_json(
             F.struct(*columns),
             {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
-             "dateFormat": "yyyy-MM-dd"},
+             "dateFormat": "yyyy-MM-dd", "timeZone": "UTC"},
         ).alias("registro")
     )

@@ -39,8 +39,9 @@ def supported_resource_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_snapshot(snapshots: DataFrame) -> tuple[int, dt.date]:
     """Id and UTC fetch day of the most recently fetched catalog snapshot."""
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / 86400000000).cast("int"))
     row = snapshots.agg(
-        F.max_by(F.struct("snapshot_id", F.to_date("fetched_at")), F.struct("fetched_at", "snapshot_id"))
+        F.max_by(F.struct("snapshot_id", utc_day), F.struct("fetched_at", "snapshot_id"))
     ).first()[0]
     return row[0], row[1]
 

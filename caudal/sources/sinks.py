@@ -70,6 +70,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
+        .option("timeZone", "UTC")
         .csv(path)
     )
 
@@ -80,7 +81,7 @@ def write_sheets(df: DataFrame, root: str, sheet_col: str = "sheet", prefix: str
     Rows are partitioned by sheet in one write; the partition folders are then
     renamed, which is a metadata operation per sheet.
     """
-    write = balanced_for_write(df, sheet_col).write.mode("overwrite").option("header", True)
+    write = balanced_for_write(df, sheet_col).write.mode("overwrite").option("header", True).option("timeZone", "UTC")
     write.partitionBy(sheet_col).csv(root)
     names = []
     for child in list_children(df.sparkSession, root):
