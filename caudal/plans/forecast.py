@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caudal.columns import CODE, GROSS, OBS_DATE
 from caudal.operators import forecast as model
@@ -33,7 +34,15 @@ def inflow_forecast(spark: SparkSession, tables_dir: str, group: str = CODE,
     return model.forecast(current_history(spark, tables_dir), group, OBS_DATE, GROSS, horizon)
 
 
-def inflow_forecast_backtest(spark: SparkSession, tables_dir: str, cutoff: dt.date,
+def inflow_forecast_backtest(spark: SparkSession, tables_dir: str, cutoff: dt.date | None = None,
                              group: str = CODE, horizon: int = 30) -> DataFrame:
-    """Held-out mean absolute errors of the model, persistence and climatology."""
-    return model.backtest(current_history(spark, tables_dir), group, OBS_DATE, GROSS, cutoff, horizon)
+    """Held-out mean absolute errors of the model, persistence and climatology.
+
+    Without a cutoff the model is fitted on all days up to 90 days before the
+    last observation and scored on the ``horizon`` days after the cutoff.
+    """
+    history = current_history(spark, tables_dir)
+    if cutoff is None:
+        last = history.agg(F.max(OBS_DATE)).first()[0] or dt.date(2000, 1, 1)
+        cutoff = last - dt.timedelta(days=90)
+    return model.backtest(history, group, OBS_DATE, GROSS, cutoff, horizon)
