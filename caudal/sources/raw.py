@@ -47,6 +47,24 @@ def scan_raw_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def scan_raw_days(spark: SparkSession, root: str, days) -> DataFrame:
+    """The landed files of the given ingest days only.
+
+    Only the named ``dt=`` folders are listed, so a daily job never lists the
+    whole history of the raw layer.
+    """
+    days = sorted({d.isoformat() if isinstance(d, dt.date) else str(d) for d in days})
+    if not days:
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    paths = [f"{root.rstrip('/')}/{INGEST_DAY}={d}" for d in days]
+    return (
+        spark.read.schema(LANDED_SCHEMA)
+        .option("basePath", root)
+        .parquet(*paths)
+        .select(*LANDED_COLUMNS)
+    )
+
+
 def raw_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed files as a stream: each new file under ``root`` is read once."""
     reader = spark.readStream.schema(LANDED_SCHEMA).option("basePath", root)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from caudal.columns import INGEST_DAY, KEY, PROCESSING_DATE, TRUSTED_COLUMNS
 from caudal.operators import merge
 from caudal.operators.landed import type_rows, with_keys
-from caudal.sources.raw import raw_stream, scan_raw_table
+from caudal.sources.raw import raw_stream, scan_raw_days
 from caudal.sources.sinks import (
     overwrite_partitions, read_trusted_table, write_partitioned, write_trusted_table,
 )
@@ -38,7 +38,7 @@ def apply_days(spark: SparkSession, days: list, raw_root: str, base: DataFrame,
     """Bring the trusted table up to date with the complete content of ``days``."""
     if not days:
         return
-    typed = type_rows(scan_raw_table(spark, raw_root).where(F.col(INGEST_DAY).isin(days)))
+    typed = type_rows(scan_raw_days(spark, raw_root, days))
     accepted, rejected = merge.prepare_days(typed)
     write_partitioned(accepted, versions_root, INGEST_DAY, KEY, dynamic=True)
     write_partitioned(rejected, rejects_root, INGEST_DAY, KEY, dynamic=True)
