@@ -37,16 +37,14 @@ def range_page(df: DataFrame, start: dt.date, end: dt.date, page: int = 1, size:
     """
     first, last = page_bounds(page, size)
     rows = in_range(df, start, end)
-    total = rows.agg(F.count("*").alias("_total"))
+    total = rows.count()
     order = newest_first()
     top = rows.orderBy(*order).limit(last).offset(first - 1)
     paged = top.withColumn(
         "posicao",
         (F.row_number().over(Window.orderBy(*order)) + F.lit(first - 1)).cast("bigint"),
     )
-    return paged.crossJoin(F.broadcast(total)).select(
-        "posicao", *TRUSTED_COLUMNS, *page_envelope(F.col("_total"), page, size)
-    )
+    return paged.select("posicao", *TRUSTED_COLUMNS, *page_envelope(F.lit(total), page, size))
 
 
 def sort_newest_first(df: DataFrame) -> DataFrame:

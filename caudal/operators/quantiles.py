@@ -40,8 +40,11 @@ def exact_percentiles(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    groups = list(groups)
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
+    requested = list(groups)
+    # A whole-table quantile is a single group with a constant key.
+    groups = requested or ["_all"]
+    source = df if requested else df.withColumn("_all", F.lit(0))
+    vals = source.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
     ranked = (
         vals.repartitionByRange(*groups, "_v")
         .sortWithinPartitions(*groups, "_v")
@@ -53,24 +56,25 @@ def exact_percentiles(
     pieces = ranked.groupBy(*groups, "_pid").agg(
         F.count("*").alias("_cnt"), F.min("_pos").alias("_first")
     )
-    by_group = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
+    by_group = Window.partitionBy(*groups)
     pieces = pieces.withColumn(
         "_before", F.sum("_cnt").over(by_group.orderBy("_pid")) - F.col("_cnt")
     ).withColumn("_n", F.sum("_cnt").over(by_group))
 
     # Ranks needed per group: floor and ceil of p * (n - 1) for every p.
     prob_rows = [(i, float(p)) for i, p in enumerate(probs)]
-    probs_df = spark.createDataFrame(prob_rows, "_pi int, _p double")
+    prob_list = F.array(*[F.struct(F.lit(i).alias("_pi"), F.lit(p).alias("_p")) for i, p in prob_rows])
     sizes = pieces.select(*groups, "_n").distinct()
     targets = (
-        sizes.crossJoin(F.broadcast(probs_df))
+        sizes.select(*groups, "_n", F.explode(prob_list).alias("_pp"))
+        .select(*groups, "_n", "_pp._pi", "_pp._p")
         .withColumn("_h", F.col("_p") * (F.col("_n") - 1))
         .withColumn("_lo", F.floor("_h"))
         .withColumn("_hi", F.ceil("_h"))
     )
     wanted = targets.select(*groups, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
     located = (
-        _join(wanted, pieces, groups)
+        wanted.join(pieces, groups)
         .where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_cnt")))
         .select(*groups, "_rank", "_pid", (F.col("_first") + F.col("_rank") - F.col("_before")).alias("_pos"))
     )
@@ -78,20 +82,17 @@ def exact_percentiles(
     lo = picked.withColumnsRenamed({"_rank": "_lo", "_v": "_vlo"})
     hi = picked.withColumnsRenamed({"_rank": "_hi", "_v": "_vhi"})
     interp = (
-        _join(targets, lo, [*groups, "_lo"])
+        targets.join(lo, [*groups, "_lo"])
         .join(hi, [*groups, "_hi"])
         .withColumn("_q", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_h") - F.col("_lo")))
     )
-    return (
+    result = (
         interp.groupBy(*groups, F.col("_n").alias("n"))
         .pivot("_pi", list(range(len(prob_rows))))
         .agg(F.first("_q"))
         .withColumnsRenamed({str(i): _prob_name(p) for i, p in prob_rows})
     )
-
-
-def _join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    return left.join(right, on) if on else left.crossJoin(right)
+    return result if requested else result.drop("_all")
 
 
 def quantile_name(p: float) -> str:

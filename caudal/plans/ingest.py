@@ -167,7 +167,7 @@ def ingest_year_range(spark: SparkSession, tables_dir: str, snapshot_id: int | N
     run = new_run_dir(spark, "ingest_year_range")
     downloads = read_table(spark, tables_dir, DOWNLOADS)
     status = ingest_range(spark, resources, downloads, snapshot_id, start, end, day, f"{run}/raw")
-    status.write.mode("overwrite").parquet(f"{run}/status")
+    status.write.parquet(f"{run}/status")
     return spark.read.parquet(f"{run}/status")
 
 
@@ -188,12 +188,10 @@ def ingest_response_page(spark: SparkSession, tables_dir: str, snapshot_id: int
     records = landed_records(spark, f"{run}/raw", day).select(
         F.col("source_year").cast("int").alias("ano"), F.col("linha").cast("bigint").alias("linha"), *RAW_COLUMNS
     )
-    total = records.agg(F.count("*").alias("_total"))
+    total = records.count()
     positioned = with_position(records, [F.col("ano").asc(), F.col("linha").asc()])
-    return (
-        positioned.where(F.col("posicao").between(first, last))
-        .crossJoin(F.broadcast(total))
-        .select("posicao", "ano", "linha", *RAW_COLUMNS, *page_envelope(F.col("_total"), page, size))
+    return positioned.where(F.col("posicao").between(first, last)).select(
+        "posicao", "ano", "linha", *RAW_COLUMNS, *page_envelope(F.lit(total), page, size)
     )
 
 

@@ -43,7 +43,7 @@ def landed_day(landed: DataFrame, day: dt.date) -> DataFrame:
 
 
 def write_day_rejects(rejected: DataFrame, rejects_root: str, day: dt.date) -> None:
-    """Replace the rejects of ``day`` (an empty day leaves an empty folder)."""
+    """Replace the rejects folder this job keeps for ``day`` (an empty day leaves it empty)."""
     rejected.drop(INGEST_DAY).write.mode("overwrite").parquet(f"{rejects_root}/dt={day.isoformat()}")
 
 
@@ -77,7 +77,7 @@ def refresh_day(
         parts = sorted({r[0] for r in touched.collect()} | {day})
         current = target.where(F.col(PROCESSING_DATE).isin(parts))
         merged = merge.merge_rows(current, source, day, load_time)
-        staging = staging_root or new_run_dir(spark, "refresh_staging")
+        staging = staging_root or f"{new_run_dir(spark, 'refresh_staging')}/merged"
         write_partitioned(merged, staging, PROCESSING_DATE, ["ena_data", "cod_resplanejamento"])
         overwrite_partitions(spark.read.parquet(staging), table_root, PROCESSING_DATE, ["ena_data"])
         remove_own_folder(spark, staging)

@@ -36,11 +36,11 @@ def load_ear(ear: DataFrame, root: str, load_time: dt.datetime) -> DataFrame:
         dictionary.ear_with_lineage(ear.select(*EAR_COLUMNS), load_time), EAR_REQUIRED, "carregado", "colunas_nulas"
     )
     staged = f"{root}/checked"
-    checked.write.mode("overwrite").parquet(staged)
+    checked.write.parquet(staged)
     flagged = ear.sparkSession.read.parquet(staged)
     loaded = flagged.where("carregado").select(*EAR_COLUMNS)
     write_clustered_table(loaded, f"{root}/table", "ear_data", [CODE, "nom_subsistema"])
-    flagged.where(~F.col("carregado")).write.mode("overwrite").parquet(f"{root}/quarantine")
+    flagged.where(~F.col("carregado")).write.parquet(f"{root}/quarantine")
     return flagged
 
 
@@ -55,11 +55,11 @@ def load_history(history: DataFrame, root: str) -> DataFrame:
     """Split readings into loaded (partitioned by date) and quarantined; return all with flags."""
     checked = dictionary.check_required(history.select(*HISTORY_COLUMNS), HISTORY_REQUIRED)
     staged = f"{root}/checked"
-    checked.write.mode("overwrite").parquet(staged)
+    checked.write.parquet(staged)
     flagged = history.sparkSession.read.parquet(staged)
     loaded = flagged.where("carregado").select(*HISTORY_COLUMNS)
     write_clustered_table(loaded, f"{root}/table", "date", ["reservoir_id"])
-    flagged.where(~F.col("carregado")).write.mode("overwrite").parquet(f"{root}/quarantine")
+    flagged.where(~F.col("carregado")).write.parquet(f"{root}/quarantine")
     return flagged
 
 

@@ -34,7 +34,7 @@ def land_rows(landed: DataFrame, root: str, append: bool = False) -> None:
     With ``append`` the files are added next to those already landed.
     """
     write_partitioned(landed.select(*LANDED_COLUMNS), root, INGEST_DAY, ["source_file"],
-                      mode="append" if append else "overwrite")
+                      mode="append" if append else "errorifexists")
 
 
 def scan_raw_table(spark: SparkSession, root: str) -> DataFrame:

@@ -24,21 +24,29 @@ def balanced_for_write(df: DataFrame, partition_col: str, sort_cols: Sequence[st
 
 
 def write_partitioned(df: DataFrame, root: str, partition_col: str, sort_cols: Sequence[str] = (),
-                      dynamic: bool = False, mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by ``partition_col``; ``dynamic`` replaces only its partitions."""
+                      dynamic: bool = False, mode: str = "errorifexists") -> None:
+    """Write ``df`` partitioned by ``partition_col``.
+
+    By default the target must not exist yet.  ``dynamic`` replaces exactly
+    the partitions ``df`` holds rows for (the upsert and per-day outputs);
+    ``mode="append"`` adds files.
+    """
+    if dynamic:
+        mode = "overwrite"
     writer = balanced_for_write(df, partition_col, sort_cols).write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(partition_col).parquet(root)
 
 
-def write_trusted_table(df: DataFrame, root: str) -> None:
-    """Create or replace the typed trusted table, partitioned by processing date.
+def write_trusted_table(df: DataFrame, root: str, mode: str = "errorifexists") -> None:
+    """Create the typed trusted table (or replace it with ``mode="overwrite"``), by processing date.
 
     Within each partition rows are sorted by observation day and code, so
     Parquet row-group statistics let date-range queries skip data.
     """
-    write_partitioned(df.select(*TRUSTED_COLUMNS), root, PROCESSING_DATE, ["ena_data", "cod_resplanejamento"])
+    write_partitioned(df.select(*TRUSTED_COLUMNS), root, PROCESSING_DATE, ["ena_data", "cod_resplanejamento"],
+                      mode=mode)
 
 
 def overwrite_partitions(df: DataFrame, root: str, partition_col: str, sort_cols: Sequence[str] = ()) -> None:
@@ -60,10 +68,10 @@ def write_clustered_table(df: DataFrame, root: str, date_col: str, cluster_by: S
     write_partitioned(df, root, date_col, cluster_by)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
+def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """CSV export with a header row and no index column; text is written untrimmed."""
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("header", True)
         .option("sep", sep)
         .option("escape", '"')
@@ -81,7 +89,7 @@ def write_sheets(df: DataFrame, root: str, sheet_col: str = "sheet", prefix: str
     Rows are partitioned by sheet in one write; the partition folders are then
     renamed, which is a metadata operation per sheet.
     """
-    write = balanced_for_write(df, sheet_col).write.mode("overwrite").option("header", True).option("timeZone", "UTC")
+    write = balanced_for_write(df, sheet_col).write.option("header", True).option("timeZone", "UTC")
     write.partitionBy(sheet_col).csv(root)
     names = []
     for child in list_children(df.sparkSession, root):

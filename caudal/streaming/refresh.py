@@ -20,10 +20,13 @@ in which order files arrive.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from caudal.columns import INGEST_DAY, KEY, PROCESSING_DATE, TRUSTED_COLUMNS
+from caudal.columns import INGEST_DAY, KEY, PROCESSING_DATE, TRUSTED_COLUMNS, TRUSTED_SCHEMA
 from caudal.operators import merge
 from caudal.operators.landed import type_rows, with_keys
 from caudal.sources.raw import raw_stream, scan_raw_days
@@ -55,7 +58,15 @@ def apply_days(spark: SparkSession, days: list, raw_root: str, base: DataFrame,
     kept = current.where(F.col(PROCESSING_DATE).isin(parts)).join(keys, KEY, "left_anti")
     rewritten = kept.unionByName(fresh.select(*TRUSTED_COLUMNS))
     write_partitioned(rewritten, staging_root, PROCESSING_DATE, ["ena_data", "cod_resplanejamento"])
-    overwrite_partitions(spark.read.parquet(staging_root), table_root, PROCESSING_DATE, ["ena_data"])
+    staged = spark.read.schema(TRUSTED_SCHEMA).parquet(staging_root)
+    overwrite_partitions(staged, table_root, PROCESSING_DATE, ["ena_data"])
+    # A key whose first accepted day moved earlier leaves its old partition; when
+    # that partition keeps no rows, dynamic overwrite would not touch it, so it
+    # is overwritten with an empty file instead.
+    filled = {r[0] for r in staged.select(PROCESSING_DATE).distinct().collect()}
+    empty = spark.createDataFrame([], T.StructType([f for f in TRUSTED_SCHEMA.fields if f.name != PROCESSING_DATE]))
+    for day in sorted(set(parts) - filled):
+        empty.write.mode("overwrite").parquet(f"{table_root}/{PROCESSING_DATE}={day.isoformat()}")
     remove_own_folder(spark, staging_root)
 
 
@@ -73,7 +84,8 @@ def start_refresh_stream(spark: SparkSession, raw_root: str, base: DataFrame, st
         days = sorted(r[0] for r in batch.select(INGEST_DAY).distinct().collect())
         apply_days(
             spark, days, raw_root, base, table_root,
-            f"{state_root}/versions", f"{state_root}/rejects", f"{state_root}/staging-{batch_id}",
+            f"{state_root}/versions", f"{state_root}/rejects",
+            f"{state_root}/staging-{batch_id}-{uuid.uuid4().hex}",
         )
 
     return (

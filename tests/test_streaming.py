@@ -3,6 +3,7 @@
 
 from pyspark.sql import functions as F
 
+from caudal.functions.parse import parse_date_strict, parse_integer
 from caudal.operators.landed import type_rows
 from caudal.operators.raw_quality import quality_by_day
 from caudal.plans import refresh
@@ -68,3 +69,31 @@ def test_quality_stream_updates_days_with_late_files(spark, tiny):
     land_rows(rest, f"{run}/raw", append=True)
     start_quality_stream(spark, f"{run}/raw", f"{run}/state", f"{run}/metrics", f"{run}/ckpt", 4).awaitTermination()
     _same(read_quality_metrics(spark, f"{run}/metrics"), quality_by_day(rows))
+
+
+def test_an_earlier_day_arriving_late_moves_new_keys_without_leaving_copies(spark, tiny):
+    landed = read_table(spark, tiny, "ena_landed")
+    base = read_table(spark, tiny, "ena_trusted_base")
+    typed = type_rows(landed).where(F.col("cod_resplanejamento").isNotNull() & F.col("ena_data").isNotNull())
+    new_keys = typed.join(base, ["cod_resplanejamento", "ena_data"], "left_anti")
+    pairs = (new_keys.groupBy("cod_resplanejamento", "ena_data").agg(F.min("dt").alias("d1"), F.max("dt").alias("d2"))
+             .where(F.col("d1") < F.col("d2")).orderBy("d1", "d2").first())
+    early, late = pairs.d1.isoformat(), pairs.d2.isoformat()
+    # Only this key's rows, so the later day's partition is left empty when the key moves.
+    rows = landed.where(
+        F.col("dt").isin(early, late)
+        & (parse_integer("cod_resplanejamento") == pairs.cod_resplanejamento)
+        & (parse_date_strict("ena_data") == F.lit(pairs.ena_data))
+    )
+    run = new_run_dir(spark, "test_late_day")
+    land_rows(rows, f"{run}/raw")
+    from caudal.sources.sinks import write_trusted_table
+
+    write_trusted_table(base, f"{run}/trusted")
+    for days in ([late], [early]):  # the later day is applied first
+        apply_days(spark, days, f"{run}/raw", base, f"{run}/trusted", f"{run}/versions", f"{run}/rejects",
+                   f"{run}/staging-{days[0]}")
+    expected = refresh.rebuild_history(spark, base, rows, new_run_dir(spark, "test_late_day_expected"))
+    from caudal.sources.sinks import read_trusted_table
+
+    _same(read_trusted_table(spark, f"{run}/trusted"), expected)
