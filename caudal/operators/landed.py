@@ -68,42 +68,43 @@ def file_inventory(landed: DataFrame) -> DataFrame:
 
 
 def key_versions(typed: DataFrame) -> DataFrame:
-    """Per reservoir-day: landings, days, first/last day, versions, and a last-day change flag."""
-    # Partitioned once by key: every later grouping and window includes the key.
+    """Per reservoir-day: landings, days, first/last day, versions, and a last-day change flag.
+
+    One shuffle by key, then narrow steps only: a version's first landing day
+    is marked with a window per (key, version), each ingest day is summarised
+    per key, and one window per key (ordered by day, newest first) yields the
+    totals and the previous day's versions.  A key's rows are its landings, a
+    small group even for the busiest reservoir.
+    """
     rows = with_keys(typed).repartition(*KEY)
     per_version_day = rows.groupBy(*KEY, INGEST_DAY, *OTHER_TYPED).agg(F.count("*").alias("_n"))
-    per_day = per_version_day.groupBy(*KEY, INGEST_DAY).agg(
+    first_seen = Window.partitionBy(*KEY, *OTHER_TYPED).orderBy(INGEST_DAY)
+    marked = per_version_day.withColumn("_new", (F.row_number().over(first_seen) == 1).cast("int"))
+    per_day = marked.groupBy(*KEY, INGEST_DAY).agg(
+        F.sum("_n").alias("_rows"),
         F.count("*").alias("_versions"),
         F.first(F.struct(*OTHER_TYPED)).alias("_version"),
+        F.sum("_new").alias("_new_versions"),
     )
-    last_two = (
-        per_day.withColumn("_rn", F.row_number().over(Window.partitionBy(*KEY).orderBy(F.col(INGEST_DAY).desc())))
-        .where(F.col("_rn") <= 2)
-        .groupBy(*KEY)
-        .agg(
-            F.max(F.when(F.col("_rn") == 1, F.col("_versions"))).alias("_lv"),
-            F.max(F.when(F.col("_rn") == 2, F.col("_versions"))).alias("_pv"),
-            F.first(F.when(F.col("_rn") == 1, F.col("_version")), ignorenulls=True).alias("_last"),
-            F.first(F.when(F.col("_rn") == 2, F.col("_version")), ignorenulls=True).alias("_prev"),
-        )
-    )
-    totals = per_version_day.groupBy(*KEY).agg(
-        F.sum("_n").cast("bigint").alias("landings"),
-        F.count_distinct(INGEST_DAY).cast("bigint").alias("dias"),
-        F.min(INGEST_DAY).alias("primeiro_dt"),
-        F.max(INGEST_DAY).alias("ultimo_dt"),
+    key = Window.partitionBy(*KEY)
+    newest = key.orderBy(F.col(INGEST_DAY).desc())
+    summarised = per_day.select(
+        *KEY,
+        F.row_number().over(newest).alias("_rn"),
+        F.sum("_rows").over(key).cast("bigint").alias("landings"),
+        F.count("*").over(key).cast("bigint").alias("dias"),
+        F.min(INGEST_DAY).over(key).alias("primeiro_dt"),
+        F.max(INGEST_DAY).over(key).alias("ultimo_dt"),
+        F.sum("_new_versions").over(key).cast("bigint").alias("versoes"),
+        F.col("_versions").alias("_lv"),
+        F.lead("_versions").over(newest).alias("_pv"),
+        F.col("_version").alias("_last"),
+        F.lead("_version").over(newest).alias("_prev"),
     )
-    versions = per_version_day.select(*KEY, *OTHER_TYPED).distinct().groupBy(*KEY).agg(
-        F.count("*").cast("bigint").alias("versoes")
-    )
-    changed = (
-        (F.col("_lv") == 1) & (F.col("_pv") == 1) & ~F.col("_last").eqNullSafe(F.col("_prev"))
-    )
-    return (
-        totals.join(versions, KEY)
-        .join(last_two, KEY)
-        .select(*KEY, "landings", "dias", "primeiro_dt", "ultimo_dt", "versoes",
-                F.coalesce(changed, F.lit(False)).alias("alterado_no_ultimo"))
+    changed = (F.col("_lv") == 1) & (F.col("_pv") == 1) & ~F.col("_last").eqNullSafe(F.col("_prev"))
+    return summarised.where(F.col("_rn") == 1).select(
+        *KEY, "landings", "dias", "primeiro_dt", "ultimo_dt", "versoes",
+        F.coalesce(changed, F.lit(False)).alias("alterado_no_ultimo"),
     )
 
 
