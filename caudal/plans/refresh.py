@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from caudal.columns import INGEST_DAY, KEY, PROCESSING_DATE, TRUSTED_DATA_COLUMNS
 from caudal.operators import merge, trends
 from caudal.operators.landed import type_rows
+from caudal.sources.raw import scan_raw_days
 from caudal.sources.sinks import (
     overwrite_partitions, read_trusted_table, write_partitioned, write_trusted_table,
 )
@@ -85,6 +86,17 @@ def refresh_day(
         source.unpersist()
 
 
+def refresh_day_from_raw(spark: SparkSession, raw_root: str, table_root: str, rejects_root: str,
+                         day: dt.date | None = None, load_time: dt.datetime | None = None) -> None:
+    """The scheduled daily job over a ``dt=``-partitioned raw folder.
+
+    Only the day's own folder is listed and read, however long the raw
+    history grows.
+    """
+    day = day or today_in_sao_paulo()
+    refresh_day(spark, scan_raw_days(spark, raw_root, [day]), table_root, rejects_root, day, load_time)
+
+
 def copy_base(spark: SparkSession, tables_dir: str, table_root: str) -> None:
     write_trusted_table(read_table(spark, tables_dir, BASE), table_root)
 

@@ -144,3 +144,18 @@ def test_written_table_keeps_column_order(spark, tiny):
     run = new_run_dir(spark, "test_order")
     write_trusted_table(read_table(spark, tiny, "ena_trusted_base"), f"{run}/t")
     assert read_trusted_table(spark, f"{run}/t").columns == TRUSTED_COLUMNS
+
+
+def test_refresh_from_raw_folder_equals_refresh_from_table(spark, tiny):
+    from caudal.sources.raw import land_rows
+
+    landed = read_table(spark, tiny, "ena_landed")
+    day = dt.date(2024, 1, 25)
+    run = new_run_dir(spark, "test_refresh_raw")
+    land_rows(landed, f"{run}/raw")
+    for name in ("a", "b"):
+        refresh.copy_base(spark, tiny, f"{run}/{name}")
+    refresh.refresh_day(spark, landed, f"{run}/a", f"{run}/rej_a", day, merge.utc_instant(day))
+    refresh.refresh_day_from_raw(spark, f"{run}/raw", f"{run}/b", f"{run}/rej_b", day, merge.utc_instant(day))
+    a, b = read_trusted_table(spark, f"{run}/a"), read_trusted_table(spark, f"{run}/b")
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
