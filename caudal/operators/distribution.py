@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from caudal.columns import CODE, GROSS, OBS_DATE
 from caudal.operators.quantiles import approx_percentiles, exact_percentiles, quantile_name
+from caudal.tables import broadcast_if_small
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -48,7 +49,7 @@ def box_stats(df: DataFrame, group: str = "nom_bacia", measure: str = GROSS) ->
     reach = (
         df.where(F.col(group).isNotNull() & v.isNotNull())
         .select(group, measure)
-        .join(fences, group)
+        .join(broadcast_if_small(fences), group)
         .groupBy(group)
         .agg(
             F.min(F.when(v >= F.col("_low"), v)).alias("_wlow"),
@@ -69,7 +70,7 @@ def box_outliers(df: DataFrame, stats: DataFrame, group: str = "nom_bacia", meas
     return (
         df.where(F.col(group).isNotNull() & v.isNotNull())
         .select(group, CODE, OBS_DATE, measure)
-        .join(whiskers, group)
+        .join(broadcast_if_small(whiskers), group)
         .where((v < F.col("bigode_inferior")) | (v > F.col("bigode_superior")))
         .select(
             group, CODE, OBS_DATE, measure,

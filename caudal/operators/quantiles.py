@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.tables import ensure_checkpoint_dir
+from caudal.tables import broadcast_if_small, ensure_checkpoint_dir
 
 _POS_MASK = (1 << 33) - 1
 
@@ -78,7 +78,9 @@ def exact_percentiles(
         .where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_cnt")))
         .select(*groups, "_rank", "_pid", (F.col("_first") + F.col("_rank") - F.col("_before")).alias("_pos"))
     )
-    picked = ranked.join(located, [*groups, "_pid", "_pos"]).select(*groups, "_rank", "_v")
+    # Only the rows at the wanted ranks are fetched: the lookup side holds at
+    # most two rows per group and probability.
+    picked = ranked.join(broadcast_if_small(located), [*groups, "_pid", "_pos"]).select(*groups, "_rank", "_v")
     lo = picked.withColumnsRenamed({"_rank": "_lo", "_v": "_vlo"})
     hi = picked.withColumnsRenamed({"_rank": "_hi", "_v": "_vhi"})
     interp = (

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -105,3 +106,19 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 def read_landed(spark: SparkSession, tables_dir: str, name: str = "ena_landed") -> DataFrame:
     """The landed raw table, spread over the cores for per-row parsing."""
     return spread_small_input(read_table(spark, tables_dir, name))
+
+
+# Largest side, in rows, that is broadcast after counting it.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when a count shows at most ``max_rows`` rows.
+
+    Used for per-group statistics joined back to their rows: broadcasting
+    keeps a hot group's rows where they are instead of sending them to one
+    join task.  A larger side is left to the planner (sort-merge join).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
