@@ -50,3 +50,23 @@ def test_aggregations_prune_columns_and_use_no_python(spark, tiny):
     trend = _plan(dashboards.monthly_trend(spark, tiny))
     assert "ReadSchema: struct<nom_subsistema:string,ena_bruta_res_mwmed:double,ena_data:date>" in trend
     assert "HashAggregate" in trend and "partial_avg" in trend
+
+
+def test_one_ingest_day_prunes_the_raw_layer(spark, tiny):
+    from caudal.plans.refresh import landed_day
+    from caudal.sources.raw import land_rows, scan_raw_days, scan_raw_table
+    from caudal.tables import new_run_dir, read_table
+
+    run = new_run_dir(spark, "test_prune")
+    land_rows(read_table(spark, tiny, "ena_landed"), f"{run}/raw")
+    day = dt.date(2024, 1, 25)
+    plan = _plan(landed_day(scan_raw_table(spark, f"{run}/raw"), day))
+    assert "PartitionFilters: [isnotnull(dt" in plan and "(dt#" in plan
+    only_day = scan_raw_days(spark, f"{run}/raw", [day])
+    assert only_day.inputFiles() and all("dt=2024-01-25" in f for f in only_day.inputFiles())
+    assert only_day.count() == landed_day(read_table(spark, tiny, "ena_landed"), day).count()
+
+
+def test_hot_group_statistics_are_broadcast(spark, tiny):
+    plan = _plan(dashboards.box_outliers_by_basin(spark, tiny))
+    assert "BroadcastHashJoin [nom_bacia" in plan
