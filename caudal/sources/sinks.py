@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caudal.columns import PROCESSING_DATE, TRUSTED_COLUMNS
+from caudal.columns import PROCESSING_DATE, TRUSTED_COLUMNS, TRUSTED_SCHEMA
 from caudal.tables import list_children, rename_path
 
 
@@ -55,8 +55,8 @@ def overwrite_partitions(df: DataFrame, root: str, partition_col: str, sort_cols
 
 
 def read_trusted_table(spark: SparkSession, root: str) -> DataFrame:
-    """The trusted table in its column order (the partition column read back last)."""
-    return spark.read.parquet(root).select(*TRUSTED_COLUMNS)
+    """The trusted table in its column order, with its known schema (an empty table reads as no rows)."""
+    return spark.read.schema(TRUSTED_SCHEMA).parquet(root).select(*TRUSTED_COLUMNS)
 
 
 def write_clustered_table(df: DataFrame, root: str, date_col: str, cluster_by: Sequence[str] = ()) -> None:
