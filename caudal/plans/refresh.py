@@ -21,14 +21,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.columns import INGEST_DAY, KEY, PROCESSING_DATE, TRUSTED_DATA_COLUMNS
+from caudal.columns import INGEST_DAY, KEY, PROCESSING_DATE, TRUSTED_DATA_COLUMNS, TRUSTED_SCHEMA
 from caudal.operators import merge, trends
 from caudal.operators.landed import type_rows
 from caudal.sources.raw import scan_raw_days
 from caudal.sources.sinks import (
     overwrite_partitions, read_trusted_table, write_partitioned, write_trusted_table,
 )
-from caudal.tables import new_run_dir, read_landed, read_table, remove_own_folder, spread_small_input
+from caudal.tables import (
+    new_run_dir, path_exists, read_landed, read_table, remove_own_folder, spread_small_input,
+)
 
 LANDED = "ena_landed"
 BASE = "ena_trusted_base"
@@ -67,7 +69,11 @@ def refresh_day(
     try:
         if source.isEmpty():
             return
-        target = read_trusted_table(spark, table_root)
+        if path_exists(spark, table_root):
+            target = read_trusted_table(spark, table_root)
+        else:
+            # First run: the table starts empty and every accepted row is an insert.
+            target = spark.createDataFrame([], TRUSTED_SCHEMA)
         touched = (
             target.select(PROCESSING_DATE, *KEY)
             .join(source.select(*KEY), KEY, "left_semi")

@@ -159,3 +159,14 @@ def test_refresh_from_raw_folder_equals_refresh_from_table(spark, tiny):
     refresh.refresh_day_from_raw(spark, f"{run}/raw", f"{run}/b", f"{run}/rej_b", day, merge.utc_instant(day))
     a, b = read_trusted_table(spark, f"{run}/a"), read_trusted_table(spark, f"{run}/b")
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_first_refresh_creates_the_table(spark, tiny):
+    landed = read_table(spark, tiny, "ena_landed")
+    day = dt.date(2024, 1, 25)
+    run = new_run_dir(spark, "test_first_refresh")
+    refresh.refresh_day(spark, landed, f"{run}/trusted", f"{run}/rejects", day, merge.utc_instant(day))
+    table = read_trusted_table(spark, f"{run}/trusted")
+    accepted, _ = merge.prepare_days(type_rows(landed.where(F.col("dt") == day.isoformat())))
+    assert table.count() == accepted.count()
+    assert {r[0] for r in table.select("dt_processamento").distinct().collect()} == {day}
