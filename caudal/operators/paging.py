@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.columns import CODE, LOAD_TIME, OBS_DATE, TRUSTED_COLUMNS
-from caudal.operators.ordering import page_bounds, page_envelope
+from caudal.operators.ordering import page_bounds, page_envelope, with_position
 
 
 def check_range(start: dt.date, end: dt.date) -> None:
@@ -27,23 +27,31 @@ def newest_first() -> list:
     return [F.col(OBS_DATE).desc(), F.col(CODE).asc_nulls_last(), F.col(LOAD_TIME).asc()]
 
 
-def range_page(df: DataFrame, start: dt.date, end: dt.date, page: int = 1, size: int = 20) -> DataFrame:
+# Up to this many rows before the page's end, a top-k cut is cheapest; deeper
+# pages use global positions so no task keeps every earlier row.
+TOP_K_MAX_ROWS = 100_000
+
+
+def range_page(df: DataFrame, start: dt.date, end: dt.date, page: int = 1, size: int = 20,
+               top_k_max_rows: int = TOP_K_MAX_ROWS) -> DataFrame:
     """One page of the rows in range, newest first, with the page envelope.
 
-    The page is cut with a top-k (``offset + size`` rows kept per task, then
-    merged), so no task holds more than the rows up to the requested page;
-    the total is a separate count.  Positions are numbered inside the page,
-    which holds at most ``size`` rows.
+    Shallow pages are cut with a top-k (``page * size`` rows kept per task,
+    then merged) and numbered inside the page; deeper pages take positions
+    from a range-partitioned sort (``with_position``), so memory per task
+    stays bounded however deep the page.  The total is a separate count.
     """
     first, last = page_bounds(page, size)
     rows = in_range(df, start, end)
     total = rows.count()
     order = newest_first()
-    top = rows.orderBy(*order).limit(last).offset(first - 1)
-    paged = top.withColumn(
-        "posicao",
-        (F.row_number().over(Window.orderBy(*order)) + F.lit(first - 1)).cast("bigint"),
-    )
+    if last <= top_k_max_rows:
+        top = rows.orderBy(*order).limit(last).offset(first - 1)
+        paged = top.withColumn(
+            "posicao", (F.row_number().over(Window.orderBy(*order)) + F.lit(first - 1)).cast("bigint")
+        )
+    else:
+        paged = with_position(rows, order).where(F.col("posicao").between(first, last))
     return paged.select("posicao", *TRUSTED_COLUMNS, *page_envelope(F.lit(total), page, size))
 
 

@@ -34,6 +34,16 @@ def test_pages_cover_every_row_once(spark):
     assert len(paging.range_page(df, start, end, 3, 20).collect()) == 5
 
 
+def test_deep_pages_use_global_positions(spark):
+    df = rows_45(spark)
+    start, end = dt.date(2023, 1, 1), dt.date(2023, 12, 31)
+    for page in (1, 2, 3):
+        shallow = paging.range_page(df, start, end, page, 20).collect()
+        deep = paging.range_page(df, start, end, page, 20, top_k_max_rows=1).collect()
+        key = lambda r: (r.posicao, r.ena_data, r.cod_resplanejamento)
+        assert sorted(map(key, shallow)) == sorted(map(key, deep))
+
+
 def test_page_arguments_are_checked_before_reading(spark, tiny):
     with pytest.raises(ValueError):
         query_api.range_query_page(spark, tiny, dt.date(2023, 2, 1), dt.date(2023, 1, 31))
