@@ -83,18 +83,22 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexis
     )
 
 
-def write_sheets(df: DataFrame, root: str, sheet_col: str = "sheet", prefix: str = "Sheet_") -> list[str]:
+def write_sheets(df: DataFrame, root: str, sheet_col: str = "sheet", prefix: str = "Sheet_",
+                 rename: bool = True) -> list[str]:
     """Write one CSV folder per sheet number, named ``Sheet_1``, ``Sheet_2``, ...
 
     Rows are partitioned by sheet in one write; the partition folders are then
-    renamed, which is a metadata operation per sheet.
+    renamed, a metadata operation per sheet on HDFS-like stores.  Where a
+    rename copies data (object stores), pass ``rename=False`` to keep the
+    ``sheet=N`` folders as written.
     """
     write = balanced_for_write(df, sheet_col).write.option("header", True).option("timeZone", "UTC")
     write.partitionBy(sheet_col).csv(root)
     names = []
     for child in list_children(df.sparkSession, root):
         if child.startswith(f"{sheet_col}="):
-            name = f"{prefix}{child.split('=', 1)[1]}"
-            rename_path(df.sparkSession, f"{root}/{child}", f"{root}/{name}")
+            name = f"{prefix}{child.split('=', 1)[1]}" if rename else child
+            if rename:
+                rename_path(df.sparkSession, f"{root}/{child}", f"{root}/{name}")
             names.append(name)
-    return sorted(names)
+    return sorted(names, key=lambda n: int(n.rsplit("_", 1)[-1].split("=")[-1]))
