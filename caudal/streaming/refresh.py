@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caudal.columns import INGEST_DAY, KEY, PROCESSING_DATE, TRUSTED_COLUMNS, TRUSTED_SCHEMA
+from caudal.columns import CODE, INGEST_DAY, KEY, OBS_DATE, PROCESSING_DATE, TRUSTED_COLUMNS, TRUSTED_SCHEMA
 from caudal.operators import merge
 from caudal.operators.landed import type_rows, with_keys
 from caudal.sources.raw import raw_stream, scan_raw_days
@@ -43,12 +43,19 @@ def apply_days(spark: SparkSession, days: list, raw_root: str, base: DataFrame,
         return
     typed = type_rows(scan_raw_days(spark, raw_root, days))
     accepted, rejected = merge.prepare_days(typed)
-    write_partitioned(accepted, versions_root, INGEST_DAY, KEY, dynamic=True)
+    # Versions are stored sorted by observation day, so reads restricted to a
+    # range of observation days skip row groups by their statistics.
+    write_partitioned(accepted, versions_root, INGEST_DAY, [OBS_DATE, CODE], dynamic=True)
     write_partitioned(rejected, rejects_root, INGEST_DAY, KEY, dynamic=True)
 
     keys = with_keys(typed).select(*KEY).distinct()
+    first_day, last_day = keys.agg(F.min(OBS_DATE), F.max(OBS_DATE)).first()
     stored = accepted.select(*[c for c in accepted.columns if c != INGEST_DAY], INGEST_DAY).schema
-    versions = spark.read.schema(stored).parquet(versions_root).join(keys, KEY, "left_semi")
+    versions = (
+        spark.read.schema(stored).parquet(versions_root)
+        .where(F.col(OBS_DATE).between(F.lit(first_day), F.lit(last_day)))
+        .join(keys, KEY, "left_semi")
+    )
     fresh = merge.replay_days(base.join(keys, KEY, "left_semi"), versions)
     current = read_trusted_table(spark, table_root)
     old_parts = current.join(keys, KEY, "left_semi").select(PROCESSING_DATE)
