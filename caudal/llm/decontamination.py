@@ -23,13 +23,13 @@ from caudal.llm.fm_index import FMIndex
 from caudal.llm.texts import known_id, whole_text
 
 WINDOW = 10
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 300_000
 BLOCK_CHARS = 4_000_000
 # Letters a-z, digits and everything beyond ASCII belong to words; A-Z count as a-z.
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 RUNS = "array<struct<first:int,last:int,start:int,end:int>>"
-FOUND = f"struct<n_words:long,runs:{RUNS},items:array<long>>"
+FOUND = f"struct<n_words:long,runs:{RUNS},items:array<long>,kept:string>"
 
 
 def words_of(text: str) -> list[bytes]:
@@ -114,7 +114,7 @@ def shards(texts: pa.Array) -> Iterator[tuple[list[str], list[list[bytes]]]]:
 
 
 def search_texts(texts: pa.Array, phrases: Phrases) -> list[dict]:
-    """For each text its number of words, the merged runs of hit words and the items met."""
+    """For each text its number of words, the merged runs of hit words, the items met and the rest of the text."""
     out = []
     for kept, words in shards(texts):
         hit, document, item = search_shard(words, phrases)
@@ -127,7 +127,8 @@ def search_texts(texts: pa.Array, phrases: Phrases) -> list[dict]:
                 edges = np.flatnonzero(np.diff(np.r_[0, hit[begin:end], 0])).tolist()
                 runs = [{"first": a, "last": b, "start": spans[a][0], "end": spans[b - 1][1]}
                         for a, b in zip(edges[::2], edges[1::2], strict=True)]
-            out.append({"n_words": end - begin, "runs": runs, "items": item[cuts[at]:cuts[at + 1]].tolist()})
+            out.append({"n_words": end - begin, "runs": runs, "items": item[cuts[at]:cuts[at + 1]].tolist(),
+                        "kept": without_runs(text, runs)})
             begin = end + 1
     return out
 
@@ -142,29 +143,35 @@ def phrase_blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
     return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) for block in range(blocks)]
 
 
-def merged_runs(lists: pa.Array) -> pa.Array:
-    """Overlapping and touching runs of words joined into one."""
+def without_runs(text: str, runs: list[dict]) -> str | None:
+    """The text without its runs; None where there are none."""
+    edges = [0, *(x for run in runs for x in (run["start"], run["end"])), len(text)]
+    return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)) if runs else None
+
+
+def merge_runs(texts: pa.Array, lists: pa.Array) -> pa.Array:
+    """Overlapping and touching runs of words joined into one, and each text without them."""
     out = []
-    for runs in lists.to_pylist():
+    for text, runs in zip(texts, lists, strict=True):
         joined: list[dict] = []
-        for run in sorted(runs, key=lambda r: (r["first"], r["last"])):
-            if joined and run["first"] <= joined[-1]["last"]:
-                if run["last"] > joined[-1]["last"]:
-                    joined[-1] |= {"last": run["last"], "end": run["end"]}
-            else:
-                joined.append(dict(run))
-        out.append(joined)
-    return pa.array(out, lists.type)
+        for run in sorted(runs.as_py(), key=lambda r: (r["first"], r["last"])):
+            if not joined or run["first"] > joined[-1]["last"]:
+                joined.append(run)
+            elif run["last"] > joined[-1]["last"]:
+                joined[-1] |= {"last": run["last"], "end": run["end"]}
+        out.append({"runs": joined, "kept": without_runs(text.as_py(), joined)})
+    return pa.array(out, pa.struct([("runs", lists.type), ("kept", pa.string())]))
 
 
 def find_benchmark(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
-    """``row`` (all columns as they were) with ``n_words``, ``runs`` and ``items`` for each document.
+    """``row`` (all columns as they were) with ``n_words``, ``runs``, ``items`` and ``kept`` for each document.
 
     ``runs`` are the maximal stretches of words inside any occurrence of a
     window (``first`` to ``last`` in words, ``start`` to ``end`` in code points,
-    ends exclusive), ``items`` the ids of the items with such a window.  An item
+    ends exclusive), ``items`` the ids of the items with such a window, ``kept``
+    the text without the runs, null where it has none.  An item
     shorter than ``window`` words is one window.  Null and empty texts have no
     words; repeated rows are searched alike.
     """
@@ -176,7 +183,8 @@ def find_benchmark(
         @F.arrow_udf(FOUND)
         def search(texts: pa.Array) -> pa.Array:
             run = pa.struct([(name, pa.int32()) for name in ("first", "last", "start", "end")])
-            kind = pa.struct([("n_words", pa.int64()), ("runs", pa.list_(run)), ("items", pa.list_(pa.int64()))])
+            kind = pa.struct([("n_words", pa.int64()), ("runs", pa.list_(run)), ("items", pa.list_(pa.int64())),
+                              ("kept", pa.string())])
             return pa.array(search_texts(texts, shared.value), kind)
 
         return rows.withColumn("found", search(text))
@@ -195,19 +203,6 @@ def find_benchmark(
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
     rows = documents.select(
         known_id().alias("id"), F.xxhash64(whole_text()).alias("key"), F.struct("*").alias("row"))
-    merged = F.arrow_udf(merged_runs, RUNS)("runs")
-    return rows.join(joined, ["id", "key"]).select("row", "n_words", merged.alias("runs"), "items")
-
-
-def without_runs(text: Column, runs: Column) -> Column:
-    """A text column without its runs."""
-    return F.arrow_udf(cut_runs, "string")(text, runs)
-
-
-def cut_runs(texts: pa.Array, lists: pa.Array) -> pa.Array:
-    """Each text without its runs."""
-    out = []
-    for text, runs in zip(texts.to_pylist(), lists.to_pylist(), strict=True):
-        edges = [0, *(x for run in runs for x in (run["start"], run["end"])), len(text)]
-        out.append("".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-    return pa.array(out, pa.string())
+    merged = F.arrow_udf(merge_runs, f"struct<runs:{RUNS},kept:string>")(F.coalesce("row.text", F.lit("")), "runs")
+    return rows.join(joined, ["id", "key"]).select("row", "n_words", merged.alias("merged"), "items").select(
+        "row", "n_words", "merged.runs", "items", "merged.kept")
