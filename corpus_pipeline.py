@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.llm import toxicity
-from caudal.llm.decontamination import find_benchmark, without_runs
+from caudal.llm.decontamination import find_benchmark
 from caudal.llm.line_dedup import drop_repeated_lines
 from caudal.llm.near_duplicates import one_of_each_group
 from caudal.llm.pieces import encode_documents
@@ -32,9 +32,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier document holds; those left without any text go."""
-    kept = drop_repeated_lines(docs)
-    return with_text(kept.where((F.col("n_dropped") == 0) | (F.trim("kept") != "")), "kept")
+    """Documents without the lines that an earlier document holds, even where nothing is left."""
+    return with_text(drop_repeated_lines(docs), "kept")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,8 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def cut_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that benchmark items contain."""
     found = find_benchmark(docs, read_table(spark, tables_dir, "benchmark"))
-    text = F.when(F.size("runs") > 0, without_runs(F.coalesce("row.text", F.lit("")), F.col("runs")))
-    return with_text(found.withColumn("cut", F.coalesce(text, "row.text")), "cut")
+    return with_text(found.withColumn("left", F.coalesce("kept", "row.text")), "left")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
