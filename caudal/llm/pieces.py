@@ -26,7 +26,7 @@ from caudal.llm.texts import whole_text
 MARKER = "▁"
 MARKED_WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
 # Characters of the texts that share one table of distinct words; a longer text has its own.
-GROUP_CHARS = 16_000_000
+GROUP_CHARS = 4_000_000
 
 
 class WordNumbers(dict):
