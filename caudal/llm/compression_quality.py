@@ -2,12 +2,14 @@
 
 Two zstandard dictionaries are built from labelled good and bad texts.  A text
 that resembles the good ones becomes smaller with their dictionary; the
-difference of the two compressed sizes for each byte of text, put through a
-logistic calibration, is its score.
+difference of the two compressed sizes for each byte of text, calibrated to a
+probability, is its score.  The calibration also takes the size itself into
+account, since a text that repeats a few words becomes tiny with either.
 """
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +24,8 @@ from caudal.llm.labelled import Calibration, calibrate, labelled_sample
 ROWS_PER_CLASS = 4_000
 DICTIONARY_BYTES = 112 * 1024
 LEVEL = 3
+# Added to every length, so that the few bytes around compressed data don't decide on short texts.
+FRAME_BYTES = 50
 
 
 def build_dictionary(texts: list[bytes]) -> bytes:
@@ -41,9 +45,11 @@ def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=shared, write_content_size=False, write_dict_id=False)
 
 
-def size_difference(text: bytes, good: bytes, bad: bytes) -> float:
-    """Bytes saved by the good dictionary over the bad one, for each byte of text."""
-    return (len(compressor(bad).compress(text)) - len(compressor(good).compress(text))) / max(1, len(text))
+def measure(text: bytes, good: bytes, bad: bytes) -> tuple[float, float]:
+    """Bytes that the good dictionary saves over the bad one, for each byte of text, and the log of the rest."""
+    size, other = len(compressor(good).compress(text)), len(compressor(bad).compress(text))
+    length = len(text) + FRAME_BYTES
+    return (other - size) / length, math.log(min(1.0, (size + FRAME_BYTES) / length))
 
 
 class QualityModel:
@@ -53,7 +59,7 @@ class QualityModel:
         self.good, self.bad, self.calibration = good, bad, calibration
 
     def score(self, texts: list[str]) -> np.ndarray:
-        return self.calibration(np.array([size_difference(t.encode(), self.good, self.bad) for t in texts]))
+        return self.calibration(np.array([measure(t.encode(), self.good, self.bad) for t in texts]).reshape(-1, 2))
 
 
 def fit(documents: DataFrame, labels: DataFrame, usable: Column, rows_per_class: int = ROWS_PER_CLASS) -> QualityModel:
@@ -64,6 +70,7 @@ def fit(documents: DataFrame, labels: DataFrame, usable: Column, rows_per_class:
     the share of good ones (one half without any).
     """
     sample, sizes = labelled_sample(documents, labels, "quality", usable, rows_per_class)
+    sample = sample.checkpoint()
     part = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
 
     def half(rows: DataFrame, value: int) -> list[bytes]:
@@ -71,12 +78,13 @@ def fit(documents: DataFrame, labels: DataFrame, usable: Column, rows_per_class:
 
     good, bad = (build_dictionary(half(sample.where(part), value)) for value in (1, 0))
 
-    @F.arrow_udf("double")
-    def difference(texts: pa.Array) -> pa.Array:
-        return pa.array([size_difference(t.as_py().encode(), good, bad) for t in texts], pa.float64())
+    @F.arrow_udf("array<double>")
+    def measured(texts: pa.Array) -> pa.Array:
+        return pa.array([measure(t.as_py().encode(), good, bad) for t in texts], pa.list_(pa.float64()))
 
-    seen = sample.where(~part).select(difference("text").alias("raw"), "label").toPandas()
-    return QualityModel(good, bad, calibrate(seen["raw"].to_numpy(), seen["label"].to_numpy(), sizes))
+    seen = sample.where(~part).select(measured("text").alias("raw"), "label").collect()
+    raw = np.array([row["raw"] for row in seen], float).reshape(-1, 2)
+    return QualityModel(good, bad, calibrate(raw, np.array([row["label"] for row in seen]), sizes))
 
 
 def quality_score(spark: SparkSession, text: Column, model: QualityModel) -> Column:

@@ -78,9 +78,6 @@ class ToxicityModel:
         longest = {end - length: weight for end, (length, weight) in self.automaton.iter(folded)}
         return sum(longest.values()) / np.log2(8 + folded.count(" "))
 
-    def score(self, texts: list[str]) -> np.ndarray:
-        return self.calibration(np.array([self.raw(t) for t in texts]))
-
 
 def learn_terms(sample: DataFrame) -> dict[str, float]:
     """Terms with their weights from labelled texts, and their exceptions with weight 0.
@@ -135,12 +132,13 @@ def fit(
     """
     sample, sizes = labelled_sample(documents, labels, "toxic", usable, rows_per_class)
     unseen = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
+    sample = sample.checkpoint()
     weights = learn_terms(sample.where(~unseen))
     weights |= {fold(phrase): 0.0 for phrase in exceptions} if weights else {}
-    model = ToxicityModel(weights, Calibration(1.0, 0.0))
+    model = ToxicityModel(weights, Calibration([1.0], 0.0))
     seen = sample.where(unseen).select(raw_score(sample.sparkSession, F.col("text"), model).alias("raw"), "label")
     rows = seen.toPandas()
-    model.calibration = calibrate(rows["raw"].to_numpy(), rows["label"].to_numpy(), sizes)
+    model.calibration = calibrate(rows[["raw"]].to_numpy(), rows["label"].to_numpy(), sizes)
     return model
 
 
@@ -157,5 +155,5 @@ def raw_score(spark: SparkSession, text: Column, model: ToxicityModel) -> Column
 
 def toxicity_score(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
     """0 to 1 for each text, higher for toxic ones; null and empty texts count as texts without any term."""
-    z = model.calibration.slope * raw_score(spark, F.coalesce(text, F.lit("")), model) + model.calibration.offset
+    z = model.calibration.slopes[0] * raw_score(spark, F.coalesce(text, F.lit("")), model) + model.calibration.offset
     return 1 / (1 + F.exp(-z))
