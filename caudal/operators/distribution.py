@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caudal.columns import CODE, GROSS, OBS_DATE
 from caudal.operators.quantiles import approx_percentiles, exact_percentiles, quantile_name
-from caudal.tables import broadcast_if_small
+from caudal.tables import broadcast_if_small, ensure_checkpoint_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -39,7 +39,8 @@ def box_stats(df: DataFrame, group: str = "nom_bacia", measure: str = GROSS) ->
     The lower whisker is the smallest value at or above ``q1 - 1.5 * iqr``,
     never above ``q1``; the upper whisker mirrors it at ``q3``.
     """
-    q = quartiles(df, group, measure).withColumn("iqr", F.col("q3") - F.col("q1"))
+    # One row per group, needed twice.
+    q = quartiles(df, group, measure).withColumn("iqr", F.col("q3") - F.col("q1")).checkpoint()
     fences = q.select(
         group,
         (F.col("q1") - 1.5 * F.col("iqr")).alias("_low"),
@@ -66,7 +67,8 @@ def box_stats(df: DataFrame, group: str = "nom_bacia", measure: str = GROSS) ->
 def box_outliers(df: DataFrame, stats: DataFrame, group: str = "nom_bacia", measure: str = GROSS) -> DataFrame:
     """Rows whose value lies strictly outside their group's whiskers, with the side."""
     v = F.col(measure)
-    whiskers = stats.select(group, "bigode_inferior", "bigode_superior")
+    ensure_checkpoint_dir(df.sparkSession)
+    whiskers = stats.select(group, "bigode_inferior", "bigode_superior").checkpoint()
     return (
         df.where(F.col(group).isNotNull() & v.isNotNull())
         .select(group, CODE, OBS_DATE, measure)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.columns import CODE, EAR_COLUMNS, GROSS, OBS_DATE, STORABLE
+from caudal.columns import CODE, EAR_COLUMNS, GROSS, LOAD_TIME, OBS_DATE, STORABLE, TRUSTED_COLUMNS
 
 # Reported percentages carry two decimals, so a correct one is within half a
 # hundredth of the recomputed ratio (plus floating-point slack).
@@ -14,14 +14,20 @@ PERCENT_TOLERANCE = 0.0051
 
 
 def subsystem_daily_inflow(trusted: DataFrame) -> DataFrame:
-    """Total gross and storable inflow per subsystem and day, with reporting reservoirs."""
+    """Total gross and storable inflow per subsystem and day, with reporting reservoirs.
+
+    A reservoir counts once a day, with its latest loaded row.
+    """
+    keyed = trusted.where(F.col(OBS_DATE).isNotNull() & F.col(CODE).isNotNull())
+    order = [F.col(c).desc_nulls_last() for c in (LOAD_TIME, *[c for c in TRUSTED_COLUMNS if c != LOAD_TIME])]
     return (
-        trusted.where(F.col(OBS_DATE).isNotNull() & F.col("nom_subsistema").isNotNull())
+        latest_versions(keyed, [CODE, OBS_DATE], order)
+        .where(F.col("nom_subsistema").isNotNull())
         .groupBy(OBS_DATE, "nom_subsistema")
         .agg(
             F.sum(GROSS).alias("ena_bruta_total"),
             F.sum(STORABLE).alias("ena_armazenavel_total"),
-            F.count_distinct(CODE).cast("bigint").alias("reservatorios"),
+            F.count("*").cast("bigint").alias("reservatorios"),
         )
     )
 
@@ -93,3 +99,34 @@ def ear_subsystem_daily(ear: DataFrame) -> DataFrame:
                    F.col("ear_total_mwmes") * 100 / F.col("ear_maxima_total_mwmes")),
         )
     )
+
+
+def monthly_balance(trusted: DataFrame, ear: DataFrame) -> DataFrame:
+    """Per subsystem and month: mean daily inflow, its share of the long-term mean, and energy stored at month end.
+
+    Rows of one subsystem, reservoir and day count as one, with the mean of
+    each measure; NaN counts as missing.
+    """
+    def daily(df: DataFrame, day: str, measures: list[str]) -> DataFrame:
+        known = F.col(CODE).isNotNull() & F.col(day).isNotNull() & F.col("nom_subsistema").isNotNull()
+        values = [F.avg(F.when(~F.isnan(m), F.col(m))).alias(m) for m in measures]
+        return df.where(known).groupBy("nom_subsistema", CODE, F.col(day).alias("dia")).agg(*values)
+
+    month = F.trunc("dia", "month").alias("mes")
+    inflow = daily(trusted, OBS_DATE, [GROSS, "mlt_ena"])
+    both = F.col(GROSS).isNotNull() & F.col("mlt_ena").isNotNull()
+    by_month = (
+        inflow.groupBy("nom_subsistema", "dia").agg(
+            F.sum(GROSS).alias("total"), F.sum(F.when(both, F.col(GROSS))).alias("ena"),
+            F.sum(F.when(both, F.col("mlt_ena"))).alias("mlt"))
+        .groupBy("nom_subsistema", month).agg(
+            F.avg("total").alias("ena_bruta_mwmed"),
+            F.try_divide(100 * F.sum("ena"), F.sum("mlt")).alias("ena_pct_mlt")))
+    stored, most = "ear_total_mwmes", "ear_maxima_total_mwmes"
+    complete = (F.col(CODE) > 0) & (F.col(stored) >= 0) & (F.col(most) >= 0) & ~F.isnan(stored) & ~F.isnan(most)
+    by_day = daily(ear.where(complete), "ear_data", [stored, most]).groupBy("nom_subsistema", "dia").agg(
+        F.sum(stored).alias("ear"), F.sum(most).alias("maxima"))
+    month_end = by_day.groupBy("nom_subsistema", month).agg(F.max_by(F.struct("ear", "maxima"), "dia").alias("fim"))
+    return by_month.join(month_end, ["mes", "nom_subsistema"], "full").select(
+        "mes", "nom_subsistema", "ena_bruta_mwmed", "ena_pct_mlt", F.col("fim.ear").alias("ear_fim_mwmes"),
+        F.try_divide(100 * F.col("fim.ear"), F.col("fim.maxima")).alias("ear_fim_pct"))

@@ -3,10 +3,10 @@
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, and its final merge for a group runs in a single task, so
 a column or a hot group holding a third of a 100 TB table would not fit.  The
-exact method here instead sorts ``(group, value)`` with range partitioning,
-which splits even a single hot group across many tasks, freezes the sorted
-layout with a checkpoint, and derives each row's rank inside its group from
-per-partition counts.  Only the few rows at the wanted ranks are fetched.
+exact method here instead counts each ``(group, value)``, deals the counts into
+ranges, which splits even a single hot group across many tasks, freezes this
+layout with a checkpoint, and finds the wanted ranks from the ranges' totals.
+Only the ranges that hold them are sorted.
 
 Interpolation is linear between order statistics at position ``p * (n - 1)``.
 """
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from caudal.tables import broadcast_if_small, ensure_checkpoint_dir
 
-_POS_MASK = (1 << 33) - 1
-
 
 def _prob_name(p: float) -> str:
     return f"q{int(round(p * 1000)):04d}"
@@ -35,8 +33,8 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group: ``n`` and one column per probability (named by ``quantile_name``).
 
-    NULL values are ignored; groups with no value do not appear.  Ranks come
-    from a range-partitioned sort, so no group is ever gathered in one task.
+    NULL values are ignored; groups with no value do not appear.  Values are
+    counted and dealt into ranges, so no group is ever gathered in one task.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -45,17 +43,16 @@ def exact_percentiles(
     groups = requested or ["_all"]
     source = df if requested else df.withColumn("_all", F.lit(0))
     vals = source.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
-    ranked = (
-        vals.repartitionByRange(*groups, "_v")
-        .sortWithinPartitions(*groups, "_v")
+    # Equal values are counted before anything is sorted, so a value that fills
+    # much of a group is one record.
+    counted = (
+        vals.groupBy(*groups, "_v").agg(F.count("*").alias("_cnt"))
+        .repartitionByRange(*groups, "_v")
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK)))
         .checkpoint(eager=True)
     )
     # One row per (group, partition) piece: tiny next to the data.
-    pieces = ranked.groupBy(*groups, "_pid").agg(
-        F.count("*").alias("_cnt"), F.min("_pos").alias("_first")
-    )
+    pieces = counted.groupBy(*groups, "_pid").agg(F.sum("_cnt").alias("_cnt"))
     by_group = Window.partitionBy(*groups)
     pieces = pieces.withColumn(
         "_before", F.sum("_cnt").over(by_group.orderBy("_pid")) - F.col("_cnt")
@@ -73,14 +70,20 @@ def exact_percentiles(
         .withColumn("_hi", F.ceil("_h"))
     )
     wanted = targets.select(*groups, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    located = (
+    located = broadcast_if_small(
         wanted.join(pieces, groups)
         .where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_cnt")))
-        .select(*groups, "_rank", "_pid", (F.col("_first") + F.col("_rank") - F.col("_before")).alias("_pos"))
+        .select(*groups, "_pid", "_rank", (F.col("_rank") - F.col("_before")).alias("_nth"))
+    )
+    # Only the pieces that hold a wanted rank are opened: at most two for each
+    # group and probability.
+    opened = counted.join(located.select(*groups, "_pid").distinct(), [*groups, "_pid"], "left_semi")
+    upto = F.sum("_cnt").over(Window.partitionBy(*groups, "_pid").orderBy("_v"))
+    picked = (
+        opened.withColumn("_upto", upto).join(located, [*groups, "_pid"])
+        .where((F.col("_nth") < F.col("_upto")) & (F.col("_nth") >= F.col("_upto") - F.col("_cnt")))
+        .select(*groups, "_rank", "_v")
     )
-    # Only the rows at the wanted ranks are fetched: the lookup side holds at
-    # most two rows per group and probability.
-    picked = ranked.join(broadcast_if_small(located), [*groups, "_pid", "_pos"]).select(*groups, "_rank", "_v")
     lo = picked.withColumnsRenamed({"_rank": "_lo", "_v": "_vlo"})
     hi = picked.withColumnsRenamed({"_rank": "_hi", "_v": "_vhi"})
     interp = (

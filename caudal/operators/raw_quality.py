@@ -97,12 +97,16 @@ def category_profile(raw: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS)
 def sample_rows(raw: DataFrame, fraction: float = 0.1, n: int = 50, seed: int = 0) -> DataFrame:
     """A Bernoulli sample at ``fraction``, keeping at most ``n`` rows.
 
-    Each row draws a seeded uniform number; rows under ``fraction`` are
-    selected and the ``n`` with the smallest draws are kept, a per-task top-n
-    that never gathers the whole sample.
+    Each row's draw is a hash of the seed and its values, so the sample depends
+    on nothing but the rows and the seed; identical rows share a draw.  The
+    ``n`` smallest draws are kept, a per-task top-n that never gathers the
+    whole sample.
     """
     if not 0 < fraction <= 1 or n < 0:
         raise ValueError("fraction must be in (0, 1] and n >= 0")
     cols = raw.columns
-    drawn = raw.withColumn("_u", F.rand(seed))
-    return drawn.where(F.col("_u") < fraction).orderBy("_u").limit(n).select(*cols)
+    # The marks keep a NULL apart from a value in the next column.
+    values = [v for c in cols for v in (F.col(c).isNull(), F.col(c))]
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(1 << 53)
+    drawn = raw.withColumn("_u", draw)
+    return drawn.where(F.col("_u") < fraction).orderBy("_u", *cols).limit(n).select(*cols)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caudal.columns import EAR_COLUMNS
+from caudal.columns import EAR_COLUMNS, LOAD_TIME, TRUSTED_COLUMNS
 from caudal.operators import energy
 from caudal.tables import read_table
 
@@ -29,11 +29,14 @@ def ear_subsystem_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return energy.ear_subsystem_daily(read_table(spark, tables_dir, "ear_daily"))
 
 
-SUBSYSTEM_DAILY_INFLOW_SQL = """
+_INFLOW_ORDER = ", ".join(f"{c} desc nulls last" for c in [LOAD_TIME, *[c for c in TRUSTED_COLUMNS if c != LOAD_TIME]])
+
+SUBSYSTEM_DAILY_INFLOW_SQL = f"""
 select ena_data, nom_subsistema, sum(ena_bruta_res_mwmed) as ena_bruta_total,
-       sum(ena_armazenavel_res_mwmed) as ena_armazenavel_total,
-       count(distinct cod_resplanejamento)::bigint as reservatorios
-from ena_trusted_base where ena_data is not null and nom_subsistema is not null group by 1, 2
+       sum(ena_armazenavel_res_mwmed) as ena_armazenavel_total, count(*)::bigint as reservatorios
+from (select *, row_number() over (partition by cod_resplanejamento, ena_data order by {_INFLOW_ORDER}) as rn
+      from ena_trusted_base where ena_data is not null and cod_resplanejamento is not null)
+where rn = 1 and nom_subsistema is not null group by 1, 2
 """
 
 MLT_PERCENT_MISMATCHES_SQL = """

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caudal.columns import RAW_COLUMNS
+from caudal.operators import merge
 from caudal.operators.ordering import page_bounds, page_envelope, with_position
+from caudal.plans import refresh
 from caudal.sources import catalog, downloads as dl
-from caudal.sources.sinks import balanced_for_write
-from caudal.tables import new_run_dir, read_table
+from caudal.sources.sinks import balanced_for_write, read_trusted_table
+from caudal.tables import new_run_dir, read_table, remove_own_folder
 
 SNAPSHOTS = "catalog_snapshots"
 DOWNLOADS = "source_downloads"
@@ -88,10 +90,16 @@ def parse_parquet_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_good_download(downloads: DataFrame) -> DataFrame:
-    """Per resource, its successful download with the latest fetch, then largest id."""
+    """Per resource, the id of its successful download with the latest fetch, then largest id.
+
+    The bodies themselves take no part in the choice.
+    """
     ok = downloads.where((F.col("http_status") == 200) & F.col("body").isNotNull())
     pick = Window.partitionBy("resource_id").orderBy(F.col("fetched_at").desc(), F.col("download_id").desc())
-    return ok.withColumn("_rn", F.row_number().over(pick)).where(F.col("_rn") == 1).drop("_rn")
+    return (
+        ok.select("resource_id", "download_id", "fetched_at").withColumn("_rn", F.row_number().over(pick))
+        .where(F.col("_rn") == 1).select("resource_id", "download_id")
+    )
 
 
 def ingest_range(
@@ -109,19 +117,26 @@ def ingest_range(
     chosen = catalog.best_resource_per_year(resources, snapshot_id, start, end).select(
         "ano", F.col("id").alias("resource_id"), F.upper("format").alias("formato")
     )
+    # One row per year: small enough to send to the bodies.
     picked = latest_good_download(downloads).join(chosen, "resource_id")
-    csv_rows = dl.parse_titled_csv(picked.where(F.col("formato") == "CSV"))
-    pq_rows = dl.parse_parquet_bodies(picked.where(F.col("formato") == "PARQUET"))
-    records = csv_rows.unionByName(pq_rows).join(
-        picked.select("download_id", "ano", "resource_id"), "download_id"
+    bodies = (
+        downloads.select("download_id", "http_status", "body").where((F.col("http_status") == 200) & F.col("body").isNotNull())
+        .join(F.broadcast(picked), "download_id").dropDuplicates(["download_id"])
     )
-    landed = records.select(
+    csv_rows = dl.parse_titled_csv(bodies.where(F.col("formato") == "CSV"))
+    pq_rows = dl.parse_parquet_bodies(bodies.where(F.col("formato") == "PARQUET"))
+    records = csv_rows.unionByName(pq_rows).join(F.broadcast(picked), "download_id").select(
         *RAW_COLUMNS,
         F.col("linha").cast("string").alias("linha"),
         F.col("resource_id"),
         F.lit(day.isoformat()).alias("dt"),
         F.col("ano").cast("string").alias("source_year"),
     )
+    # The records are parsed once, into a folder of this run; the status counts
+    # them there, so a file that an earlier run has landed is no success of this one.
+    staging = new_run_dir(spark, "ingest_staging")
+    records.write.parquet(f"{staging}/records")
+    landed = spark.read.schema(records.schema).parquet(f"{staging}/records")
     (
         balanced_for_write(landed, "source_year", ["linha"])
         .write.mode("overwrite")
@@ -129,10 +144,12 @@ def ingest_range(
         .partitionBy("dt", "source_year")
         .parquet(raw_root)
     )
-    written = landed_records(spark, raw_root, day)
-    counts = written.groupBy(F.col("source_year").cast("int").alias("ano"), "resource_id").agg(
+    # One row per year goes to the driver.
+    counted = landed.groupBy(F.col("source_year").cast("int").alias("ano"), "resource_id").agg(
         F.count("*").cast("bigint").alias("rows_landed")
     )
+    counts = spark.createDataFrame(counted.collect(), counted.schema)
+    remove_own_folder(spark, staging)
     return chosen.join(counts, ["ano", "resource_id"], "left").select(
         F.col("ano").cast("int").alias("ano"),
         "resource_id",
@@ -171,6 +188,28 @@ def ingest_year_range(spark: SparkSession, tables_dir: str, snapshot_id: int | N
     return spark.read.parquet(f"{run}/status")
 
 
+def yearly_files_to_trusted(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2000, 1, 1),
+                            end: dt.date = dt.date(2025, 12, 31), day: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """The whole chain: land one downloaded file per year, refresh a copy of the trusted table, return it.
+
+    The catalog is the latest one that lists any resource; the refresh loads at
+    09:00 UTC of the ingest day.
+    """
+    snapshots = read_table(spark, tables_dir, SNAPSHOTS).where(F.size("result.resources") > 0)
+    run = new_run_dir(spark, "yearly_files_to_trusted")
+    refresh.copy_base(spark, tables_dir, f"{run}/trusted")
+    if not snapshots.isEmpty():
+        resources = catalog.catalog_resources(snapshots)
+        downloads = read_table(spark, tables_dir, "yearly_downloads")
+        status = ingest_range(
+            spark, resources, downloads, latest_snapshot(snapshots)[0], start, end, day, f"{run}/raw")
+        status.write.parquet(f"{run}/status")
+        if not spark.read.parquet(f"{run}/status").where("status = 'landed'").isEmpty():
+            refresh.refresh_day_from_raw(
+                spark, f"{run}/raw", f"{run}/trusted", f"{run}/rejects", day, merge.utc_instant(day))
+    return read_trusted_table(spark, f"{run}/trusted")
+
+
 def ingest_response_page(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None,
                          start: dt.date | None = None, end: dt.date | None = None,
                          day: dt.date | None = None, page: int = 1, size: int = 50) -> DataFrame:

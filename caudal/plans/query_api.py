@@ -13,6 +13,9 @@ from caudal.operators.ordering import page_bounds
 from caudal.tables import read_table
 
 TRUSTED = "ena_trusted_base"
+# Start, end, page and size of the requests that the summary answers: a year with data and one without.
+SUMMARY_REQUESTS = (
+    (dt.date(2023, 1, 1), dt.date(2023, 12, 31), 1, 50), (dt.date(1999, 1, 1), dt.date(1999, 12, 31), 1, 50))
 
 
 def _default_range(df: DataFrame, start, end):
@@ -37,6 +40,11 @@ def range_query_page(spark: SparkSession, tables_dir: str, start: dt.date | None
     return paging.range_page(df, start, end, page, size)
 
 
+def page_summary(spark: SparkSession, tables_dir: str, requests=SUMMARY_REQUESTS) -> DataFrame:
+    """The page envelope of date-range requests, also of those without rows."""
+    return paging.page_summary(read_table(spark, tables_dir, TRUSTED), requests)
+
+
 def page_rows_as_json(spark: SparkSession, tables_dir: str, start: dt.date | None = None,
                       end: dt.date | None = None) -> DataFrame:
     """Trusted rows of a date range rendered as JSON records for the response body."""

@@ -4,8 +4,8 @@
 layer, types it, diverts rejected rows to a per-day rejects folder, and
 upserts the rest into the trusted table.  Only the processing-date partitions
 holding a matched key (plus the day's own partition, which receives inserts)
-are read, merged, staged and written back with dynamic partition overwrite,
-so untouched partitions are never rewritten.
+are read, merged and replaced, so untouched partitions are never rewritten.  A
+run that finds a replacement half done completes it first.
 
 ``rebuild_history`` replays every landed day in one set-based pass (see
 ``operators.merge.replay_days``), giving the same table as applying the days
@@ -21,16 +21,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.columns import INGEST_DAY, KEY, PROCESSING_DATE, TRUSTED_DATA_COLUMNS, TRUSTED_SCHEMA
+from caudal.columns import INGEST_DAY, KEY, OBS_DATE, PROCESSING_DATE, TRUSTED_DATA_COLUMNS, TRUSTED_SCHEMA
 from caudal.operators import merge, trends
 from caudal.operators.landed import type_rows
 from caudal.sources.raw import scan_raw_days
-from caudal.sources.sinks import (
-    overwrite_partitions, read_trusted_table, write_partitioned, write_trusted_table,
-)
-from caudal.tables import (
-    new_run_dir, path_exists, read_landed, read_table, remove_own_folder, spread_small_input,
-)
+from caudal.sources.sinks import read_trusted_table, write_partitioned, write_trusted_table
+from caudal.sources.swap import finish_swap, replace_partitions
+from caudal.tables import new_run_dir, path_exists, read_landed, read_table, spread_small_input
 
 LANDED = "ena_landed"
 BASE = "ena_trusted_base"
@@ -57,7 +54,6 @@ def refresh_day(
     rejects_root: str,
     day: dt.date | None = None,
     load_time: dt.datetime | None = None,
-    staging_root: str | None = None,
 ) -> None:
     """Merge one ingest day of ``landed`` into the trusted table at ``table_root``."""
     day = day or today_in_sao_paulo()
@@ -69,13 +65,17 @@ def refresh_day(
     try:
         if source.isEmpty():
             return
+        finish_swap(spark, table_root)
         if path_exists(spark, table_root):
             target = read_trusted_table(spark, table_root)
         else:
             # First run: the table starts empty and every accepted row is an insert.
             target = spark.createDataFrame([], TRUSTED_SCHEMA)
+        # A batch has few observation days; the table is sorted by them, so the scan skips the rest.
+        observed = [r[0] for r in source.select(OBS_DATE).distinct().collect()]
         touched = (
             target.select(PROCESSING_DATE, *KEY)
+            .where(F.col(OBS_DATE).isin(observed))
             .join(source.select(*KEY), KEY, "left_semi")
             .select(PROCESSING_DATE)
             .distinct()
@@ -83,11 +83,7 @@ def refresh_day(
         # One value per processing-date partition: bounded by the number of days.
         parts = sorted({r[0] for r in touched.collect()} | {day})
         current = target.where(F.col(PROCESSING_DATE).isin(parts))
-        merged = merge.merge_rows(current, source, day, load_time)
-        staging = staging_root or f"{new_run_dir(spark, 'refresh_staging')}/merged"
-        write_partitioned(merged, staging, PROCESSING_DATE, ["ena_data", "cod_resplanejamento"])
-        overwrite_partitions(spark.read.parquet(staging), table_root, PROCESSING_DATE, ["ena_data"])
-        remove_own_folder(spark, staging)
+        replace_partitions(merge.merge_rows(current, source, day, load_time), table_root, parts)
     finally:
         source.unpersist()
 
@@ -125,7 +121,7 @@ def refresh_trusted_day(spark: SparkSession, tables_dir: str, day: dt.date | Non
     load_time = load_time or merge.utc_instant(day)
     run = new_run_dir(spark, "refresh_trusted_day")
     copy_base(spark, tables_dir, f"{run}/trusted")
-    refresh_day(spark, landed, f"{run}/trusted", f"{run}/rejects", day, load_time, f"{run}/staging")
+    refresh_day(spark, landed, f"{run}/trusted", f"{run}/rejects", day, load_time)
     return read_trusted_table(spark, f"{run}/trusted")
 
 

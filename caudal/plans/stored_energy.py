@@ -12,7 +12,7 @@ from caudal.columns import (
     HISTORY_REQUIRED,
 )
 from caudal.operators import dictionary, profile
-from caudal.sources.sinks import write_clustered_table
+from caudal.sources.sinks import write_clustered_table, write_partitioned
 from caudal.tables import new_run_dir, read_table
 
 EAR = "ear_daily"
@@ -58,7 +58,7 @@ def load_history(history: DataFrame, root: str) -> DataFrame:
     checked.write.parquet(staged)
     flagged = history.sparkSession.read.parquet(staged)
     loaded = flagged.where("carregado").select(*HISTORY_COLUMNS)
-    write_clustered_table(loaded, f"{root}/table", "date", ["reservoir_id"])
+    write_partitioned(loaded, f"{root}/table", "date")
     flagged.where(~F.col("carregado")).write.parquet(f"{root}/quarantine")
     return flagged
 

@@ -74,6 +74,6 @@ def best_resource_per_year(resources: DataFrame, snapshot_id: int, start: dt.dat
         is_parquet.desc(), F.when(is_parquet, -F.col("posicao")).otherwise(F.col("posicao"))
     )
     chosen = candidates.withColumn("_rn", F.row_number().over(rank)).where(F.col("_rn") == 1)
-    return chosen.join(listed, ["snapshot_id", "posicao", "id"]).select(
+    return chosen.drop("id").join(listed, ["snapshot_id", "posicao"]).select(
         "ano", "posicao", "id", "name", "url", "format"
     )

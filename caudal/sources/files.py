@@ -58,6 +58,7 @@ def scan_csv_preamble(spark: SparkSession, paths, columns: Sequence[str] = RAW_C
     is_header = F.lit(True)
     for c in columns:
         is_header = is_header & (F.col(c) == F.lit(c))
+    is_header = F.coalesce(is_header, F.lit(False))  # a record of empty fields is no header
     headed = rows.where(is_header).select("_file").distinct()
     return rows.join(headed, "_file", "left_semi").where(~is_header).drop("_file")
 

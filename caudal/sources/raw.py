@@ -7,25 +7,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.columns import INGEST_DAY, LANDED_COLUMNS, LANDED_SCHEMA, RAW_COLUMNS
+from caudal.columns import INGEST_DAY, LANDED_COLUMNS, LANDED_SCHEMA
 from caudal.sources.sinks import write_partitioned
 
 
 def stringify_columns(df: DataFrame) -> DataFrame:
-    """Every column cast to text; NULL stays NULL."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    """Every column cast to text; NULL stays NULL, and NaN becomes NULL."""
+    out = []
+    for name, kind in df.dtypes:
+        value = F.when(~F.isnan(name), F.col(name)) if kind in ("double", "float") else F.col(name)
+        out.append(value.cast("string").alias(name))
+    return df.select(*out)
 
 
-def write_raw_partition(df: DataFrame, root: str, ingest_day: dt.date) -> None:
-    """Land rows as all-text Parquet under ``dt=<ingest_day>``, replacing only that day."""
-    (
-        stringify_columns(df.select(*RAW_COLUMNS))
-        .withColumn(INGEST_DAY, F.lit(ingest_day.isoformat()))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(INGEST_DAY)
-        .parquet(root)
-    )
+def _with_file(landed: DataFrame) -> DataFrame:
+    """The landed columns; a row that names no source file gets the file it lies in."""
+    return landed.withColumn("source_file", F.coalesce("source_file", "_metadata.file_path")).select(*LANDED_COLUMNS)
 
 
 def land_rows(landed: DataFrame, root: str, append: bool = False) -> None:
@@ -39,12 +36,7 @@ def land_rows(landed: DataFrame, root: str, append: bool = False) -> None:
 
 def scan_raw_table(spark: SparkSession, root: str) -> DataFrame:
     """All landed files as one text table; ``dt`` comes from the folder names."""
-    return (
-        spark.read.schema(LANDED_SCHEMA)
-        .option("basePath", root)
-        .parquet(root)
-        .select(*LANDED_COLUMNS)
-    )
+    return _with_file(spark.read.schema(LANDED_SCHEMA).option("basePath", root).parquet(root))
 
 
 def scan_raw_days(spark: SparkSession, root: str, days) -> DataFrame:
@@ -57,12 +49,7 @@ def scan_raw_days(spark: SparkSession, root: str, days) -> DataFrame:
     if not days:
         return spark.createDataFrame([], LANDED_SCHEMA)
     paths = [f"{root.rstrip('/')}/{INGEST_DAY}={d}" for d in days]
-    return (
-        spark.read.schema(LANDED_SCHEMA)
-        .option("basePath", root)
-        .parquet(*paths)
-        .select(*LANDED_COLUMNS)
-    )
+    return _with_file(spark.read.schema(LANDED_SCHEMA).option("basePath", root).parquet(*paths))
 
 
 def raw_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,4 +57,4 @@ def raw_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None
     reader = spark.readStream.schema(LANDED_SCHEMA).option("basePath", root)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root).select(*LANDED_COLUMNS)
+    return _with_file(reader.parquet(root))

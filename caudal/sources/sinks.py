@@ -4,23 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from caudal.columns import PROCESSING_DATE, TRUSTED_COLUMNS, TRUSTED_SCHEMA
 from caudal.tables import list_children, rename_path
 
 
 def balanced_for_write(df: DataFrame, partition_col: str, sort_cols: Sequence[str] = ()) -> DataFrame:
-    """Spread rows over writer tasks by ranges of (partition column, sort columns).
+    """Bring the rows of each partition value together and spread the values over writer tasks.
 
-    Range bounds come from a sample of the composite key, so a partition value
-    holding a large share of the rows is split over several writers, while
-    small values share one writer (one file per value and task).  Rows come
-    out sorted inside each task, which keeps Parquet row-group statistics tight.
+    Adaptive execution splits a value that holds a large share of the rows over
+    several writers, from the sizes it has measured, without a sampling pass.
+    Rows come out sorted inside each task, which keeps Parquet row-group
+    statistics tight.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [partition_col, *sort_cols]
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    return df.hint("rebalance", F.col(partition_col)).sortWithinPartitions(partition_col, *sort_cols)
 
 
 def write_partitioned(df: DataFrame, root: str, partition_col: str, sort_cols: Sequence[str] = (),
@@ -68,9 +67,9 @@ def write_clustered_table(df: DataFrame, root: str, date_col: str, cluster_by: S
     write_partitioned(df, root, date_col, cluster_by)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
-    """CSV export with a header row and no index column; text is written untrimmed."""
-    (
+def _csv_writer(df: DataFrame, sep: str, mode: str) -> DataFrameWriter:
+    """CSV with a header row and text as it is, outer spaces included."""
+    return (
         df.write.mode(mode)
         .option("header", True)
         .option("sep", sep)
@@ -79,21 +78,26 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexis
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .option("timeZone", "UTC")
-        .csv(path)
     )
 
 
-def write_sheets(df: DataFrame, root: str, sheet_col: str = "sheet", prefix: str = "Sheet_",
-                 rename: bool = True) -> list[str]:
+def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
+    """CSV export with a header row and no index column; text is written untrimmed."""
+    _csv_writer(df, sep, mode).csv(path)
+
+
+def write_sheets(df: DataFrame, root: str, sheet_col: str = "sheet", line_col: str = "linha",
+                 prefix: str = "Sheet_", rename: bool = True) -> list[str]:
     """Write one CSV folder per sheet number, named ``Sheet_1``, ``Sheet_2``, ...
 
-    Rows are partitioned by sheet in one write; the partition folders are then
-    renamed, a metadata operation per sheet on HDFS-like stores.  Where a
-    rename copies data (object stores), pass ``rename=False`` to keep the
-    ``sheet=N`` folders as written.
+    Rows follow ``line_col`` through the files of a sheet; the column itself is
+    not written.  The partition folders are renamed afterwards, a metadata
+    operation per sheet on HDFS-like stores.  Where a rename copies data
+    (object stores), pass ``rename=False`` to keep the ``sheet=N`` folders.
     """
-    write = balanced_for_write(df, sheet_col).write.option("header", True).option("timeZone", "UTC")
-    write.partitionBy(sheet_col).csv(root)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(tasks, sheet_col, line_col).sortWithinPartitions(sheet_col, line_col)
+    _csv_writer(ordered.drop(line_col), ",", "errorifexists").partitionBy(sheet_col).csv(root)
     names = []
     for child in list_children(df.sparkSession, root):
         if child.startswith(f"{sheet_col}="):

@@ -61,18 +61,19 @@ def metrics_from_partials(counts: DataFrame, codes: DataFrame) -> DataFrame:
 def _batch_writer(state_root: str, metrics_root: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counts, codes = _partials(batch, batch_id)
-        for name, part in (("counts", counts), ("codes", codes)):
+        parts = dict(zip(("counts", "codes"), _partials(batch, batch_id), strict=True))
+        # One value per ingest day in the batch; only the folders of these days are read.
+        days = [r[0] for r in parts["counts"].select("dt").collect()]
+        kept = F.col("dt").isin([d for d in days if d is not None])
+        if None in days:
+            kept = kept | F.col("dt").isNull()
+        state = []
+        for name, part in parts.items():
             part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "batch_id"
+                "dt", "batch_id"
             ).parquet(f"{state_root}/{name}")
-        all_counts = spark.read.parquet(f"{state_root}/counts")
-        days = spark.read.parquet(f"{state_root}/counts").where(F.col("batch_id") == batch_id).select("dt")
-        all_codes = spark.read.parquet(f"{state_root}/codes")
-        touched = metrics_from_partials(
-            all_counts.join(days, "dt", "left_semi"), all_codes.join(days, "dt", "left_semi")
-        )
-        touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            state.append(spark.read.schema(part.schema).parquet(f"{state_root}/{name}").where(kept))
+        metrics_from_partials(*state).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "dt"
         ).parquet(metrics_root)
 

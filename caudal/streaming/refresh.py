@@ -20,27 +20,24 @@ in which order files arrive.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from caudal.columns import CODE, INGEST_DAY, KEY, OBS_DATE, PROCESSING_DATE, TRUSTED_COLUMNS, TRUSTED_SCHEMA
+from caudal.columns import CODE, INGEST_DAY, KEY, OBS_DATE, PROCESSING_DATE, TRUSTED_COLUMNS
 from caudal.operators import merge
 from caudal.operators.landed import type_rows, with_keys
 from caudal.sources.raw import raw_stream, scan_raw_days
-from caudal.sources.sinks import (
-    overwrite_partitions, read_trusted_table, write_partitioned, write_trusted_table,
-)
-from caudal.tables import path_exists, remove_own_folder
+from caudal.sources.sinks import read_trusted_table, write_partitioned, write_trusted_table
+from caudal.sources.swap import finish_swap, replace_partitions
+from caudal.tables import path_exists
 
 
 def apply_days(spark: SparkSession, days: list, raw_root: str, base: DataFrame, table_root: str,
-               versions_root: str, rejects_root: str, staging_root: str) -> None:
+               versions_root: str, rejects_root: str) -> None:
     """Bring the trusted table up to date with the complete content of ``days``."""
     if not days:
         return
+    finish_swap(spark, table_root)
     typed = type_rows(scan_raw_days(spark, raw_root, days))
     accepted, rejected = merge.prepare_days(typed)
     # Versions are stored sorted by observation day, so reads restricted to a
@@ -64,35 +61,26 @@ def apply_days(spark: SparkSession, days: list, raw_root: str, base: DataFrame,
     parts = sorted({r[0] for r in old_parts.union(new_parts).distinct().collect()})
     kept = current.where(F.col(PROCESSING_DATE).isin(parts)).join(keys, KEY, "left_anti")
     rewritten = kept.unionByName(fresh.select(*TRUSTED_COLUMNS))
-    write_partitioned(rewritten, staging_root, PROCESSING_DATE, ["ena_data", "cod_resplanejamento"])
-    staged = spark.read.schema(TRUSTED_SCHEMA).parquet(staging_root)
-    overwrite_partitions(staged, table_root, PROCESSING_DATE, ["ena_data"])
-    # A key whose first accepted day moved earlier leaves its old partition; when
-    # that partition keeps no rows, dynamic overwrite would not touch it, so it
-    # is overwritten with an empty file instead.
-    filled = {r[0] for r in staged.select(PROCESSING_DATE).distinct().collect()}
-    empty = spark.createDataFrame([], T.StructType([f for f in TRUSTED_SCHEMA.fields if f.name != PROCESSING_DATE]))
-    for day in sorted(set(parts) - filled):
-        empty.write.mode("overwrite").parquet(f"{table_root}/{PROCESSING_DATE}={day.isoformat()}")
-    remove_own_folder(spark, staging_root)
+    # A key whose first accepted day moved earlier leaves its old partition, which may then be empty.
+    replace_partitions(rewritten, table_root, parts)
 
 
 def start_refresh_stream(spark: SparkSession, raw_root: str, base: DataFrame, state_root: str,
                          checkpoint: str, max_files_per_trigger: int | None = None):
     """Start the stream; the trusted table lives at ``<state_root>/trusted``.
 
-    The table starts as a copy of ``base`` the first time the stream runs.
+    The table starts as a copy of ``base`` the first time the stream runs; a
+    copy that was interrupted is written again.
     """
     table_root = f"{state_root}/trusted"
     if not path_exists(spark, f"{table_root}/_SUCCESS"):
-        write_trusted_table(base, table_root)
+        write_trusted_table(base, table_root, mode="overwrite")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         days = sorted(r[0] for r in batch.select(INGEST_DAY).distinct().collect())
         apply_days(
             spark, days, raw_root, base, table_root,
             f"{state_root}/versions", f"{state_root}/rejects",
-            f"{state_root}/staging-{batch_id}-{uuid.uuid4().hex}",
         )
 
     return (

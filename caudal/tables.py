@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,8 +50,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the work root."""
     root = work_root(spark)
     path = f"{root}/caudal/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    p, fs = _hadoop_path(spark, path)
+    fs.mkdirs(p)
     return path
 
 
@@ -83,6 +82,12 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    p, fs = _hadoop_path(spark, path)
+    fs.create(p, True).close()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder."""
     p, fs = _hadoop_path(spark, path)

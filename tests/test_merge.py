@@ -97,7 +97,7 @@ def test_refresh_rewrites_only_touched_partitions_and_is_repeatable(spark, tiny)
     refresh.copy_base(spark, tiny, root)
     before = _partition_files(root)
     refresh.refresh_day(spark, landed, root, f"{run}/rejects", day, load)
-    first = read_trusted_table(spark, root).cache()
+    first = read_trusted_table(spark, root).checkpoint()
     after = _partition_files(root)
     touched = {k for k in after if before.get(k) != after[k]}
     source_keys = merge.prepare_days(type_rows(landed.where(F.col("dt") == "2024-01-25")))[0]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,14 +35,24 @@ def test_pages_cover_every_row_once(spark):
     assert len(paging.range_page(df, start, end, 3, 20).collect()) == 5
 
 
-def test_deep_pages_use_global_positions(spark):
-    df = rows_45(spark)
-    start, end = dt.date(2023, 1, 1), dt.date(2023, 12, 31)
-    for page in (1, 2, 3):
-        shallow = paging.range_page(df, start, end, page, 20).collect()
-        deep = paging.range_page(df, start, end, page, 20, top_k_max_rows=1).collect()
-        key = lambda r: (r.posicao, r.ena_data, r.cod_resplanejamento)
-        assert sorted(map(key, shallow)) == sorted(map(key, deep))
+def test_pages_over_tied_rows_return_each_record_once(spark):
+    rows = [(f"R{i}", 1, "t", "B", None, 1, "S", 1.0, 1.0, 2.0, 3.0, 4.0, 5.0, dt.date(2023, 1, 1 + i // 20),
+             dt.date(2023, 6, 1), T0) for i in range(40)]
+    df = spark.createDataFrame(rows, TRUSTED_SCHEMA)
+    names = []
+    for page in range(1, 7):
+        got = paging.range_page(df.repartition(page), dt.date(2023, 1, 1), dt.date(2023, 1, 31), page, 7).collect()
+        names += [(r.posicao, r.nom_reservatorio) for r in got]
+    assert [p for p, _ in names] == list(range(1, 41))
+    assert sorted(n for _, n in names) == sorted(r[0] for r in rows)
+
+
+def test_summary_answers_an_empty_range_too(spark):
+    asked = [(dt.date(2023, 1, 1), dt.date(2023, 1, 2), 9, 4), (dt.date(1990, 1, 1), dt.date(1990, 1, 2), 1, 20)]
+    full, empty = paging.page_summary(rows_45(spark), asked).orderBy(F.desc("data_inicio")).collect()
+    assert tuple(full)[2:] == (10, 3, 9, 4, "Consulta retornou 10 registros com sucesso.")
+    assert tuple(empty)[2:] == (0, 0, 1, 20, "Nenhum dado encontrado no BigQuery para o período especificado.")
+    assert paging.page_summary(rows_45(spark).limit(0), asked).count() == 2
 
 
 def test_page_arguments_are_checked_before_reading(spark, tiny):
@@ -64,14 +75,17 @@ def test_json_rows_keep_nulls_and_formats(spark):
 
 
 def test_sheets_split_in_order(spark):
-    df = spark.createDataFrame([(i, f"v{i}") for i in range(5)], "k long, v string")
-    numbered = exports.number_sheets(df, max_rows=2).orderBy("linha").collect()
-    assert [(r.linha, r.sheet, r.k) for r in numbered] == [(1, 1, 0), (2, 1, 1), (3, 2, 2), (4, 2, 3), (5, 3, 4)]
+    df = spark.createDataFrame([(i, f"  v{i} ") for i in range(50)], "k long, v string").repartition(7)
+    numbered = exports.number_sheets(df, max_rows=20)
+    assert [(r.linha, r.sheet, r.k) for r in numbered.orderBy("linha").collect()] == [
+        (i + 1, i // 20 + 1, i) for i in range(50)]
     run = new_run_dir(spark, "test_sheets")
-    names = write_sheets(exports.number_sheets(df, 2).drop("linha"), f"{run}/out")
-    assert names == ["Sheet_1", "Sheet_2", "Sheet_3"]
-    counts = [spark.read.option("header", True).csv(f"{run}/out/{n}").count() for n in names]
-    assert counts == [2, 2, 1]
+    assert write_sheets(numbered.repartition(5), f"{run}/out") == ["Sheet_1", "Sheet_2", "Sheet_3"]
+    read = []
+    for sheet in (1, 2, 3):
+        for file in sorted(pathlib.Path(f"{run}/out/Sheet_{sheet}").glob("part-*")):
+            read += file.read_text().splitlines()[1:]
+    assert read == [f"{i},  v{i} " for i in range(50)]
 
 
 def test_clean_export_fills_only_gaps(spark, tiny):

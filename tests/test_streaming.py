@@ -45,7 +45,7 @@ def test_refresh_stream_survives_restart_and_late_files(spark, tiny):
     # Replaying a batch's days leaves the table unchanged.
     days = sorted(r[0] for r in rows.select("dt").distinct().limit(3).collect())
     apply_days(spark, days, f"{run}/raw", base, f"{run}/state/trusted", f"{run}/state/versions",
-               f"{run}/state/rejects", f"{run}/state/staging-replay")
+               f"{run}/state/rejects")
     _same(read_refreshed(spark, f"{run}/state"), expected)
 
 
@@ -91,8 +91,7 @@ def test_an_earlier_day_arriving_late_moves_new_keys_without_leaving_copies(spar
 
     write_trusted_table(base, f"{run}/trusted")
     for days in ([late], [early]):  # the later day is applied first
-        apply_days(spark, days, f"{run}/raw", base, f"{run}/trusted", f"{run}/versions", f"{run}/rejects",
-                   f"{run}/staging-{days[0]}")
+        apply_days(spark, days, f"{run}/raw", base, f"{run}/trusted", f"{run}/versions", f"{run}/rejects")
     expected = refresh.rebuild_history(spark, base, rows, new_run_dir(spark, "test_late_day_expected"))
     from caudal.sources.sinks import read_trusted_table
 
