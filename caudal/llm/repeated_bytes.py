@@ -32,7 +32,7 @@ GRAM = 48
 CHUNK_BYTES = 1 << 20
 PLACE_BITS = 24
 # Contexts with one anchor that are compared in one group; more are dealt over several by their strings' hashes.
-GROUP_CONTEXTS = 10_000
+GROUP_CONTEXTS = 1_000
 SPREAD = 0x9E3779B97F4A7C15  # odd, near 2**64 / golden ratio: spreads consecutive ids over all partitions
 CANDIDATES = (
     "anchor long, context long, context_more long, copies int, doc_id long, text_key long, first int, width short")
