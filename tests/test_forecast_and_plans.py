@@ -36,7 +36,7 @@ def _plan(df):
 
 
 def test_range_filter_reaches_the_scan(spark, tiny):
-    df = query_api.range_query_page(spark, tiny, dt.date(2023, 1, 1), dt.date(2023, 1, 31))
+    df = query_api.range_query_page(spark, tiny, dt.date(2023, 1, 1), dt.date(2023, 12, 31))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(ena_data), GreaterThanOrEqual(ena_data" in plan
     assert "TakeOrderedAndProject" in plan or "Limit" in plan
