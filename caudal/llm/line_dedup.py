@@ -14,12 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.texts import known_id, original_id, text_rows, whole_text
+from caudal.llm.texts import known_id, text_rows, whole_text
 
 MIN_KEY = 10
 BLANK = " \t\n\x0b\x0c\r"
