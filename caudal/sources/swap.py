@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caudal.columns import PROCESSING_DATE, TRUSTED_SCHEMA
