@@ -1,13 +1,14 @@
 """Incremental refresh of the trusted table as landed files arrive.
 
 State lives in three places: the stream checkpoint (which files were
-offered), a ``versions`` table holding each ingest day's accepted row per key
-(partitioned by day), and the trusted table itself.  For every micro-batch:
+offered), a ``versions`` table holding each ingest day's row per key
+(partitioned by observation month and ingest day), and the trusted table
+itself.  For every micro-batch:
 
 1. the ingest days present in the batch are re-read whole from the raw
    layer, so a day split over several batches is always judged complete;
-2. their accepted rows replace those days in ``versions`` and their rejects
-   replace those days in the rejects folder (dynamic partition overwrite);
+2. their rows replace those days in ``versions`` and their rejects replace
+   those days in the rejects folder (dynamic partition overwrite);
 3. for every key those days mention, the trusted rows are recomputed from the
    base table and all accepted versions of the key (``replay_days``), and only
    the processing-date partitions holding such keys are rewritten.
@@ -23,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.columns import CODE, INGEST_DAY, KEY, OBS_DATE, PROCESSING_DATE, TRUSTED_COLUMNS
+from caudal.columns import INGEST_DAY, KEY, OBS_DATE, PROCESSING_DATE, TRUSTED_COLUMNS
 from caudal.operators import merge
 from caudal.operators.landed import type_rows, with_keys
 from caudal.sources.raw import raw_stream, scan_raw_days
@@ -31,6 +32,24 @@ from caudal.sources.sinks import read_trusted_table, write_partitioned, write_tr
 from caudal.sources.swap import finish_swap, replace_partitions
 from caudal.tables import path_exists
 
+OBS_MONTH = "mes_observacao"
+ACCEPTED = "aceita"
+
+
+def versions_of(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """One row per ingest day and key, also for keys that the day's rows contradict.
+
+    Landed files are only ever added, so a day's keys never become fewer.  With
+    every key stored, writing a day again reaches each partition it had, even
+    where a late file turns the last accepted row of one into a conflict.
+    """
+    conflicting = rejected.where(F.col("motivo") == merge.CONFLICTING_KEY).select(INGEST_DAY, *KEY).distinct()
+    return (
+        accepted.withColumn(ACCEPTED, F.lit(True))
+        .unionByName(conflicting.withColumn(ACCEPTED, F.lit(False)), allowMissingColumns=True)
+        .withColumn(OBS_MONTH, F.trunc(OBS_DATE, "month"))
+    )
+
 
 def apply_days(spark: SparkSession, days: list, raw_root: str, base: DataFrame, table_root: str,
                versions_root: str, rejects_root: str) -> None:
@@ -40,22 +59,27 @@ def apply_days(spark: SparkSession, days: list, raw_root: str, base: DataFrame,
     finish_swap(spark, table_root)
     typed = type_rows(scan_raw_days(spark, raw_root, days))
     accepted, rejected = merge.prepare_days(typed)
-    # Versions are stored sorted by observation day, so reads restricted to a
-    # range of observation days skip row groups by their statistics.
-    write_partitioned(accepted, versions_root, INGEST_DAY, [OBS_DATE, CODE], dynamic=True)
+    stored = versions_of(accepted, rejected)
+    stored.hint("rebalance", F.col(OBS_MONTH), F.col(INGEST_DAY)).sortWithinPartitions(
+        OBS_MONTH, INGEST_DAY, *KEY
+    ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        OBS_MONTH, INGEST_DAY
+    ).parquet(versions_root)
     write_partitioned(rejected, rejects_root, INGEST_DAY, KEY, dynamic=True)
 
     keys = with_keys(typed).select(*KEY).distinct()
-    first_day, last_day = keys.agg(F.min(OBS_DATE), F.max(OBS_DATE)).first()
-    stored = accepted.select(*[c for c in accepted.columns if c != INGEST_DAY], INGEST_DAY).schema
+    # One value per calendar day at most.  An old correction opens its own month, not all months since.
+    observed = sorted(r[0] for r in keys.select(OBS_DATE).distinct().collect())
+    months = sorted({day.replace(day=1) for day in observed})
     versions = (
-        spark.read.schema(stored).parquet(versions_root)
-        .where(F.col(OBS_DATE).between(F.lit(first_day), F.lit(last_day)))
+        spark.read.schema(stored.schema).parquet(versions_root)
+        .where(F.col(OBS_MONTH).isin(months) & F.col(ACCEPTED))
         .join(keys, KEY, "left_semi")
     )
-    fresh = merge.replay_days(base.join(keys, KEY, "left_semi"), versions)
+    known = base.where(F.col(OBS_DATE).isin(observed)).join(keys, KEY, "left_semi")
+    fresh = merge.replay_days(known, versions)
     current = read_trusted_table(spark, table_root)
-    old_parts = current.join(keys, KEY, "left_semi").select(PROCESSING_DATE)
+    old_parts = current.where(F.col(OBS_DATE).isin(observed)).join(keys, KEY, "left_semi").select(PROCESSING_DATE)
     new_parts = fresh.select(PROCESSING_DATE)
     # One value per processing-date partition: bounded by the number of days.
     parts = sorted({r[0] for r in old_parts.union(new_parts).distinct().collect()})

@@ -96,3 +96,37 @@ def test_an_earlier_day_arriving_late_moves_new_keys_without_leaving_copies(spar
     from caudal.sources.sinks import read_trusted_table
 
     _same(read_trusted_table(spark, f"{run}/trusted"), expected)
+
+
+def test_a_late_contradiction_withdraws_the_only_row_of_a_day(spark, tiny):
+    base = read_table(spark, tiny, "ena_trusted_base").limit(0)
+    rows = type_rows(read_table(spark, tiny, "ena_landed"))
+    key = rows.where("cod_resplanejamento is not null and ena_data is not null").first()
+    one = (
+        read_table(spark, tiny, "ena_landed")
+        .where((F.col("dt") == str(key.dt)) & (parse_integer("cod_resplanejamento") == key.cod_resplanejamento)
+               & (parse_date_strict("ena_data") == F.lit(key.ena_data)))
+        .limit(1).checkpoint()
+    )
+    run = new_run_dir(spark, "test_withdrawn")
+    folders = f"{run}/raw", base, f"{run}/state", f"{run}/ckpt"
+    land_rows(one, f"{run}/raw")
+    start_refresh_stream(spark, *folders).awaitTermination()
+    assert read_refreshed(spark, f"{run}/state").count() == 1
+    # A made-up second reading of the same reservoir and day.
+    land_rows(one.withColumn("nom_ree", F.lit("outro")), f"{run}/raw", append=True)
+    start_refresh_stream(spark, *folders).awaitTermination()
+    assert read_refreshed(spark, f"{run}/state").count() == 0
+
+
+def test_a_batch_reads_versions_of_its_own_months_only(spark, tiny):
+    base = read_table(spark, tiny, "ena_trusted_base").limit(0)
+    one = read_table(spark, tiny, "ena_landed").where(
+        parse_integer("cod_resplanejamento").isNotNull() & parse_date_strict("ena_data").isNotNull()).limit(1)
+    run = new_run_dir(spark, "test_months")
+    land_rows(one, f"{run}/raw")
+    # Made-up text in place of a Parquet file: reading this month would fail.
+    unreadable = f"{run}/state/versions/mes_observacao=1950-01-01/dt=1950-02-01"
+    spark.createDataFrame([("not parquet",)], "value string").write.text(unreadable)
+    start_refresh_stream(spark, f"{run}/raw", base, f"{run}/state", f"{run}/ckpt").awaitTermination()
+    assert read_refreshed(spark, f"{run}/state").count() == 1
