@@ -14,6 +14,8 @@ number of days, not rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,6 +77,21 @@ def predict(clim: DataFrame, state: DataFrame, group: str, horizon: int) -> Data
     )
 
 
+def predict_period(series: DataFrame, group: str, first_day: dt.date, days: int) -> DataFrame:
+    """``y_prevista`` of every group for ``days`` days from ``first_day`` on, a day after all of ``series``.
+
+    A month that a group has never seen takes the group's mean over all days.
+    Forecasts of a quantity that can't be negative stop at zero.
+    """
+    clim, state = fit(series, group)
+    usual = series.groupBy(group).agg(F.avg("y").alias("_usual"))
+    period = F.sequence(F.lit(first_day), F.date_add(F.lit(first_day), days - 1))
+    steps = state.join(usual, group).select("*", F.explode(period).alias("dia")).withColumn("mes", F.month("dia"))
+    anomaly = F.pow("phi", F.datediff("dia", "ultimo_dia")) * F.col("anomalia_atual")
+    return steps.join(clim, [group, "mes"], "left").select(
+        group, "dia", F.greatest(F.coalesce("clim", "_usual") + anomaly, F.lit(0.0)).alias("y_prevista"))
+
+
 def forecast(df: DataFrame, group: str, date_col: str, measure: str, horizon: int = 30) -> DataFrame:
     """Fit on all of ``df`` and forecast ``horizon`` days past each group's last day."""
     series = daily_series(df, group, date_col, measure)

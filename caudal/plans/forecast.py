@@ -1,6 +1,6 @@
-"""Inflow forecast per reservoir from the current trusted table.
+"""Forecasts per reservoir: inflow from the current trusted table, and stored energy.
 
-The history is the trusted base with every landed day replayed onto it (the
+The inflow history is the trusted base with every landed day replayed onto it (the
 same set-based replay as the history rebuild, kept as a plan, not written).
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caudal.columns import CODE, GROSS, OBS_DATE
 from caudal.operators import forecast as model
 from caudal.plans.refresh import replay
-from caudal.tables import read_landed, read_table
+from caudal.tables import ensure_checkpoint_dir, read_landed, read_table
 
 
 def current_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +46,26 @@ def inflow_forecast_backtest(spark: SparkSession, tables_dir: str, cutoff: dt.da
         last = history.agg(F.max(OBS_DATE)).first()[0] or dt.date(2000, 1, 1)
         cutoff = last - dt.timedelta(days=90)
     return model.backtest(history, group, OBS_DATE, GROSS, cutoff, horizon)
+
+
+def stored_energy_forecast(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """Total stored energy of each reservoir for the next ``days`` days, and a forecast that shows its accuracy.
+
+    Rows with ``retido`` forecast the last ``days`` observed days from the days
+    before them only, so they can be held against ``ear_observada``.  The
+    others use every day and follow the latest one.  A reservoir-day's value is
+    the mean of its valid rows; reservoirs without earlier values get no rows.
+    """
+    energy = F.col("ear_total_mwmes")
+    valid = read_table(spark, tables_dir, "ear_daily").where((F.col(CODE) > 0) & (energy >= 0) & ~F.isnan(energy))
+    ensure_checkpoint_dir(spark)
+    # One row per reservoir and day, read several times below.
+    series = model.daily_series(valid, CODE, "ear_data", "ear_total_mwmes").checkpoint()
+    last = series.agg(F.max("dia")).first()[0] or dt.date(2000, 1, 1)
+    cutoff = last - dt.timedelta(days=days)
+    held_out = model.predict_period(series.where(F.col("dia") <= F.lit(cutoff)), CODE, cutoff + dt.timedelta(days=1), days)
+    ahead = model.predict_period(series, CODE, last + dt.timedelta(days=1), days)
+    both = held_out.withColumn("retido", F.lit(True)).unionByName(ahead.withColumn("retido", F.lit(False)))
+    return both.join(series, [CODE, "dia"], "left").select(
+        CODE, F.col("dia").alias("ear_data"), "retido", F.col("y_prevista").alias("ear_prevista"),
+        F.col("y").alias("ear_observada"))
