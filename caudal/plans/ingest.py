@@ -21,7 +21,7 @@ from caudal.operators import merge
 from caudal.operators.ordering import page_bounds, page_envelope, with_position
 from caudal.plans import refresh
 from caudal.sources import catalog, downloads as dl
-from caudal.sources.sinks import balanced_for_write, read_trusted_table
+from caudal.sources.sinks import read_trusted_table, write_partitioned
 from caudal.tables import new_run_dir, read_table, remove_own_folder
 
 SNAPSHOTS = "catalog_snapshots"
@@ -137,13 +137,7 @@ def ingest_range(
     staging = new_run_dir(spark, "ingest_staging")
     records.write.parquet(f"{staging}/records")
     landed = spark.read.schema(records.schema).parquet(f"{staging}/records")
-    (
-        balanced_for_write(landed, "source_year", ["linha"])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt", "source_year")
-        .parquet(raw_root)
-    )
+    write_partitioned(landed, raw_root, ["dt", "source_year"], ["linha"], dynamic=True)
     # One row per year goes to the driver.
     counted = landed.groupBy(F.col("source_year").cast("int").alias("ano"), "resource_id").agg(
         F.count("*").cast("bigint").alias("rows_landed")

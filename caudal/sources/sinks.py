@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,31 +12,45 @@ from caudal.columns import PROCESSING_DATE, TRUSTED_COLUMNS, TRUSTED_SCHEMA
 from caudal.tables import list_children, rename_path
 
 
-def balanced_for_write(df: DataFrame, partition_col: str, sort_cols: Sequence[str] = ()) -> DataFrame:
-    """Bring the rows of each partition value together and spread the values over writer tasks.
+SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
-    Adaptive execution splits a value that holds a large share of the rows over
-    several writers, from the sizes it has measured, without a sampling pass.
-    Rows come out sorted inside each task, which keeps Parquet row-group
-    statistics tight.
+
+@contextmanager
+def several_writers(spark: SparkSession) -> Iterator[None]:
+    """Let tasks of 64 kB stay apart while a table is written; the session's setting comes back afterwards.
+
+    What a small table with many partitions costs is its number of files, which
+    a single task would write one after another.  Larger inputs fill larger
+    tasks in any case.
     """
-    return df.hint("rebalance", F.col(partition_col)).sortWithinPartitions(partition_col, *sort_cols)
+    before = spark.conf.get(SMALLEST_TASK)
+    spark.conf.set(SMALLEST_TASK, "64k")
+    try:
+        yield
+    finally:
+        spark.conf.set(SMALLEST_TASK, before)
 
 
-def write_partitioned(df: DataFrame, root: str, partition_col: str, sort_cols: Sequence[str] = (),
+def write_partitioned(df: DataFrame, root: str, partition_by: str | Sequence[str], sort_cols: Sequence[str] = (),
                       dynamic: bool = False, mode: str = "errorifexists") -> None:
-    """Write ``df`` partitioned by ``partition_col``.
+    """Write ``df`` partitioned by one or more columns.
 
     By default the target must not exist yet.  ``dynamic`` replaces exactly
     the partitions ``df`` holds rows for (the upsert and per-day outputs);
     ``mode="append"`` adds files.
+
+    Rows of a partition come together, and adaptive execution splits one that
+    holds a large share of the rows over several writers, from the sizes it has
+    measured, without a sampling pass.  Rows are sorted inside each task, which
+    keeps Parquet row-group statistics tight.
     """
-    if dynamic:
-        mode = "overwrite"
-    writer = balanced_for_write(df, partition_col, sort_cols).write.mode(mode)
+    columns = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    balanced = df.hint("rebalance", *map(F.col, columns)).sortWithinPartitions(*columns, *sort_cols)
+    writer = balanced.write.mode("overwrite" if dynamic else mode).partitionBy(*columns)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition_col).parquet(root)
+    with several_writers(df.sparkSession):
+        writer.parquet(root)
 
 
 def write_trusted_table(df: DataFrame, root: str, mode: str = "errorifexists") -> None:

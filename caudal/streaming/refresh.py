@@ -60,11 +60,7 @@ def apply_days(spark: SparkSession, days: list, raw_root: str, base: DataFrame,
     typed = type_rows(scan_raw_days(spark, raw_root, days))
     accepted, rejected = merge.prepare_days(typed)
     stored = versions_of(accepted, rejected)
-    stored.hint("rebalance", F.col(OBS_MONTH), F.col(INGEST_DAY)).sortWithinPartitions(
-        OBS_MONTH, INGEST_DAY, *KEY
-    ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        OBS_MONTH, INGEST_DAY
-    ).parquet(versions_root)
+    write_partitioned(stored, versions_root, [OBS_MONTH, INGEST_DAY], KEY, dynamic=True)
     write_partitioned(rejected, rejects_root, INGEST_DAY, KEY, dynamic=True)
 
     keys = with_keys(typed).select(*KEY).distinct()
