@@ -61,6 +61,10 @@ def test_stored_energy_forecast_holds_out_the_last_days(spark):
     assert all(changed[k].ear_prevista == r.ear_prevista for k, r in found.items() if r.retido)
 
 
+def test_stored_energy_forecast_of_an_empty_table(spark):
+    assert _stored_energy(spark, [], "test_no_energy") == {}
+
+
 def test_stored_energy_forecast_beats_the_last_value(spark, small):
     found = plans.stored_energy_forecast(spark, small).toPandas()
     daily = read_table(spark, small, "ear_daily").where(
