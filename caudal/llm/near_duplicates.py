@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from caudal.llm.blocks import block_keys
 from caudal.llm.components import connected_components
-from caudal.llm.texts import known_id, original_id
+from caudal.llm.texts import known_id, original_id, whole_text
 
 FAN_OUT = 16
 QUERY_BLOCK = 4096
@@ -144,6 +144,14 @@ def fingerprint_links(codes: DataFrame, distance: int) -> DataFrame:
     return buckets.select(F.explode(links("codes")).alias("link")).select("link.*").distinct()
 
 
+def rooted_codes(coded: DataFrame, name: Column, distance: int) -> DataFrame:
+    """Each distinct ``code`` with ``first``, the smallest name of its rows, and the ``root`` that its group shares."""
+    classes = coded.groupBy("code").agg(F.min(name).alias("first"))
+    groups = connected_components(fingerprint_links(classes.select("code"), distance))
+    return classes.join(groups, classes["code"] == groups["node"], "left").select(
+        "code", "first", F.coalesce("root", "code").alias("root"))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle: int, distance: int) -> DataFrame:
     """``doc_id``, ``code`` and ``component_id`` of every document.
 
@@ -155,11 +163,8 @@ def near_duplicate_groups(documents: DataFrame, shingle: int, distance: int) ->
     """
     coded = documents.select(known_id().alias("doc_id"), fingerprints(F.col("text"), shingle).alias("code"))
     coded = coded.checkpoint()
-    classes = coded.groupBy("code").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(fingerprint_links(classes.select("code"), distance))
-    rooted = classes.join(groups, classes["code"] == groups["node"], "left").select(
-        "code", "first_id", F.coalesce("root", "code").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = rooted_codes(coded, F.col("doc_id"), distance)
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(smallest, "root").select("code", "component_id")
     return coded.join(named, "code").select(
         original_id().alias("doc_id"), "code", original_id("component_id").alias("component_id"))
@@ -168,10 +173,12 @@ def near_duplicate_groups(documents: DataFrame, shingle: int, distance: int) ->
 def one_of_each_group(documents: DataFrame, shingle: int, distance: int) -> DataFrame:
     """The documents without near duplicates: the smallest id of each group stays, in one row.
 
-    Among rows that repeat this id, the smallest text stays.  All columns are kept.
+    Rows are told apart by id and text, so different texts that share an id, or
+    have none, stand for themselves.  All columns are kept.
     """
-    groups = near_duplicate_groups(documents, shingle, distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(known_id().alias("row_id")).distinct()
-    rows = documents.select(known_id().alias("row_id"), F.struct("*").alias("row")).join(kept, "row_id", "left_semi")
-    smallest = F.min_by("row", F.coalesce(F.col("row.text"), F.lit("")))
-    return rows.groupBy("row_id").agg(smallest.alias("row")).select("row.*")
+    name = [known_id().alias("row_id"), F.xxhash64(whole_text()).alias("row_key")]
+    coded = documents.select(*name, fingerprints(F.col("text"), shingle).alias("code")).checkpoint()
+    rooted = rooted_codes(coded, F.struct("row_id", "row_key"), distance)
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    rows = documents.select(*name, F.struct("*").alias("row")).join(kept, ["row_id", "row_key"], "left_semi")
+    return rows.groupBy("row_id", "row_key").agg(F.first("row").alias("row")).select("row.*")

@@ -56,6 +56,14 @@ def test_operators_take_odd_rows_and_empty_tables(odd_rows):
     assert sorted(r["doc_id"] or 99 for r in kept.collect()) == [1, 2, 3, 6, 99]
 
 
+def test_unrelated_texts_without_an_id_of_their_own_stay(spark):
+    texts = ["red apples grow on old trees", "the night train leaves at nine", "seven wet dogs ran home", "a cold clear lake"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3])]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"), 3, 2).collect()
+    assert sorted((r["doc_id"] or 99, r["text"]) for r in kept) == sorted(
+        [(99, texts[0]), (99, texts[1]), (7, texts[2]), (7, texts[3])])
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_repeated_bytes_equal_a_direct_count(spark, seed):
     made = random.Random(seed)
