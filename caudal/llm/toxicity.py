@@ -61,6 +61,11 @@ class ToxicityModel:
         self.weights, self.calibration = weights, calibration
         self.automaton = None
 
+    @property
+    def tells_apart(self) -> bool:
+        """Whether terms raise the score; otherwise it says nothing about a single text."""
+        return bool(self.weights) and self.calibration.slopes[0] > 0
+
     def __getstate__(self) -> dict:
         return self.__dict__ | {"automaton": None}
 
@@ -127,8 +132,9 @@ def fit(
     """Learn from labelled documents where ``usable`` holds (1 toxic, 0 clean).
 
     Three quarters of the sample give the lexicon and the rest, unseen by it,
-    calibrates the score.  Without labels of both classes every text gets the
-    share of toxic ones (one half without any).
+    calibrates the score; where the rest lacks a class, the whole sample does.
+    Without labels of both classes every text gets the share of toxic ones (one
+    half without any).
     """
     sample, sizes = labelled_sample(documents, labels, "toxic", usable, rows_per_class)
     unseen = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
@@ -136,8 +142,10 @@ def fit(
     weights = learn_terms(sample.where(~unseen))
     weights |= {fold(phrase): 0.0 for phrase in exceptions} if weights else {}
     model = ToxicityModel(weights, Calibration([1.0], 0.0))
-    seen = sample.where(unseen).select(raw_score(sample.sparkSession, F.col("text"), model).alias("raw"), "label")
-    rows = seen.toPandas()
+    raw = raw_score(sample.sparkSession, F.col("text"), model).alias("raw")
+    rows = sample.where(unseen).select(raw, "label").toPandas()
+    if weights and rows["label"].nunique() < 2:
+        rows = sample.select(raw, "label").toPandas()
     model.calibration = calibrate(rows[["raw"]].to_numpy(), rows["label"].to_numpy(), sizes)
     return model
 

@@ -26,8 +26,10 @@ def with_text(rows: DataFrame, text: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity lexicon doesn't reject."""
+    """Documents that the toxicity lexicon doesn't reject; all of them where the labels don't give one."""
     model = toxicity.fit(docs, read_table(spark, tables_dir, "labels"), F.lit(True))
+    if not model.tells_apart:
+        return docs
     return docs.where(toxicity.toxicity_score(spark, F.col("text"), model) < toxicity.REJECT_AT)
 
 
