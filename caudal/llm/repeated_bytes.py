@@ -98,17 +98,23 @@ def stretches(data: np.ndarray, ends: np.ndarray, length: int, gram: int) -> Str
     return Stretches(cuts[real], lasts[real], marks[cuts[real]])
 
 
-def chunks(keys: list, texts: pa.Array) -> Iterator[tuple[list, bytes, np.ndarray]]:
-    """Whole texts in UTF-8 joined to about ``CHUNK_BYTES``, with their keys and ends; a longer text is alone."""
+def chunks(keys: list, texts: pa.Array, length: int) -> Iterator[tuple[list, bytes, np.ndarray]]:
+    """Texts in UTF-8 joined to at most ``CHUNK_BYTES``, with the key and offset of each, and their ends.
+
+    A longer text is cut into pieces that overlap by ``length - 1`` bytes, so
+    that every string of ``length`` bytes lies in exactly one of them.
+    """
     held, parts, size = [], [], 0
     for key, text in zip(keys, texts, strict=True):
         body = text.as_py().encode()
-        if parts and size + len(body) > CHUNK_BYTES:
-            yield held, b"".join(parts), np.cumsum([len(p) for p in parts])
-            held, parts, size = [], [], 0
-        held.append(key)
-        parts.append(body)
-        size += len(body)
+        for offset in range(0, max(1, len(body) - length + 1), CHUNK_BYTES - length + 1):
+            piece = body[offset:offset + CHUNK_BYTES]
+            if parts and size + len(piece) > CHUNK_BYTES:
+                yield held, b"".join(parts), np.cumsum([len(p) for p in parts])
+                held, parts, size = [], [], 0
+            held.append((*key, offset))
+            parts.append(piece)
+            size += len(piece)
     if parts:
         yield held, b"".join(parts), np.cumsum([len(p) for p in parts])
 
@@ -127,12 +133,12 @@ def find_candidates(documents: DataFrame, length: int, gram: int) -> DataFrame:
             seen: dict[bytes, int] = {}
             digests, copies, columns = [], [], []
             keys = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
-            for held, body, ends in chunks(keys, batch.column(2)):
+            for held, body, ends in chunks(keys, batch.column(2), length):
                 found = stretches(np.frombuffer(body, np.uint8), ends, length, gram)
                 text = np.searchsorted(ends, found.first, "right")
                 begins = np.concatenate([[0], ends[:-1]])
                 own = np.array(held, np.int64)[text]
-                columns.append((own[:, 0], own[:, 1], found.first - begins[text], found.last - found.first + 1))
+                columns.append((own[:, 0], own[:, 1], found.first - begins[text] + own[:, 2], found.last - found.first + 1))
                 aside = (own[:, 0].astype(np.uint64) * np.uint64(SPREAD)).astype("<u8").tobytes()
                 for at, (first, last, anchor) in enumerate(
                         zip(found.first.tolist(), found.last.tolist(), found.anchor.tolist(), strict=True)):

@@ -18,7 +18,7 @@ from caudal.llm.line_dedup import drop_repeated_lines
 from caudal.llm.near_duplicates import bucket_links, near_duplicate_groups, one_of_each_group
 from caudal.llm.pieces import encode_documents
 from caudal.llm.queries import piece_model
-from caudal.llm.repeated_bytes import remove_repeats
+from caudal.llm.repeated_bytes import CHUNK_BYTES, remove_repeats
 from caudal.llm.secret_scan import scan_documents, secret_spans
 from tests.llm import plain
 
@@ -74,6 +74,16 @@ def test_repeated_bytes_equal_a_direct_count(spark, seed):
         documents, 40)
 
 
+def test_repeats_far_into_a_long_text(spark):
+    made = np.random.default_rng(3)
+    body, early, late = (made.integers(97, 123, n, np.uint8).tobytes().decode() for n in (17_500_000, 300, 300))
+    edge, far = CHUNK_BYTES - 150, 17_000_000
+    long_text = f"{body[:edge]}<{early}>{body[edge:far]}<{late}>{body[far:]}"
+    documents = spark.createDataFrame([(1, long_text), (2, f"({early})"), (3, f"({late})")], "doc_id long, text string")
+    found = remove_repeats(documents).select("doc_id", "n_removed", "n_spans").collect()
+    assert {tuple(row) for row in found} == {(1, 600, 2), (2, 300, 1), (3, 300, 1)}
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(0, 2**64 - 1), min_size=2, max_size=12, unique=True), st.integers(0, 2**32))
 def test_index_joins_all_codes_within_the_distance(centres, seed):
