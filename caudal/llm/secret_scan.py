@@ -27,9 +27,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_ASSIGNED, MIN_ACCESS = 12, 18
 
-# One assignment: a plain or quoted name, an operator, and a quoted literal or a bare word.
+# A type as in "name: str | None = value".  It has no digits outside brackets, so it can't be a credential itself.
+TYPE = r"""[&*]?(?:'[a-z]+\x20)?[A-Za-z_.]+(?:\[[^=\n]{0,80}\]|<[^=\n]{0,80}>)?[?!]?"""
+# One assignment: a plain or quoted name, perhaps its type, an operator, and a quoted literal or a bare word.
 PAIR = re.compile(
-    r"""(?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]*)["']?[\x20\t]*(?::=|=>|[:=](?!=))[\x20\t]*"""
+    r"""(?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]*)"""
+    rf"""(?:[\x20\t]*:[\x20\t]*{TYPE}(?:[\x20\t]*\|[\x20\t]*{TYPE})*[\x20\t]*(?==[\x20\t]*["'\w]))?"""
+    r"""["']?[\x20\t]*(?::=|=>|[:=](?!=))[\x20\t]*"""
     r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){}\[\]]+))""", re.A)
 NAME = re.compile(r"[A-Za-z_][\w.-]*", re.A)
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.A)
@@ -39,6 +43,10 @@ SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 1.0, "credential": 1.0,
     "credentials": 1.0, "apikey": 1.0, "auth": 0.7, "private": 0.6, "access": 0.5, "key": 0.5, "signing": 0.5,
 }
+# Keys that are credentials, unlike a sort key or a cache key.
+SECRET_KEY = re.compile(
+    r"(?:^|_)(?:api|app|encryption|encrypt|decryption|decrypt|cipher|aes|rsa|hmac|ssh|master|account|storage|session"
+    r"|shared|subscription|license|deploy|private|access|signing|auth)_?keys?(?:_|$)")
 MIN_LITERAL = 12
 MIN_SCORE = 3.0
 
@@ -61,7 +69,10 @@ def pattern_spans(text: str) -> list[Span]:
 
 def sensitivity(name: str) -> float:
     """0 to 1: how much a target name suggests that it holds a credential."""
-    return min(1.0, sum(SENSITIVE.get(part.lower(), 0.0) for part in NAME_PART.findall(name)))
+    parts = [part.lower() for part in NAME_PART.findall(name)]
+    if SECRET_KEY.search("_".join(parts)):
+        return 1.0
+    return min(1.0, sum(SENSITIVE.get(part, 0.0) for part in parts))
 
 
 def randomness(literal: str) -> float:

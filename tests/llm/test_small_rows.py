@@ -146,6 +146,21 @@ def test_literals_that_reach_a_sensitive_name():
     assert [(s.start, text[s.start:s.end]) for s in secret_spans(text)] == [(11, "q7Zx91LmP0aa8Kd2")]
 
 
+@pytest.mark.parametrize("line", [
+    'api_key = "{}"', "API_KEY: '{}'", 'client.apiKey = "{}"', 'encryption_key = "{}"', 'API_TOKEN: str = "{}"',
+    'db_password: Optional[str] = "{}"', 'auth_token: str | None = "{}"', "const apiKey: string = '{}';",
+    'value = "{}"\napi_key = value', 'value: Final[str] = "{}"\nAPI_KEY: str = value'])
+def test_common_ways_to_assign_a_secret(line):
+    literal = "q7!Zx9#1Lm$P0aa8K"  # made up for the test
+    text = line.format(literal)
+    assert [text[s.start:s.end] for s in secret_spans(text)] == [literal]
+
+
+@pytest.mark.parametrize("line", ['sort_key = "{}"', 'label: str = "{}"', 'label: str | None = "{}"\ntoken = None'])
+def test_literals_under_harmless_names(line):
+    assert secret_spans(line.format("q7!Zx9#1Lm$P0aa8K")) == []  # made up for the test
+
+
 def test_folding_finds_disguised_terms():
     model = toxicity.ToxicityModel({toxicity.fold("idiot"): 2.0, " tras": 1.0, toxicity.fold("trash can"): 0.0}, None)
     assert model.raw("You 1d10t!") > 0
