@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caudal.llm.fm_index import FMIndex
-from caudal.llm.texts import known_id, whole_text
+from caudal.llm.texts import NO_ID, known_id, whole_text
 
 WINDOW = 10
 SHARD_WORDS = 300_000
@@ -127,7 +127,7 @@ def search_texts(texts: pa.Array, phrases: Phrases) -> list[dict]:
                 edges = np.flatnonzero(np.diff(np.r_[0, hit[begin:end], 0])).tolist()
                 runs = [{"first": a, "last": b, "start": spans[a][0], "end": spans[b - 1][1]}
                         for a, b in zip(edges[::2], edges[1::2], strict=True)]
-            out.append({"n_words": end - begin, "runs": runs, "items": item[cuts[at]:cuts[at + 1]].tolist(),
+            out.append({"n_words": end - begin, "runs": runs, "items": [i for i in item[cuts[at]:cuts[at + 1]].tolist() if i != NO_ID],
                         "kept": without_runs(text, runs)})
             begin = end + 1
     return out
@@ -136,9 +136,9 @@ def search_texts(texts: pa.Array, phrases: Phrases) -> list[dict]:
 def phrase_blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
     """All items in blocks of about ``block_chars`` characters.
 
-    Null ids are left out, as nothing could name them; items without words have no window.
+    Items without an id have ``NO_ID``; items without words have no window.
     """
-    items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text")
+    items = benchmark.where(F.col("text").isNotNull()).select(known_id("item_id").alias("item_id"), "text")
     blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars))
     return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) for block in range(blocks)]
 
@@ -171,7 +171,8 @@ def find_benchmark(
     ``runs`` are the maximal stretches of words inside any occurrence of a
     window (``first`` to ``last`` in words, ``start`` to ``end`` in code points,
     ends exclusive), ``items`` the ids of the items with such a window, ``kept``
-    the text without the runs, null where it has none.  An item
+    the text without the runs, null where it has none.  Items without an id are
+    searched too, but not listed.  An item
     shorter than ``window`` words is one window.  Null and empty texts have no
     words; repeated rows are searched alike.
     """

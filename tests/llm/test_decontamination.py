@@ -34,11 +34,11 @@ def test_whole_benchmark_and_blocks_agree(spark, block_chars):
         [(d, t or None, "own") for d, t in DOCUMENTS.items()], "doc_id long, text string, runs string")
     items = spark.createDataFrame([*ITEMS.items(), (None, "one two"), (9, None)], "item_id long, text string")
     rows = {r["row"]["doc_id"]: r for r in find_benchmark(documents, items, 3, block_chars).collect()}
-    for doc, (words, hit, met) in plain.contamination(DOCUMENTS, ITEMS, 3).items():
+    for doc, (words, hit, met) in plain.contamination(DOCUMENTS, ITEMS | {None: "one two"}, 3).items():
         row = rows[doc]
         assert row["n_words"] == words
         assert sum(run["last"] - run["first"] for run in row["runs"]) == hit
-        assert set(row["items"]) == met
+        assert set(row["items"]) == met - {None}
         assert row["row"]["runs"] == "own"
     assert rows[1]["kept"] == "Zero  seven"
     assert rows[5]["kept"] is None
