@@ -16,7 +16,9 @@ from caudal.llm.chat_format import format_conversations, learned_text, parse
 from caudal.llm.decontamination import find_benchmark
 from caudal.llm.fingerprints import likeness, near_counts, simhash
 from caudal.llm.labelled import held_out
+from caudal.llm.language_model import score_texts
 from caudal.llm.line_dedup import drop_repeated_lines
+from caudal.llm.manifest import build_manifest, fold, record_digest, siblings_digest
 from caudal.llm.near_duplicates import near_duplicate_groups
 from caudal.llm.pieces import encode_documents
 from caudal.llm.repeated_bytes import remove_repeats
@@ -28,6 +30,7 @@ from caudal.tables import read_table
 SHINGLE_WORDS, MAX_DISTANCE = 3, 2
 TOXIC_FOLDS, TOXIC_HELD_OUT = 4, 2
 QUALITY_FOLDS, QUALITY_HELD_OUT = 5, 0
+MODEL_FOLDS, MODEL_HELD_OUT = 5, 1
 POSITIVE_AT = 0.3
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -161,3 +164,27 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         hex_digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
         hex_digest(F.col("decoded")).alias("decoded_sha256"))
+
+
+def audit_documents(documents: DataFrame) -> DataFrame:
+    """Manifest entry of each document, and the root that its record leads to with ``found_n_chars`` for ``n_chars``."""
+    def digest(n_chars: str) -> Column:
+        return record_digest([F.col(c) for c in ("doc_id", "source", "lang", n_chars, "text")])
+
+    records = documents.select("doc_id", "lang", digest("n_chars").alias("leaf"), digest("found_n_chars").alias("found"))
+    entries = build_manifest(records, F.col("leaf"), "lang", "doc_id")
+    folded = fold(F.col("record.found"), F.col("path"))
+    return entries.select(
+        "record.doc_id", "leaf", "subroot", "root", siblings_digest(F.col("path")).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of each document, by a model learned from four of five folds and by counts of words."""
+    learn = ~held_out(MODEL_FOLDS, MODEL_HELD_OUT)
+    scored, train_tokens = score_texts(read_table(spark, tables_dir, "documents"), learn, F.col("lang"))
+    bits = -F.col("score") / F.log10(F.lit(2.0))
+    return scored.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
+        F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score",
+        (bits / F.col("n_bytes")).alias("bits_per_byte"))
