@@ -17,6 +17,7 @@ wins a key, a key absent from the base is inserted on its first accepted day.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -126,20 +127,23 @@ def plain_merge_rows(target: DataFrame, typed_day: DataFrame, day, load_time) ->
     return merged.unionByName(loose)
 
 
-def replay_days(base: DataFrame, accepted: DataFrame, hour: int = 9) -> DataFrame:
+def replay_days(base: DataFrame, accepted: DataFrame, hour: int = 9,
+                attributes: Sequence[str] = MERGE_ATTRIBUTES) -> DataFrame:
     """The table after applying every accepted day in ascending order to ``base``.
 
     Per key, the accepted row of the latest day supplies the attributes and
     the load time (that day at ``hour`` UTC); a key absent from ``base`` is
     inserted with its first accepted day as processing date.  Base rows whose
-    key never arrives keep every value.
+    key never arrives keep every value.  A reader that needs few ``attributes``
+    names them, so that the others stay out of the shuffle and the join.
     """
+    data = [c for c in TRUSTED_DATA_COLUMNS if c in KEY or c in attributes]
     latest = accepted.groupBy(*KEY).agg(
-        F.max_by(F.struct(*MERGE_ATTRIBUTES), F.col(INGEST_DAY)).alias("_row"),
+        F.max_by(F.struct(F.lit(True).alias("_any"), *attributes), F.col(INGEST_DAY)).alias("_row"),
         F.max(INGEST_DAY).alias("_last"),
         F.min(INGEST_DAY).alias("_first"),
     )
-    t = base.select(*TRUSTED_COLUMNS, F.lit(True).alias("_t"))
+    t = base.select(*data, PROCESSING_DATE, LOAD_TIME, F.lit(True).alias("_t"))
     s = latest.select(
         F.col(KEY[0]).alias("_s_k0"), F.col(KEY[1]).alias("_s_k1"), "_row", "_last", "_first",
         F.lit(True).alias("_s"),
@@ -149,7 +153,7 @@ def replay_days(base: DataFrame, accepted: DataFrame, hour: int = 9) -> DataFram
     matched = F.col("_s").isNotNull()
     in_target = F.col("_t").isNotNull()
     out = []
-    for c in TRUSTED_DATA_COLUMNS:
+    for c in data:
         if c == KEY[0]:
             out.append(F.when(in_target, F.col(c)).otherwise(F.col("_s_k0")).alias(c))
         elif c == KEY[1]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.columns import CODE, GROSS, OBS_DATE
+from caudal.tables import broadcast_if_small
 
 
 def low_inflow_spells(trusted: DataFrame) -> DataFrame:
@@ -17,12 +18,11 @@ def low_inflow_spells(trusted: DataFrame) -> DataFrame:
     A day's values are the means of its complete rows.  The windows run over
     one reservoir's days, not over rows.
     """
-    usable = [F.col(c).isNotNull() for c in (CODE, OBS_DATE)] + [
-        F.col(c).isNotNull() & ~F.isnan(c) for c in (GROSS, "mlt_ena")]
-    rows = trusted.select(CODE, OBS_DATE, GROSS, "mlt_ena")
-    for condition in usable:
-        rows = rows.where(condition)
-    dry = rows.groupBy(CODE, OBS_DATE).agg(F.avg(GROSS).alias("ena"), F.avg("mlt_ena").alias("mlt")).where("ena < mlt")
+    return unbroken_spells(complete_days(trusted).where("ena < mlt"))
+
+
+def unbroken_spells(dry: DataFrame) -> DataFrame:
+    """Series of consecutive days among the given ones, with length and depth."""
     # Consecutive days keep the same distance from their place in the series.
     place = F.row_number().over(Window.partitionBy(CODE).orderBy(OBS_DATE))
     return dry.withColumn("serie", F.date_sub(OBS_DATE, place)).groupBy(CODE, "serie").agg(
@@ -49,15 +49,26 @@ def composed_upper(names: pa.Array) -> pa.Array:
                      for n in names.to_pylist()], pa.string())
 
 
+def with_normal_names(rows: DataFrame, *columns: str) -> DataFrame:
+    """Replace names by their normal form, which is worked out once for each distinct combination of them."""
+    normal = F.arrow_udf(composed_upper, "string")
+    written = [f"{c}_written" for c in columns]
+    names = rows.select(*[F.col(c).alias(w) for c, w in zip(columns, written, strict=True)]).distinct()
+    forms = names.select(*written, *[normal(w).alias(c) for c, w in zip(columns, written, strict=True)])
+    same = [rows[c].eqNullSafe(forms[w]) for c, w in zip(columns, written, strict=True)]
+    kept = [c for c in rows.columns if c not in columns]
+    return rows.join(broadcast_if_small(forms), same).select(*[rows[c] for c in kept], *[forms[c] for c in columns])
+
+
 def reservoir_periods(table: DataFrame) -> DataFrame:
     """Periods during which each reservoir belonged to one basin and subsystem.
 
     A period ends the day before the next one begins, and the last has no end.
     Where a day has several pairs of names, the smallest counts.
     """
-    normal = F.arrow_udf(composed_upper, "string")
     rows = table.where(F.col(CODE).isNotNull() & F.col(OBS_DATE).isNotNull()).select(
-        CODE, OBS_DATE, normal("nom_bacia").alias("nom_bacia"), normal("nom_subsistema").alias("nom_subsistema"))
+        CODE, OBS_DATE, "nom_bacia", "nom_subsistema").distinct().checkpoint()
+    rows = with_normal_names(rows, "nom_bacia", "nom_subsistema")
     rows = rows.where(F.col("nom_bacia").isNotNull() & F.col("nom_subsistema").isNotNull())
     pair = F.struct("nom_bacia", "nom_subsistema")
     days = rows.groupBy(CODE, OBS_DATE).agg(F.min(pair).alias("nomes"))
@@ -65,3 +76,17 @@ def reservoir_periods(table: DataFrame) -> DataFrame:
     starts = days.withColumn("antes", F.lag("nomes").over(series)).where(~F.col("nomes").eqNullSafe(F.col("antes")))
     return starts.select(
         CODE, F.col(OBS_DATE).alias("valido_de"), F.date_sub(F.lead(OBS_DATE).over(series), 1).alias("valido_ate"), "nomes.*")
+
+
+def daily_means(table: DataFrame, *measures: str) -> DataFrame:
+    """Code, day and the mean of each measure over the day's rows; NaN counts as missing, rows without a key are left out."""
+    keyed = table.where(F.col(CODE).isNotNull() & F.col(OBS_DATE).isNotNull())
+    return keyed.groupBy(CODE, OBS_DATE).agg(*[F.avg(F.when(~F.isnan(m), F.col(m))).alias(m) for m in measures])
+
+
+def complete_days(table: DataFrame) -> DataFrame:
+    """Code, day, gross inflow (``ena``) and long-term mean (``mlt``), over the day's rows that have both."""
+    rows = table.where(F.col(CODE).isNotNull() & F.col(OBS_DATE).isNotNull())
+    for measure in (GROSS, "mlt_ena"):
+        rows = rows.where(F.col(measure).isNotNull() & ~F.isnan(measure))
+    return rows.groupBy(CODE, OBS_DATE).agg(F.avg(GROSS).alias("ena"), F.avg("mlt_ena").alias("mlt"))

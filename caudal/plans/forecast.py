@@ -11,17 +11,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.columns import CODE, GROSS, OBS_DATE
+from caudal.columns import CODE, GROSS, MERGE_ATTRIBUTES, OBS_DATE
 from caudal.operators import forecast as model
-from caudal.plans.refresh import replay
+from caudal.operators import merge
+from caudal.operators.landed import type_rows
 from caudal.tables import ensure_checkpoint_dir, read_landed, read_table
 
 
-def current_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_history(spark: SparkSession, tables_dir: str, *attributes: str) -> DataFrame:
+    """The current trusted table as a plan: keys, audit columns and the named ``attributes`` (all without a name)."""
+    accepted, _ = merge.prepare_days(type_rows(read_landed(spark, tables_dir)))
     base = read_table(spark, tables_dir, "ena_trusted_base")
-    landed = read_landed(spark, tables_dir)
-    table, _ = replay(base, landed)
-    return table
+    return merge.replay_days(base, accepted, attributes=attributes or MERGE_ATTRIBUTES)
 
 
 def inflow_forecast(spark: SparkSession, tables_dir: str, group: str = CODE,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caudal.columns import INGEST_DAY, KEY
+from caudal.columns import GROSS, INGEST_DAY, KEY
 from caudal.operators import energy, merge, spells
 from caudal.operators.landed import type_rows
 from caudal.plans.forecast import current_history
@@ -21,17 +21,19 @@ def low_inflow_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missing_day_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days missing from each reservoir's series in the current table, to be ingested again."""
     ensure_checkpoint_dir(spark)
-    return spells.missing_day_ranges(current_history(spark, tables_dir))
+    return spells.missing_day_ranges(current_history(spark, tables_dir, GROSS))
 
 
 def reservoir_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reservoir dimension with the history of its basin and subsystem, from the current table."""
-    return spells.reservoir_periods(current_history(spark, tables_dir))
+    ensure_checkpoint_dir(spark)
+    return spells.reservoir_periods(current_history(spark, tables_dir, "nom_bacia", "nom_subsistema"))
 
 
 def monthly_energy_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inflow of the current table beside the stored energy at month end, per subsystem."""
-    return energy.monthly_balance(current_history(spark, tables_dir), read_table(spark, tables_dir, "ear_daily"))
+    current = current_history(spark, tables_dir, GROSS, "mlt_ena", "nom_subsistema")
+    return energy.monthly_balance(current, read_table(spark, tables_dir, "ear_daily"))
 
 
 def run_log(base: DataFrame, typed: DataFrame) -> DataFrame:
