@@ -163,3 +163,27 @@ def replay_days(base: DataFrame, accepted: DataFrame, hour: int = 9,
     out.append(F.when(in_target, F.col(PROCESSING_DATE)).otherwise(F.col("_first")).alias(PROCESSING_DATE))
     out.append(F.when(matched, load_time_of_day(F.col("_last"), hour)).otherwise(F.col(LOAD_TIME)).alias(LOAD_TIME))
     return joined.select(*out)
+
+
+def complete_rows(table: DataFrame, source: DataFrame, day, load_time) -> DataFrame:
+    """Fill what ``table`` lacks from ``source`` (unique non-NULL keys), overwriting nothing.
+
+    Missing attributes, NULL or NaN, take the source's values; rows that gain
+    one get ``load_time``.  Keys that the table doesn't have are inserted.
+    """
+    held = table.select(*TRUSTED_COLUMNS, F.lit(True).alias("_t"))
+    other = source.select(*[F.col(c).alias(f"_s_{c}") for c in TRUSTED_DATA_COLUMNS])
+    joined = held.join(other, [F.col(k) == F.col(f"_s_{k}") for k in KEY], "full")
+    doubles = {name for name, kind in table.dtypes if kind == "double"}
+
+    def present(name: str) -> Column:
+        return F.nanvl(name, F.lit(None).cast("double")) if name in doubles else F.col(name)
+
+    gains = F.lit(False)
+    for name in MERGE_ATTRIBUTES:
+        gains = gains | (present(name).isNull() & F.col(f"_s_{name}").isNotNull())
+    new = F.col("_t").isNull()
+    return joined.select(
+        *[F.coalesce(present(c), f"_s_{c}", c).alias(c) for c in TRUSTED_DATA_COLUMNS],
+        F.when(new, F.lit(day)).otherwise(F.col(PROCESSING_DATE)).alias(PROCESSING_DATE),
+        F.when(new | gains, F.lit(load_time)).otherwise(F.col(LOAD_TIME)).alias(LOAD_TIME))

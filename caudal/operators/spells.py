@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.columns import CODE, GROSS, OBS_DATE
@@ -18,17 +18,17 @@ def low_inflow_spells(trusted: DataFrame) -> DataFrame:
     A day's values are the means of its complete rows.  The windows run over
     one reservoir's days, not over rows.
     """
-    return unbroken_spells(complete_days(trusted).where("ena < mlt"))
+    return unbroken_days(
+        complete_days(trusted).where("ena < mlt"), F.sum(F.col("mlt") - F.col("ena")).alias("deficit_mwmed"),
+        F.min(F.when(F.col("mlt") != 0, 100 * F.col("ena") / F.col("mlt"))).alias("menor_pct_mlt"))
 
 
-def unbroken_spells(dry: DataFrame) -> DataFrame:
-    """Series of consecutive days among the given ones, with length and depth."""
+def unbroken_days(days: DataFrame, *measures: Column) -> DataFrame:
+    """Series of consecutive days of each reservoir: first and last day, length, and ``measures`` over its days."""
     # Consecutive days keep the same distance from their place in the series.
     place = F.row_number().over(Window.partitionBy(CODE).orderBy(OBS_DATE))
-    return dry.withColumn("serie", F.date_sub(OBS_DATE, place)).groupBy(CODE, "serie").agg(
-        F.min(OBS_DATE).alias("inicio"), F.max(OBS_DATE).alias("fim"), F.count("*").alias("dias"),
-        F.sum(F.col("mlt") - F.col("ena")).alias("deficit_mwmed"),
-        F.min(F.when(F.col("mlt") != 0, 100 * F.col("ena") / F.col("mlt"))).alias("menor_pct_mlt")).drop("serie")
+    return days.withColumn("serie", F.date_sub(OBS_DATE, place)).groupBy(CODE, "serie").agg(
+        F.min(OBS_DATE).alias("inicio"), F.max(OBS_DATE).alias("fim"), F.count("*").alias("dias"), *measures).drop("serie")
 
 
 def missing_day_ranges(table: DataFrame) -> DataFrame:

@@ -11,17 +11,20 @@ gets a status row; a failed one lands nothing and never stops the others.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caudal.columns import RAW_COLUMNS
+from caudal.columns import LOAD_TIME, PROCESSING_DATE, RAW_COLUMNS, TRUSTED_COLUMNS
 from caudal.operators import merge
+from caudal.operators.landed import type_rows
 from caudal.operators.ordering import page_bounds, page_envelope, with_position
 from caudal.plans import refresh
 from caudal.sources import catalog, downloads as dl
-from caudal.sources.sinks import read_trusted_table, write_partitioned
+from caudal.sources.raw import scan_raw_days
+from caudal.sources.sinks import read_trusted_table, write_partitioned, write_trusted_table
 from caudal.tables import new_run_dir, read_table, remove_own_folder
 
 SNAPSHOTS = "catalog_snapshots"
@@ -39,13 +42,13 @@ def supported_resource_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.supported_resource_years(catalog_resources(spark, tables_dir))
 
 
-def latest_snapshot(snapshots: DataFrame) -> tuple[int, dt.date]:
-    """Id and UTC fetch day of the most recently fetched catalog snapshot."""
+def latest_snapshot(snapshots: DataFrame) -> tuple[int | None, dt.date | None]:
+    """Id and UTC fetch day of the most recently fetched catalog snapshot, None for both without any."""
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / 86400000000).cast("int"))
     row = snapshots.agg(
         F.max_by(F.struct("snapshot_id", utc_day), F.struct("fetched_at", "snapshot_id"))
     ).first()[0]
-    return row[0], row[1]
+    return (row[0], row[1]) if row else (None, None)
 
 
 def listed_year_range(resources: DataFrame, snapshot_id: int) -> tuple[dt.date, dt.date]:
@@ -182,6 +185,17 @@ def ingest_year_range(spark: SparkSession, tables_dir: str, snapshot_id: int | N
     return spark.read.parquet(f"{run}/status")
 
 
+def land_yearly_files(spark: SparkSession, tables_dir: str, start: dt.date, end: dt.date, day: dt.date, raw_root: str) -> int:
+    """Land one downloaded file per year of the latest catalog that lists any resource; return the records landed."""
+    snapshots = read_table(spark, tables_dir, SNAPSHOTS).where(F.size("result.resources") > 0)
+    snapshot_id, _ = latest_snapshot(snapshots)
+    if snapshot_id is None:
+        return 0
+    downloads = read_table(spark, tables_dir, "yearly_downloads")
+    status = ingest_range(spark, catalog.catalog_resources(snapshots), downloads, snapshot_id, start, end, day, raw_root)
+    return status.agg(F.sum("rows_landed")).first()[0] or 0
+
+
 def yearly_files_to_trusted(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2000, 1, 1),
                             end: dt.date = dt.date(2025, 12, 31), day: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
     """The whole chain: land one downloaded file per year, refresh a copy of the trusted table, return it.
@@ -189,21 +203,57 @@ def yearly_files_to_trusted(spark: SparkSession, tables_dir: str, start: dt.date
     The catalog is the latest one that lists any resource; the refresh loads at
     09:00 UTC of the ingest day.
     """
-    snapshots = read_table(spark, tables_dir, SNAPSHOTS).where(F.size("result.resources") > 0)
     run = new_run_dir(spark, "yearly_files_to_trusted")
     refresh.copy_base(spark, tables_dir, f"{run}/trusted")
-    if not snapshots.isEmpty():
-        resources = catalog.catalog_resources(snapshots)
-        downloads = read_table(spark, tables_dir, "yearly_downloads")
-        status = ingest_range(
-            spark, resources, downloads, latest_snapshot(snapshots)[0], start, end, day, f"{run}/raw")
-        status.write.parquet(f"{run}/status")
-        if not spark.read.parquet(f"{run}/status").where("status = 'landed'").isEmpty():
-            refresh.refresh_day_from_raw(
-                spark, f"{run}/raw", f"{run}/trusted", f"{run}/rejects", day, merge.utc_instant(day))
+    if land_yearly_files(spark, tables_dir, start, end, day, f"{run}/raw"):
+        refresh.refresh_day_from_raw(
+            spark, f"{run}/raw", f"{run}/trusted", f"{run}/rejects", day, merge.utc_instant(day))
     return read_trusted_table(spark, f"{run}/trusted")
 
 
+def repair_trusted_from_files(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2000, 1, 1),
+                              end: dt.date = dt.date(2025, 12, 31), day: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Complete the current trusted table from the yearly files, and return the rows that were added or completed.
+
+    Nothing that is present is overwritten, so a second run finds nothing to do.
+    """
+    run, load_time = new_run_dir(spark, "repair_trusted_from_files"), merge.utc_instant(day)
+    current = refresh.rebuild_trusted_history(spark, tables_dir)
+    if land_yearly_files(spark, tables_dir, start, end, day, f"{run}/raw"):
+        records, _ = merge.prepare_days(type_rows(scan_raw_days(spark, f"{run}/raw", [day])))
+        repaired = merge.complete_rows(current, records, day, load_time)
+    else:
+        repaired = current
+    write_trusted_table(repaired, f"{run}/trusted")
+    # The load time is this run's own, so it marks the rows that the run wrote.
+    inserted = F.col(PROCESSING_DATE) == F.lit(day)
+    return read_trusted_table(spark, f"{run}/trusted").where(F.col(LOAD_TIME) == F.lit(load_time)).select(
+        F.when(inserted, "inserida").otherwise("completada").alias("acao"), *TRUSTED_COLUMNS)
+
+
+NOTHING_PROCESSED = "O fluxo de trabalho terminou, mas nenhum dado foi processado."
+REQUESTS = (
+    (dt.date(2000, 1, 1), dt.date(2025, 12, 31)), (dt.date(2020, 5, 10), dt.date(2020, 5, 20)),
+    (dt.date(1990, 1, 1), dt.date(1999, 12, 31)))
+
+
+def ingest_summary(spark: SparkSession, tables_dir: str, requests: Sequence[tuple[dt.date, dt.date]] = REQUESTS,
+                   page: int = 1, size: int = 50, day: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """The envelope that answers each ingest request: totals, pages and message, also when nothing was landed."""
+    page_bounds(page, size)
+    for start, end in requests:
+        catalog.check_range(start, end)
+    run = new_run_dir(spark, "ingest_summary")
+    # One number for each request.
+    totals = [(start, end, land_yearly_files(spark, tables_dir, start, end, day, f"{run}/raw_{n}"))
+              for n, (start, end) in enumerate(requests)]
+    total = F.col("total")
+    message = F.when(total == 0, NOTHING_PROCESSED).otherwise(
+        F.concat(F.lit("Processados "), total.cast("string"), F.lit(" registros com sucesso.")))
+    return spark.createDataFrame(totals, "data_inicio date, data_fim date, total long").select(
+        "data_inicio", "data_fim", *page_envelope(total, page, size), message.alias("mensagem"))
+
+
 def ingest_response_page(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None,
                          start: dt.date | None = None, end: dt.date | None = None,
                          day: dt.date | None = None, page: int = 1, size: int = 50) -> DataFrame:

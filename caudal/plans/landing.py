@@ -56,13 +56,13 @@ def approx_distinct_reservoirs_by_day(spark: SparkSession, tables_dir: str, rsd:
     HyperLogLog++ sketches of bounded size; the per-day and overall rows come
     from one ``rollup``, so the table is scanned once.
     """
-    return (
-        landed(spark, tables_dir)
-        .withColumn("_day", F.col(INGEST_DAY).try_cast("date"))
-        .rollup("_day")
-        .agg(F.approx_count_distinct(CODE, rsd).cast("bigint").alias("reservatorios"))
-        .select(F.col("_day").alias("dt"), "reservatorios")
-    )
+    rows = landed(spark, tables_dir)
+    count = F.approx_count_distinct(CODE, rsd).cast("bigint").alias("reservatorios")
+    if rows.isEmpty():
+        # A rollup of no rows has no total.
+        return rows.agg(count).select(F.lit(None).cast("date").alias("dt"), "reservatorios")
+    return rows.withColumn("_day", F.col(INGEST_DAY).try_cast("date")).rollup("_day").agg(count).select(
+        F.col("_day").alias("dt"), "reservatorios")
 
 
 TYPE_LANDED_ROWS_SQL = TYPED_LANDED_SQL

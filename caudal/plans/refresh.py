@@ -201,7 +201,7 @@ _ATTRS = [c for c in TRUSTED_DATA_COLUMNS if c not in ("cod_resplanejamento", "e
 _DATA = ", ".join(TRUSTED_DATA_COLUMNS)
 
 
-def _accepted_sql(day_filter: str = "") -> str:
+def accepted_sql(day_filter: str = "") -> str:
     return f"""
 typed as (select * from ({_typed_sql()}) {day_filter}),
 keyed as (select * from typed where cod_resplanejamento is not null and ena_data is not null),
@@ -234,7 +234,7 @@ from b full outer join latest l
 
 
 # The table after replaying every landed day onto the base, stated in SQL.
-REBUILD_TRUSTED_HISTORY_SQL = _replay_sql(_accepted_sql())
+REBUILD_TRUSTED_HISTORY_SQL = _replay_sql(accepted_sql())
 
 CURRENT_MONTHLY_TREND_SQL = f"""
 select date_trunc('month', ena_data)::date as mes_ano, nom_subsistema, avg(ena_bruta_res_mwmed) as ena_bruta_media
@@ -244,11 +244,11 @@ where ena_data is not null and nom_subsistema is not null group by 1, 2
 
 # One refresh of the most recent landed day onto the base.
 REFRESH_TRUSTED_DAY_SQL = _replay_sql(
-    _accepted_sql("where dt = (select max(try_cast(dt as date)) from ena_landed)")
+    accepted_sql("where dt = (select max(try_cast(dt as date)) from ena_landed)")
 )
 
 REFRESH_REJECTS_BY_DAY_SQL = f"""
-with {_accepted_sql()},
+with {accepted_sql()},
 conflicting as (select dt, cod_resplanejamento, ena_data from versions group by all having count(*) > 1)
 select dt, 'chave_nula' as motivo, count(*)::bigint as linhas, 0::bigint as chaves
 from typed where cod_resplanejamento is null or ena_data is null group by dt

@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.columns import CODE, GROSS, INGEST_DAY, OBS_DATE
+from caudal.columns import CODE, GROSS, INGEST_DAY, LANDED_SCHEMA, OBS_DATE
 from caudal.functions.numbers import percent_half_up
 from caudal.functions.parse import parse_date_strict, parse_integer
 from caudal.sources.raw import raw_stream
+from caudal.tables import make_folder
 
 METRIC_COLUMNS = [
     "dt", "total_registros", "reservatorios_unicos", "pct_ena_bruta_ausente",
@@ -83,6 +84,7 @@ def _batch_writer(state_root: str, metrics_root: str):
 def start_quality_stream(spark: SparkSession, raw_root: str, state_root: str, metrics_root: str,
                          checkpoint: str, max_files_per_trigger: int | None = None):
     """Start the stream that keeps ``metrics_root`` current, one row per ingest day."""
+    make_folder(spark, metrics_root)
     return (
         raw_stream(spark, raw_root, max_files_per_trigger)
         .writeStream.foreachBatch(_batch_writer(state_root, metrics_root))
@@ -93,4 +95,5 @@ def start_quality_stream(spark: SparkSession, raw_root: str, state_root: str, me
 
 
 def read_quality_metrics(spark: SparkSession, metrics_root: str) -> DataFrame:
-    return spark.read.parquet(metrics_root).select(F.col("dt").cast("date").alias("dt"), *METRIC_COLUMNS[1:])
+    nothing = _partials(spark.createDataFrame([], LANDED_SCHEMA), 0)
+    return spark.read.schema(metrics_from_partials(*nothing).schema).parquet(metrics_root).select(F.col("dt").cast("date").alias("dt"), *METRIC_COLUMNS[1:])

@@ -52,10 +52,13 @@ def versions_of(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def apply_days(spark: SparkSession, days: list, raw_root: str, base: DataFrame, table_root: str,
-               versions_root: str, rejects_root: str) -> None:
-    """Bring the trusted table up to date with the complete content of ``days``."""
+               versions_root: str, rejects_root: str) -> tuple[DataFrame, DataFrame] | None:
+    """Bring the trusted table up to date with the complete content of ``days``.
+
+    Returns the keys that the days mention and the table's rows for them.
+    """
     if not days:
-        return
+        return None
     finish_swap(spark, table_root)
     typed = type_rows(scan_raw_days(spark, raw_root, days))
     accepted, rejected = merge.prepare_days(typed)
@@ -83,6 +86,7 @@ def apply_days(spark: SparkSession, days: list, raw_root: str, base: DataFrame,
     rewritten = kept.unionByName(fresh.select(*TRUSTED_COLUMNS))
     # A key whose first accepted day moved earlier leaves its old partition, which may then be empty.
     replace_partitions(rewritten, table_root, parts)
+    return keys, fresh
 
 
 def start_refresh_stream(spark: SparkSession, raw_root: str, base: DataFrame, state_root: str,

@@ -50,8 +50,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the work root."""
     root = work_root(spark)
     path = f"{root}/caudal/{job}/{uuid.uuid4().hex}"
-    p, fs = _hadoop_path(spark, path)
-    fs.mkdirs(p)
+    make_folder(spark, path)
     return path
 
 
@@ -61,6 +60,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    p, fs = _hadoop_path(spark, path)
+    fs.mkdirs(p)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on any Hadoop-compatible file system."""
     p, fs = _hadoop_path(spark, path)
