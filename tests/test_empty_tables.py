@@ -7,11 +7,11 @@ import tempfile
 import pytest
 
 from caudal.plans import (
-    dashboards, exports, grid, ingest, landing, profiling, query_api, raw_quality, refresh, stored_energy,
+    dashboards, exports, grid, ingest, insight, landing, profiling, query_api, raw_quality, refresh, stored_energy,
 )
 
-TABLES = ["ena_landed", "ena_trusted_base", "catalog_snapshots", "source_downloads", "ear_daily",
-          "reservoir_history"]
+TABLES = ["ena_landed", "ena_trusted_base", "catalog_snapshots", "source_downloads", "yearly_downloads",
+          "ear_daily", "reservoir_history"]
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +35,10 @@ EMPTY_RESULT = [
     refresh.refresh_rejects_by_day, refresh.merge_upsert_plain, ingest.catalog_resources,
     ingest.parse_csv_downloads, ingest.parse_parquet_downloads, exports.clean_median_export,
     stored_energy.ear_rule_violations, stored_energy.ear_duplicate_keys, stored_energy.cross_year_consistency,
+    ingest.ingest_year_range, ingest.best_resource_per_year, ingest.ingest_response_page, ingest.repair_trusted_from_files,
+    exports.stack_yearly_files, insight.fill_inflow_gaps, insight.storage_training_table, insight.inflow_level_shifts,
+    insight.inflow_return_levels, insight.inflow_lead_in_basin, insight.rolling_year_quartiles,
+    insight.recover_reservoir_codes, insight.column_dependencies,
     grid.subsystem_daily_inflow, grid.history_latest_readings, grid.ear_subsystem_daily,
 ]
 
@@ -60,6 +64,17 @@ def test_summaries_report_nulls(spark, empty):
     assert dates.datas_nulas == 0 and dates.data_minima is None
 
 
+def test_answers_without_any_data(spark, empty):
+    answers = ingest.ingest_summary(spark, empty).collect()
+    assert len(answers) == 3 and {r.mensagem for r in answers} == {ingest.NOTHING_PROCESSED}
+    assert [tuple(r) for r in landing.approx_distinct_reservoirs_by_day(spark, empty).collect()] == [(None, 0)]
+    with pytest.raises(ValueError):
+        ingest.ingest_summary(spark, empty, page=0)
+    with pytest.raises(ValueError):
+        ingest.ingest_summary(spark, empty, [(dt.date(2021, 1, 1), dt.date(2020, 1, 1))])
+    assert sum(r.linhas for r in insight.trusted_table_layout(spark, empty).collect()) == 0
+
+
 def test_queries_on_empty_ranges(spark, empty):
     page = query_api.range_query_page(spark, empty, dt.date(2023, 1, 1), dt.date(2023, 12, 31))
     assert page.count() == 0

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from caudal.functions.parse import parse_date_strict, parse_integer
 from caudal.operators.landed import type_rows
 from caudal.operators.raw_quality import quality_by_day
+from caudal.operators import spells
 from caudal.plans import refresh
 from caudal.sources.raw import land_rows
+from caudal.streaming.alerts import read_alerts, start_alert_stream
 from caudal.streaming.quality import read_quality_metrics, start_quality_stream
 from caudal.streaming.refresh import apply_days, read_refreshed, start_refresh_stream
 from caudal.streaming.typed_landing import read_typed_landing, start_typed_landing
@@ -49,6 +51,34 @@ def test_refresh_stream_survives_restart_and_late_files(spark, tiny):
     _same(read_refreshed(spark, f"{run}/state"), expected)
 
 
+def test_alerts_follow_the_table_across_restart_and_late_files(spark, tiny):
+    rows, first, rest = _split(spark, tiny)
+    base = read_table(spark, tiny, "ena_trusted_base")
+    run = new_run_dir(spark, "test_alert_stream")
+    for part in (first, rest):
+        land_rows(part, f"{run}/raw", append=part is rest)
+        start_alert_stream(spark, f"{run}/raw", base, f"{run}/state", f"{run}/ckpt", 12).awaitTermination()
+    table = read_refreshed(spark, f"{run}/state")
+    last = table.where("cod_resplanejamento is not null").agg(F.max("ena_data")).first()[0]
+    gaps = spells.missing_day_ranges(table).select("cod_resplanejamento", F.lit("sem_dados").alias("tipo"), "inicio", "fim", "dias")
+    dry = spells.low_inflow_spells(table).select("cod_resplanejamento", F.lit("seca").alias("tipo"), "inicio", "fim", "dias")
+    expected = gaps.unionByName(dry).where("dias >= 7").withColumn("aberto", F.col("fim") == F.lit(last))
+    assert expected.count() > 0
+    _same(read_alerts(spark, f"{run}/state"), expected)
+
+
+def test_streams_without_landed_files(spark, tiny):
+    run = new_run_dir(spark, "test_empty_streams")
+    base = read_table(spark, tiny, "ena_trusted_base").limit(0)
+    land_rows(read_table(spark, tiny, "ena_landed").limit(0), f"{run}/raw")
+    start_typed_landing(spark, f"{run}/raw", f"{run}/typed", f"{run}/ckpt1").awaitTermination()
+    assert read_typed_landing(spark, f"{run}/typed").count() == 0
+    start_quality_stream(spark, f"{run}/raw", f"{run}/q", f"{run}/metrics", f"{run}/ckpt2").awaitTermination()
+    assert read_quality_metrics(spark, f"{run}/metrics").count() == 0
+    start_alert_stream(spark, f"{run}/raw", base, f"{run}/state", f"{run}/ckpt3").awaitTermination()
+    assert read_alerts(spark, f"{run}/state").count() == 0
+
+
 def test_typed_landing_neither_loses_nor_duplicates(spark, tiny):
     rows, first, rest = _split(spark, tiny)
     run = new_run_dir(spark, "test_typed_stream")
