@@ -34,6 +34,8 @@ PLACE_BITS = 24
 # Contexts with one anchor that are compared in one group; more are dealt over several by their strings' hashes.
 GROUP_CONTEXTS = 1_000
 SPREAD = 0x9E3779B97F4A7C15  # odd, near 2**64 / golden ratio: spreads consecutive ids over all partitions
+# Stands for the share of strings that need no comparing.
+SETTLED = -1
 CANDIDATES = (
     "anchor long, context long, context_more long, copies int, doc_id long, text_key long, first int, width short")
 SINGLES = "anchor long, share int, doc_id long, text_key long, first int, offsets binary, hashes binary"
@@ -191,64 +193,93 @@ def packed(first: Column, width: Column) -> Column:
 
 
 def hash_singles(met: DataFrame, length: int) -> DataFrame:
-    """Hashes of every single string in the open stretches, grouped by anchor."""
+    """Hashes of every single string in the open stretches, grouped by anchor.
+
+    A batch sends each string once, and twice if it has met a copy.  The other
+    copies are repeats for certain and pass without hashes under a key of their
+    own, so that a string with very many copies doesn't fill one task.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_digest
         for batch in batches:
-            rows = []
+            opened, parts = [], []
             for doc, key, text, stretches_open in zip(*batch.columns, strict=True):
                 body = text.as_py().encode()
                 for stretch in stretches_open.as_py():
                     first, width = divmod(stretch["place"], 1 << 16)
-                    hashes = np.frombuffer(
-                        b"".join([digest(body[i:i + length]) for i in range(first, first + width)]), "<u8")
-                    offsets = np.arange(width, dtype="<u2")
-                    share = hashes % np.uint64(stretch["shares"])
-                    for part in np.unique(share).tolist():
-                        own = share == part
-                        rows.append((stretch["anchor"], part, doc.as_py(), key.as_py(), first,
-                                     offsets[own].tobytes(), hashes[own].tobytes()))
-            if rows:
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                    [field.split()[0] for field in SINGLES.split(", ")])
+                    opened.append((stretch["anchor"], stretch["shares"], doc.as_py(), key.as_py(), first, width))
+                    parts.append(b"".join([digest(body[i:i + length]) for i in range(first, first + width)]))
+            if not opened:
+                continue
+            every = np.frombuffer(b"".join(parts), "<u8")
+            _, earliest, inverse, count = np.unique(every, return_index=True, return_inverse=True, return_counts=True)
+            copies = np.where(earliest[inverse] == np.arange(len(every)), np.minimum(count[inverse], 2), 0)
+            rows, begin = [], 0
+            for anchor, shares, doc, key, first, width in opened:
+                hashes, times = every[begin:begin + width], copies[begin:begin + width]
+                begin += width
+                offsets = np.arange(width, dtype="<u2")
+                if not times.all():
+                    aside = (doc * SPREAD + 2**63) % 2**64 - 2**63
+                    rows.append((aside, SETTLED, doc, key, first, offsets[times == 0].tobytes(), b""))
+                sent = np.repeat(np.arange(width), times)
+                share = hashes[sent] % np.uint64(shares)
+                for part in np.unique(share).tolist():
+                    own = sent[share == part]
+                    rows.append((anchor, part, doc, key, first, offsets[own].tobytes(), hashes[own].tobytes()))
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
+                [field.split()[0] for field in SINGLES.split(", ")])
 
     return met.select("doc_id", "text_key", "text", "open").mapInArrow(hashed, SINGLES)
 
 
+def runs_of(first: int, offsets: np.ndarray) -> np.ndarray:
+    """Neighbouring string starts as one long each, start and number packed."""
+    places = first + np.unique(offsets).astype(np.int64)
+    cuts = np.flatnonzero(np.r_[True, np.diff(places) != 1])
+    return (places[cuts] << 16) | np.diff(np.r_[cuts, len(places)])
+
+
 def repeated_singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by anchor and share, the single strings whose hash occurs twice in their group."""
+    """From rows sorted by anchor and share, the single strings whose hash occurs twice in their group.
+
+    Returns one row at most for each row that comes in.
+    """
 
-    def settle(group: list[tuple]) -> pa.RecordBatch | None:
-        if len(group) < 2:
-            return None
+    def settle(group: list[tuple]) -> list[tuple]:
         hashes = np.frombuffer(b"".join(row[6] for row in group), "<u8")
         _, inverse, count = np.unique(hashes, return_inverse=True, return_counts=True)
-        found = np.flatnonzero(count[inverse] > 1)
-        sizes = [len(row[6]) // 8 for row in group]
-        starts = np.repeat([row[4] for row in group], sizes) + np.frombuffer(b"".join(row[5] for row in group), "<u2")
-        doc, key = (np.repeat(np.array([row[i] for row in group], np.int64), sizes)[found] for i in (2, 3))
-        places = starts[found].astype(np.int64)
-        if not len(places):
-            return None
-        cuts = np.flatnonzero(np.r_[True, (np.diff(places) != 1) | (np.diff(doc) != 0) | (np.diff(key) != 0)])
-        widths = np.diff(np.r_[cuts, len(places)])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc[cuts]), pa.array(key[cuts]), pa.array((places[cuts] << 16) | widths)],
-            ["doc_id", "text_key", "place"])
+        twice, begin, found = count[inverse] > 1, 0, []
+        for row in group:
+            offsets = np.frombuffer(row[5], "<u2")
+            own = offsets[twice[begin:begin + len(offsets)]]
+            begin += len(offsets)
+            if len(own):
+                found.append((row[2], row[3], runs_of(row[4], own)))
+        return found
+
+    def packed_rows(found: list[tuple]) -> Iterator[pa.RecordBatch]:
+        if found:
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(zip(*found, strict=True), kinds, strict=True)], ["doc_id", "text_key", "repeated"])
 
     group: list[tuple] = []
     for batch in batches:
+        found = []
         for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if row[1] == SETTLED:
+                found.append((row[2], row[3], runs_of(row[4], np.frombuffer(row[5], "<u2"))))
+                continue
             if group and group[0][:2] != row[:2]:
-                if (found := settle(group)) is not None:
-                    yield found
+                found += settle(group)
                 group = []
             group.append(row)
-    if (found := settle(group)) is not None:
-        yield found
+        yield from packed_rows(found)
+    yield from packed_rows(settle(group) if group else [])
 
 
 def remove_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
@@ -265,8 +296,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM)
     edges = texts.join(judged.where(F.size("open") > 0).hint("shuffle_hash"), ["doc_id", "text_key"])
     singles = (
         hash_singles(edges, length).repartition("anchor", "share").sortWithinPartitions("anchor", "share")
-        .mapInArrow(repeated_singles, "doc_id long, text_key long, place long")
-        .groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("repeated")))
+        .mapInArrow(repeated_singles, "doc_id long, text_key long, repeated array<long>"))
     spans = (
         judged.select("doc_id", "text_key", "repeated").unionByName(singles)
         .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("repeated")).alias("repeated")))
