@@ -127,7 +127,7 @@ def search_texts(texts: pa.Array, phrases: Phrases) -> list[dict]:
                 edges = np.flatnonzero(np.diff(np.r_[0, hit[begin:end], 0])).tolist()
                 runs = [{"first": a, "last": b, "start": spans[a][0], "end": spans[b - 1][1]}
                         for a, b in zip(edges[::2], edges[1::2], strict=True)]
-            out.append({"n_words": end - begin, "runs": runs, "items": [i for i in item[cuts[at]:cuts[at + 1]].tolist() if i != NO_ID],
+            out.append({"n_words": end - begin, "runs": runs, "items": [i for i in dict.fromkeys(item[cuts[at]:cuts[at + 1]].tolist()) if i != NO_ID],
                         "kept": without_runs(text, runs)})
             begin = end + 1
     return out

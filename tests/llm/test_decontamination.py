@@ -49,3 +49,10 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark(documents, items).first()["runs"] == []
     assert find_benchmark(documents.limit(0), items).count() == 0
+
+
+@pytest.mark.parametrize("block_chars", [5, 10_000])
+def test_items_that_share_an_id_are_listed_once(spark, block_chars):
+    items = spark.createDataFrame([(7, "one two three"), (7, "four five six")], "item_id long, text string")
+    documents = spark.createDataFrame([(1, "one two three four five six")], "doc_id long, text string")
+    assert find_benchmark(documents, items, 3, block_chars).first()["items"] == [7]
