@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,15 +31,25 @@ MIN_ASSIGNED, MIN_ACCESS = 12, 18
 
 # A type as in "name: str | None = value".  It has no digits outside brackets, so it can't be a credential itself.
 TYPE = r"""[&*]?(?:'[a-z]+\x20)?[A-Za-z_.]+(?:\[[^=\n]{0,80}\]|<[^=\n]{0,80}>)?[?!]?"""
-# One assignment: a plain or quoted name, perhaps its type, an operator, and a quoted literal or a bare word.
-PAIR = re.compile(
-    r"""(?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]*)"""
+# What comes before an assigned value: a plain or quoted name, perhaps its type, and an operator.
+HEAD = re.compile(
+    r"""(?<![\w.-])(?<!\$\{)["']?(?P<name>[A-Za-z_][\w.-]*+)"""
     rf"""(?:[\x20\t]*:[\x20\t]*{TYPE}(?:[\x20\t]*\|[\x20\t]*{TYPE})*[\x20\t]*(?==[\x20\t]*["'\w]))?"""
-    r"""["']?[\x20\t]*(?::=|=>|[:=](?!=))[\x20\t]*"""
-    r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){}\[\]]+))""", re.A)
+    r"""["']?[\x20\t]*+(?::=|=>|[:=](?!=))[\x20\t]*+""", re.A)
+# A quoted literal, in which a backslash keeps the next character from ending it.
+LITERAL = (r"""(?:\"{3}(?P<long>(?s:.*?))\"{3}|'{3}(?P<raw>(?s:.*?))'{3}"""
+           r"""|"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)')""")
+QUOTED = re.compile(LITERAL)
+BARE = re.compile(r"""[^\s"',;(){}\[\]]+""")
+NEXT_LINE = re.compile(r"\r?\n[\x20\t]*+(?=[\"']|[^\s:=]++[\x20\t]*(?:\r?\n|\Z))")
+JOINT = re.compile(r"\s*+(?:\+\s*+(?:\\\r?\n)?|\\\r?\n)\s*+(?=[\"'])")
+# Values that are passed on without an operator: to a setter, as a default, in a shell expansion, between tags.
+SETTER = re.compile(r"(?P<name>(?i:set|with|use|add)_?[A-Za-z]\w*+)\(\s*+(?=[\"'])", re.A)
+DEFAULT = re.compile(r"""\w\(\s*+["'](?P<name>[A-Za-z_][\w.-]*+)["']\s*+,\s*+(?=["'])""", re.A)
+EXPANSION = re.compile(r"\$\{(?P<name>\w++):?[-=](?P<value>[^}\n]++)\}", re.A)
+TAGGED = re.compile(r"<(?P<name>[A-Za-z][\w.-]*+)>(?P<value>[^<>\s]++)</", re.A)
 NAME = re.compile(r"[A-Za-z_][\w.-]*", re.A)
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.A)
-OPERATOR_LINE = re.compile(r"[^\n]*[:=][^\n]*")
 # How strongly each part of a name suggests a credential.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 1.0, "credential": 1.0,
@@ -47,6 +59,8 @@ SENSITIVE = {
 SECRET_KEY = re.compile(
     r"(?:^|_)(?:api|app|encryption|encrypt|decryption|decrypt|cipher|aes|rsa|hmac|ssh|master|account|storage|session"
     r"|shared|subscription|license|deploy|private|access|signing|auth)_?keys?(?:_|$)")
+# Texts without any of these hold no sensitive name.
+HINT = re.compile("|".join(sorted({"key", *SENSITIVE})), re.I | re.A)
 MIN_LITERAL = 12
 MIN_SCORE = 3.0
 
@@ -82,29 +96,81 @@ def randomness(literal: str) -> float:
     return -sum(n / len(literal) * math.log2(n / len(literal)) for n in Counter(literal).values())
 
 
+class Value(NamedTuple):
+    """An assigned value: its place, its characters and whether it may be a name."""
+
+    start: int
+    end: int
+    text: str
+    quoted: bool
+
+
+def read_value(text: str, at: int) -> Value | None:
+    """The value that starts at a place, or on the line below it; joined literals count as one."""
+    if below := NEXT_LINE.match(text, at):
+        at = below.end()
+    found = QUOTED.match(text, at)
+    if not found:
+        bare = BARE.match(text, at)
+        return Value(bare.start(), bare.end(), bare[0], False) if bare else None
+    start, parts = found.start(found.lastgroup), [found[found.lastgroup]]
+    while (joint := JOINT.match(text, found.end())) and (more := QUOTED.match(text, joint.end())):
+        found = more
+        parts.append(found[found.lastgroup])
+    return Value(start, found.end(found.lastgroup), "".join(parts), True)
+
+
+def assignments(text: str) -> list[tuple[str, Value]]:
+    """Names and the values that they receive, in order."""
+    out, line = [], 0
+    while line < len(text):
+        end = text.find("\n", line)
+        end = len(text) if end < 0 else end
+        at = line
+        # Lines without an operator are passed over, and a value is not searched for names.
+        if text.find("=", line, end) >= 0 or text.find(":", line, end) >= 0:
+            while head := HEAD.search(text, at, end):
+                value = read_value(text, head.end())
+                at = max(head.end(), value.end if value else 0)
+                if value:
+                    out.append((head["name"], value))
+        line = max(end, at) + 1
+    for call in (SETTER, DEFAULT):
+        out += [(m["name"], value) for m in call.finditer(text) if (value := read_value(text, m.end()))]
+    for form in (EXPANSION, TAGGED):
+        out += [(m["name"], Value(*m.span("value"), m["value"], True)) for m in form.finditer(text)]
+    return out
+
+
 def flow_spans(text: str) -> list[Span]:
-    """Literals that reach a sensitive name directly or through other names."""
-    literals: dict[str, tuple[int, int]] = {}
+    """Literals that reach a sensitive name directly or through other names, wherever these are defined."""
+    if not HINT.search(text):
+        return []
+    pairs = assignments(text)
+    latest = dict(pairs)
+    known: dict[str, Value] = {}
     found = set()
-    for line in OPERATOR_LINE.finditer(text):
-        for pair in PAIR.finditer(text, line.start(), line.end()):
-            group = pair.lastgroup
-            value, where = pair[group], pair.span(group)
-            if group == "bare" and NAME.fullmatch(value) and value in literals:
-                where = literals[value]
-            literals[pair["name"]] = where
-            weight = sensitivity(pair["name"])
-            if weight and weight * randomness(text[slice(*where)]) >= MIN_SCORE:
-                found.add(Span(where[0], 3, where[1]))
+    for name, value in pairs:
+        passed: set[str] = set()
+        while not value.quoted and value.text not in passed and NAME.fullmatch(value.text):
+            passed.add(value.text)
+            value = known.get(value.text) or latest.get(value.text) or value
+        known[name] = value
+        weight = sensitivity(name)
+        if weight and weight * randomness(value.text) >= MIN_SCORE:
+            found.add(Span(value.start, 3, value.end))
     return sorted(found)
 
 
 def secret_spans(text: str) -> list[Span]:
     """All spans by start, then kind; a literal inside a pattern's span is not repeated."""
     base = pattern_spans(text)
-    if ":" not in text and "=" not in text:
-        return base
-    added = [s for s in flow_spans(text) if not any(b.start <= s.start and s.end <= b.end for b in base)]
+    starts, furthest = [b.start for b in base], list(accumulate((b.end for b in base), max))
+    added = []
+    for span in flow_spans(text):
+        before = bisect_right(starts, span.start)
+        if not before or furthest[before - 1] < span.end:
+            added.append(span)
     return sorted(base + added)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -156,7 +157,33 @@ def test_common_ways_to_assign_a_secret(line):
     assert [text[s.start:s.end] for s in secret_spans(text)] == [literal]
 
 
-@pytest.mark.parametrize("line", ['sort_key = "{}"', 'label: str = "{}"', 'label: str | None = "{}"\ntoken = None'])
+@pytest.mark.parametrize("line", [
+    'db_password = """{}"""', '"api_key":\n  "{}"', "api_key:\n  {}\n", 'client.setPassword("{}")', 'os.getenv("API_KEY", "{}")',
+    "key=${{API_KEY:-{}}}", "<password>{}</password>", 'connect(api_key=SHARED)\nSHARED = "{}"'])
+def test_secrets_in_other_syntax(line):
+    literal = "q7!Zx9#1Lm$P0aa8K"  # made up for the test
+    text = line.format(literal)
+    assert [text[s.start:s.end] for s in secret_spans(text)] == [literal]
+
+
+def test_joined_and_escaped_literals():
+    # Made-up credentials.
+    joined, escaped = 'api_key = "q7!Zx9#1" + \\\n  "Lm$P0aa8K"', r'api_key = "q7!Zx\"9#1Lm$P0aa8K"'
+    assert [joined[s.start:s.end] for s in secret_spans(joined)] == [joined[11:-1]]
+    assert [escaped[s.start:s.end] for s in secret_spans(escaped)] == [escaped[11:-1]]
+
+
+def test_long_texts_take_linear_time():
+    literal = "q7!Zx9#1Lm$P0aa8K"  # made up for the test
+    begun = time.monotonic()
+    for text in ("a " * 500_000, "z" * 1_000_000, "key" + " " * 1_000_000, "key:" * 250_000, "'" * 1_000_000, '"""' * 300_000):
+        assert secret_spans(f"note: key\n{text}") == []
+    many = "".join(f"token{i} = '{literal}'\n" for i in range(50_000))
+    assert len(secret_spans(many)) == 50_000
+    assert time.monotonic() - begun < 60
+
+
+@pytest.mark.parametrize("line", ['get_secret("{}")', "the key is: to wait", 'sort_key = "{}"', 'label: str = "{}"', 'label: str | None = "{}"\ntoken = None'])
 def test_literals_under_harmless_names(line):
     assert secret_spans(line.format("q7!Zx9#1Lm$P0aa8K")) == []  # made up for the test
 
