@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caudal.columns import CODE, GROSS, INGEST_DAY, KEY, OBS_DATE
+from caudal.columns import CODE, INGEST_DAY, KEY, OBS_DATE
 from caudal.operators import spells
 from caudal.sources.raw import raw_stream
 from caudal.sources.sinks import write_trusted_table
