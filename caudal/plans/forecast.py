@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caudal.columns import CODE, GROSS, MERGE_ATTRIBUTES, OBS_DATE
 from caudal.operators import forecast as model
-from caudal.operators import merge
+from caudal.operators import merge, reconcile
 from caudal.operators.landed import type_rows
 from caudal.tables import ensure_checkpoint_dir, read_landed, read_table
 
@@ -70,3 +70,28 @@ def stored_energy_forecast(spark: SparkSession, tables_dir: str, days: int = 90)
     return both.join(series, [CODE, "dia"], "left").select(
         CODE, F.col("dia").alias("ear_data"), "retido", F.col("y_prevista").alias("ear_prevista"),
         F.col("y").alias("ear_observada"))
+
+
+def inflow_forecast_by_level(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Gross inflow of reservoirs, basins and subsystems for the next ``days`` days, in forecasts that add up.
+
+    ``ena_isolada`` is the forecast of the row's own series alone.  Rows with
+    ``retido`` forecast the last ``days`` observed days from the days before
+    them; ``ena_observada`` is there where every reservoir below reported.
+    """
+    ensure_checkpoint_dir(spark)
+    history = current_history(spark, tables_dir, GROSS, reconcile.SUBSYSTEM, reconcile.BASIN)
+    series = reconcile.reservoir_days(history).checkpoint()
+    last = series.agg(F.max("dia")).first()[0] or dt.date(2000, 1, 1)
+    cutoff = last - dt.timedelta(days=days)
+    earlier = series.where(F.col("dia") <= F.lit(cutoff))
+    keys = reconcile.LEVELS["reservatorio"]
+    seen = reconcile.observed_levels(series.where(F.col("dia") > F.lit(cutoff)), earlier.select(*keys).distinct())
+    held_out = reconcile.forecast_levels(earlier, cutoff + dt.timedelta(days=1), days)
+    same = [held_out[c].eqNullSafe(seen[c]) for c in ("nivel", *keys, "dia")]
+    held_out = held_out.join(seen, same, "left").select(*[held_out[c] for c in held_out.columns], "ena_observada")
+    ahead = reconcile.forecast_levels(series, last + dt.timedelta(days=1), days)
+    both = held_out.withColumn("retido", F.lit(True)).unionByName(
+        ahead.withColumn("retido", F.lit(False)), allowMissingColumns=True)
+    return both.select("nivel", *keys, F.col("dia").alias(OBS_DATE), "retido", "ena_isolada", "ena_prevista",
+                       "ena_observada")

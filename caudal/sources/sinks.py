@@ -102,16 +102,19 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexis
 
 
 def write_sheets(df: DataFrame, root: str, sheet_col: str = "sheet", line_col: str = "linha",
-                 prefix: str = "Sheet_", rename: bool = True) -> list[str]:
+                 prefix: str = "Sheet_", rename: bool = True, in_ranges: bool = False) -> list[str]:
     """Write one CSV folder per sheet number, named ``Sheet_1``, ``Sheet_2``, ...
 
     Rows follow ``line_col`` through the files of a sheet; the column itself is
-    not written.  The partition folders are renamed afterwards, a metadata
+    not written.  ``in_ranges`` says that the partitions of ``df`` already hold
+    ascending ranges of lines, as after ``with_position``, which saves a shuffle.  The partition folders are renamed afterwards, a metadata
     operation per sheet on HDFS-like stores.  Where a rename copies data
     (object stores), pass ``rename=False`` to keep the ``sheet=N`` folders.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(tasks, sheet_col, line_col).sortWithinPartitions(sheet_col, line_col)
+    if not in_ranges:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(tasks, sheet_col, line_col)
+    ordered = df.sortWithinPartitions(sheet_col, line_col)
     _csv_writer(ordered.drop(line_col), ",", "errorifexists").partitionBy(sheet_col).csv(root)
     names = []
     for child in list_children(df.sparkSession, root):

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from caudal.plans import (
-    dashboards, exports, grid, ingest, insight, landing, profiling, query_api, raw_quality, refresh, stored_energy,
+    dashboards, exports, forecast, grid, ingest, insight, landing, profiling, query_api, raw_quality, refresh, stored_energy,
 )
 
 TABLES = ["ena_landed", "ena_trusted_base", "catalog_snapshots", "source_downloads", "yearly_downloads",
@@ -40,6 +40,7 @@ EMPTY_RESULT = [
     insight.inflow_return_levels, insight.inflow_lead_in_basin, insight.rolling_year_quartiles,
     insight.recover_reservoir_codes, insight.column_dependencies,
     grid.subsystem_daily_inflow, grid.history_latest_readings, grid.ear_subsystem_daily,
+    forecast.inflow_forecast_by_level,
 ]
 
 

@@ -80,12 +80,13 @@ def test_sheets_split_in_order(spark):
     assert [(r.linha, r.sheet, r.k) for r in numbered.orderBy("linha").collect()] == [
         (i + 1, i // 20 + 1, i) for i in range(50)]
     run = new_run_dir(spark, "test_sheets")
-    assert write_sheets(numbered.repartition(5), f"{run}/out") == ["Sheet_1", "Sheet_2", "Sheet_3"]
-    read = []
-    for sheet in (1, 2, 3):
-        for file in sorted(pathlib.Path(f"{run}/out/Sheet_{sheet}").glob("part-*")):
-            read += file.read_text().splitlines()[1:]
-    assert read == [f"{i},  v{i} " for i in range(50)]
+    for name, rows, in_ranges in (("mixed", numbered.repartition(5), False), ("ranges", numbered, True)):
+        assert write_sheets(rows, f"{run}/{name}", in_ranges=in_ranges) == ["Sheet_1", "Sheet_2", "Sheet_3"]
+        read = []
+        for sheet in (1, 2, 3):
+            for file in sorted(pathlib.Path(f"{run}/{name}/Sheet_{sheet}").glob("part-*")):
+                read += file.read_text().splitlines()[1:]
+        assert read == [f"{i},  v{i} " for i in range(50)]
 
 
 def test_clean_export_fills_only_gaps(spark, tiny):
