@@ -1,11 +1,8 @@
 """Group documents whose SimHash fingerprints differ in a few bits.
 
-Fingerprints are compared once each, however many documents share them.  Two
-fingerprints within ``distance`` bits agree on at least three of ``distance + 3``
-blocks, so every combination of three blocks deals them into small buckets, and
-a bucket holds few of them even where a large group of near copies exists.
-Inside a bucket an index in Gray order finds the links, and only as many links
-as join its groups leave the bucket.
+Fingerprints are compared once each, however many documents share them.  An
+index over all distinct ones in Gray order finds those that lie close together,
+and only as many links as join its groups leave a part of the index.
 """
 
 from __future__ import annotations
@@ -16,12 +13,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.blocks import block_keys
 from caudal.llm.components import connected_components
+from caudal.llm.gray_index import near_links
 from caudal.llm.texts import known_id, original_id, whole_text
 
-FAN_OUT = 16
-QUERY_BLOCK = 4096
 # For every byte value, which of its bits are set, lowest first.
 BYTE_BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.int64)
 
@@ -53,101 +48,10 @@ def fingerprints(text: Column, shingle: int) -> Column:
     return simhash(F.coalesce(text, F.lit("")))
 
 
-def gray_rank(codes: np.ndarray) -> np.ndarray:
-    """Place of each code in the reflected Gray sequence, where neighbours differ in one bit."""
-    rank = codes.copy()
-    for shift in (1, 2, 4, 8, 16, 32):
-        rank ^= rank >> np.uint64(shift)
-    return rank
-
-
-class GrayIndex:
-    """Distinct codes in Gray order under nodes that hold the bits their codes share.
-
-    A node keeps only the shared bits that its parent doesn't hold, so a search
-    adds up differences from the root down and leaves out a whole group as soon
-    as the sum passes the radius.
-    """
-
-    def __init__(self, codes: np.ndarray):
-        self.codes = codes[np.argsort(gray_rank(codes), kind="stable")]
-        every, some = self.codes, self.codes  # bits set in all, and in any, code below each node
-        levels = [(every, some)]
-        while len(every) > FAN_OUT:
-            cuts = np.arange(0, len(every), FAN_OUT)
-            every, some = np.bitwise_and.reduceat(every, cuts), np.bitwise_or.reduceat(some, cuts)
-            levels.append((every, some))
-        self.nodes = []
-        above = np.zeros(1, np.uint64)
-        for every, some in reversed(levels):
-            shared = ~(every ^ some)
-            self.nodes.append((every, shared & ~above[np.arange(len(every)) // FAN_OUT]))
-            above = shared
-
-    def within(self, radius: int, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (i, j), i < j, of places in ``codes`` at most ``radius`` bits apart, for i in start..stop."""
-        top = len(self.nodes[0][0])
-        query = np.repeat(np.arange(start, stop), top)
-        node = np.tile(np.arange(top), stop - start)
-        apart = np.zeros(len(query), np.uint8)
-        for depth, (pattern, mask) in enumerate(self.nodes):
-            if depth:
-                query, apart = np.repeat(query, FAN_OUT), np.repeat(apart, FAN_OUT)
-                node = (node[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
-                real = node < len(pattern)
-                query, node, apart = query[real], node[real], apart[real]
-            apart = apart + np.bitwise_count((self.codes[query] ^ pattern[node]) & mask[node])
-            near = apart <= radius
-            query, node, apart = query[near], node[near], apart[near]
-        later = node > query
-        return query[later], node[later]
-
-
-def bucket_links(codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join each group of distinct codes to its first member."""
-    index = GrayIndex(codes)
-    root = np.arange(len(codes))
-    for start in range(0, len(codes), QUERY_BLOCK):
-        a, b = index.within(radius, start, min(start + QUERY_BLOCK, len(codes)))
-        while True:
-            low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
-            apart = low != high
-            if not apart.any():
-                break
-            np.minimum.at(root, high[apart], low[apart])
-            while (root != root[root]).any():
-                root = root[root]
-    joined = root != np.arange(len(codes))
-    return index.codes[joined], index.codes[root[joined]]
-
-
-def fingerprint_links(codes: DataFrame, distance: int) -> DataFrame:
-    """Links ``a``, ``b`` that join all distinct ``code`` values within ``distance`` bits, directly or by steps.
-
-    A bucket fixes three of the blocks, so the number of its distinct codes is
-    bounded by the free bits, not by the size of the corpus.
-    """
-
-    @F.arrow_udf("array<struct<a:long,b:long>>")
-    def links(buckets: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
-        found = []
-        for bucket in buckets:
-            a, b = bucket_links(np.array(bucket.values, dtype=np.int64).view(np.uint64), distance)
-            found.append([{"a": x, "b": y} for x, y in zip(
-                a.view(np.int64).tolist(), b.view(np.int64).tolist(), strict=True)])
-        return pa.array(found, kind)
-
-    buckets = (
-        codes.select("code", F.explode(block_keys(F.col("code"), distance)).alias("key"))
-        .groupBy("key").agg(F.collect_list("code").alias("codes")).where(F.size("codes") > 1))
-    return buckets.select(F.explode(links("codes")).alias("link")).select("link.*").distinct()
-
-
 def rooted_codes(coded: DataFrame, name: Column, distance: int) -> DataFrame:
     """Each distinct ``code`` with ``first``, the smallest name of its rows, and the ``root`` that its group shares."""
     classes = coded.groupBy("code").agg(F.min(name).alias("first"))
-    groups = connected_components(fingerprint_links(classes.select("code"), distance))
+    groups = connected_components(near_links(classes.select("code"), distance))
     return classes.join(groups, classes["code"] == groups["node"], "left").select(
         "code", "first", F.coalesce("root", "code").alias("root"))
 

@@ -16,7 +16,8 @@ from caudal.llm.chat_format import format_conversations, learned_text, parse
 from caudal.llm.components import connected_components
 from caudal.llm.fingerprints import likeness, near_counts, simhash
 from caudal.llm.line_dedup import drop_repeated_lines
-from caudal.llm.near_duplicates import bucket_links, near_duplicate_groups, one_of_each_group
+from caudal.llm.gray_index import GrayIndex, joined, near_links
+from caudal.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from caudal.llm.pieces import encode_documents
 from caudal.llm.queries import piece_model
 from caudal.llm.repeated_bytes import CHUNK_BYTES, remove_repeats
@@ -90,20 +91,24 @@ def test_repeats_far_into_a_long_text(spark):
 def test_index_joins_all_codes_within_the_distance(centres, seed):
     made = random.Random(seed)
     codes = {c ^ sum(1 << made.randrange(64) for _ in range(made.randint(0, 3))) & (2**64 - 1) for c in centres * 8}
-    codes = np.array(sorted(codes), np.uint64)
-    made_links = bucket_links(codes, 2)
-    root = {c: c for c in codes.tolist()}
-
-    def find(c):
-        while root[c] != c:
-            c = root[c]
-        return c
-
-    for a, b in zip(*(x.tolist() for x in made_links), strict=True):
-        root[find(a)] = find(b)
+    codes = np.array(sorted(codes, key=lambda c: c ^ c >> 1), np.uint64)
+    groups = joined(GrayIndex(codes, codes), codes, 2).tolist()
     want = plain.components(dict(enumerate(codes.tolist())), 2)
-    groups = [find(c) for c in codes.tolist()]
-    assert all((groups[i] == groups[j]) == (want[i] == want[j]) for i in want for j in want)
+    assert groups == [want[i] for i in range(len(codes))]
+
+
+def test_ranges_of_codes_find_the_links_between_them(spark):
+    made = random.Random(9)
+    codes = {made.getrandbits(64) for _ in range(1500)} | {0, 2**64 - 1, 2**63}
+    codes |= {c ^ 1 << made.randrange(64) ^ 1 << made.randrange(64) for c in sorted(codes)[::2]}
+    codes |= {c ^ 1 << 63 ^ 1 << made.randrange(64) for c in sorted(codes)[::9]}
+    signed = {c - (c >> 63 << 64): c for c in codes}
+    frame = spark.createDataFrame([(c,) for c in signed], "code long")
+    want = plain.components({c: signed[c] for c in signed}, 2)
+    for size in (100, 10_000):
+        found = {r["node"]: r["root"] for r in connected_components(near_links(frame, 2, size)).collect()}
+        assert {c: found.get(c, c) for c in signed} == want
+    assert near_links(frame.where("false"), 2).count() == 0
 
 
 def test_components_of_chains_and_stars(spark):
