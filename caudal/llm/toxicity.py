@@ -5,8 +5,8 @@ that inflect, which occur in toxic documents far more often than in clean ones.
 Texts are folded first, so that look-alike letters and digits in place of
 letters don't hide a term, and one Aho-Corasick pass finds every term.  The
 summed weights are normalised by length and calibrated to a probability.
-Longer phrases that clean documents use are exceptions: they cancel the shorter
-term that they start with.
+Phrases that start with a term but mark clean documents are exceptions, learned
+from the same labels: they cancel the shorter term.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ ROWS_PER_CLASS = 8_000
 LEXICON_TERMS = 20_000
 STEM_LENGTHS = (4, 5, 6)
 REJECT_AT = 0.3
-# Harmless phrases that start with a word which may be in the lexicon.
-EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum")
 
 # Characters that stand for a Latin letter: Cyrillic, Greek and full-width look-alikes, digits and signs.
 # I, l and 1 are told apart by nobody, so they fold to one letter.
@@ -54,6 +52,13 @@ def terms_of(folded: str) -> set[str]:
     return {f" {w} " for w in words if len(w) > 2} | {f" {w[:n]}" for w in words for n in STEM_LENGTHS if len(w) > n}
 
 
+def phrases_of(folded: str, terms: set[str]) -> set[str]:
+    """Distinct pairs of words, `` word next ``, whose first word is a term or starts with one."""
+    words = folded.split()
+    return {f" {one} {two} " for one, two in zip(words, words[1:], strict=False)
+            if f" {one} " in terms or any(f" {one[:n]}" in terms for n in STEM_LENGTHS)}
+
+
 class ToxicityModel:
     """Weighted terms, exceptions (weight 0) and the calibration of their sum."""
 
@@ -84,6 +89,33 @@ class ToxicityModel:
         return sum(longest.values()) / np.log2(8 + folded.count(" "))
 
 
+def evidence(share: float) -> Column:
+    """Log-likelihood ratio of the counts ``toxic`` of ``all`` against the share of toxic texts."""
+    rate = F.col("toxic") / F.col("all")
+    toxic = F.when(rate > 0, rate * F.log(rate / share)).otherwise(0.0)
+    clean = F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - share))).otherwise(0.0)
+    return F.col("all") * (toxic + clean)
+
+
+def learn_exceptions(sample: DataFrame, terms: set[str], share: float) -> list[str]:
+    """Phrases that start with a lexicon term and occur in clean texts more often than chance explains."""
+
+    @F.arrow_udf("array<string>")
+    def phrases(texts: pa.Array) -> pa.Array:
+        return pa.array((list(phrases_of(fold(t.as_py()), terms)) for t in texts), pa.list_(pa.string()))
+
+    counted = (
+        sample.select(F.explode(phrases("text")).alias("phrase"), "label")
+        .groupBy("phrase").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).where("all > 2").persist())
+    bar = float(np.log(max(2, counted.count())) + 1)
+    chosen = (
+        counted.where((F.col("toxic") < share * F.col("all")) & (evidence(share) > bar))
+        .orderBy(F.desc("all"), "phrase").limit(LEXICON_TERMS))
+    found = [row["phrase"] for row in chosen.collect()]
+    counted.unpersist()
+    return found
+
+
 def learn_terms(sample: DataFrame) -> dict[str, float]:
     """Terms with their weights from labelled texts, and their exceptions with weight 0.
 
@@ -105,9 +137,8 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
         .where("all > 2").persist())
     bar = float(np.log(max(2, counted.count())) + 1)
     rate = F.col("toxic") / F.col("all")
-    clean = F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - share))).otherwise(0.0)
     chosen = (
-        counted.where((rate > share) & (F.col("all") * (rate * F.log(rate / share) + clean) > bar))
+        counted.where((rate > share) & (evidence(share) > bar))
         .select("term", F.log((F.col("toxic") + 0.5) / sizes[1] * sizes[0] / (F.col("all") - F.col("toxic") + 0.5))
                 .alias("weight"))
         .orderBy(F.desc("weight"), "term").limit(LEXICON_TERMS))
@@ -122,15 +153,20 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
             .orderBy(F.desc("all"), "term").limit(LEXICON_TERMS))
         weights |= {row["term"]: 0.0 for row in harmless.collect()}
     counted.unpersist()
+    if weights:
+        marks = {term for term, weight in weights.items() if weight > 0}
+        weights |= dict.fromkeys(learn_exceptions(sample, marks, share), 0.0)
     return weights
 
 
 def fit(
     documents: DataFrame, labels: DataFrame, usable: Column, rows_per_class: int = ROWS_PER_CLASS,
-    exceptions: tuple[str, ...] = EXCEPTIONS,
+    exceptions: tuple[str, ...] = (),
 ) -> ToxicityModel:
     """Learn from labelled documents where ``usable`` holds (1 toxic, 0 clean).
 
+    ``exceptions`` are harmless phrases to add to those that the labels give.
+
     Three quarters of the sample give the lexicon and the rest, unseen by it,
     calibrates the score; where the rest lacks a class, the whole sample does.
     Without labels of both classes every text gets the share of toxic ones (one

@@ -15,8 +15,8 @@ from caudal.llm import compression_quality, toxicity
 from caudal.llm.chat_format import format_conversations, learned_text, parse
 from caudal.llm.components import connected_components
 from caudal.llm.fingerprints import likeness, near_counts, simhash
-from caudal.llm.line_dedup import drop_repeated_lines
 from caudal.llm.gray_index import GrayIndex, joined, near_links
+from caudal.llm.line_dedup import drop_repeated_lines
 from caudal.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from caudal.llm.pieces import encode_documents
 from caudal.llm.queries import piece_model
@@ -202,6 +202,16 @@ def test_folding_finds_disguised_terms():
     assert model.raw("") == 0
 
 
+def test_exceptions_come_from_clean_texts(spark):
+    # Made-up texts: the same word insults in one class and names a bin in the other.
+    rows = [(f"you trash number{i}", 1) for i in range(100)] + [(f"the trash can of house{i}", 0) for i in range(25)]
+    rows += [(f"the door of house{i}", 0) for i in range(75)]
+    weights = toxicity.learn_terms(spark.createDataFrame(rows, "text string, label int"))
+    model = toxicity.ToxicityModel(weights, None)
+    assert weights[" trash can "] == 0
+    assert model.raw("a trash can") == 0 < model.raw("a trash heap")
+
+
 @pytest.mark.parametrize("module", [toxicity, compression_quality])
 def test_classifiers_without_labels(spark, odd_rows, module):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
