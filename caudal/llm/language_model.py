@@ -1,11 +1,9 @@
 """Score texts with a language model that is learned from a corpus.
 
-A text is its words, A-Z in lower case, and one end.  A word's probability comes
-from how often the corpus has it and, for rare and new words, from its spelling
-(see :mod:`caudal.llm.spelling`).  The counts are kept apart by kind of text,
-such as its language.  Each text is predicted by all kinds at once: their say
-starts from the corpus and is refined after every word by how well each kind
-foretold it.
+A text is its words, A-Z in lower case, and one end.  Every bit of it is predicted
+from the bytes before it (see :mod:`caudal.llm.spelling`); the text's probability
+is the product over its bits.  Beside it stands the plain probability by how
+often the corpus has each word.
 
 The vocabulary grows with the corpus, so it is never sent whole to a task.
 Texts are read in blocks, and a block gets the entries of its own words by a
@@ -24,28 +22,39 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.spelling import learn_spelling
+from caudal.llm.spelling import KINDS, Speller, learn_spelling
 from caudal.llm.texts import whole_text
 from caudal.tables import new_run_dir
 
 # Ship this module's task functions by value, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-KINDS = 8
 # Words after which a block of texts ends, at the next text.
 BLOCK_WORDS = 4_000_000
-COUNTS = [f"count_{kind}" for kind in range(KINDS)]
 TALLY_SCHEMA = (
-    "block long, word binary, place int, " + ", ".join(f"{c} long" for c in COUNTS)
-    + ", doc_id long, learned boolean, n_tokens long, n_bytes long, words binary, times binary")
+    "block long, word binary, place int, count long, doc_id long, learned boolean, n_tokens long, n_bytes long, "
+    "words binary, times binary, score double")
 SCORE_SCHEMA = (
     "doc_id long, learned boolean, n_tokens long, n_bytes long, n_known long, base_score double, score double")
 
 
-def tally_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each text, which names its words by their place in the block, and one for each word of a block."""
+def words_of(text: str) -> list[bytes]:
+    """The words of a text, A-Z in lower case, and an empty one for its end."""
+    return [*text.encode().lower().split(), b""]
+
+
+def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as the strings to learn from."""
+    for batch in batches:
+        strings = [b" ".join(words_of(text)) for text in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array(strings, pa.binary()), batch["kind"]], ["word", "kind"])
+
+
+def tally_texts(batches: Iterator[pa.RecordBatch], speller: Speller) -> Iterator[pa.RecordBatch]:
+    """A row for each text, with its score and its words by their place in the block, and one for each word of a block."""
     names = [field.split()[0] for field in TALLY_SCHEMA.split(", ")]
-    types = {"word": pa.binary(), "words": pa.binary(), "times": pa.binary(), "place": pa.int32(), "learned": pa.bool_()}
+    types = {"word": pa.binary(), "words": pa.binary(), "times": pa.binary(), "place": pa.int32(), "learned": pa.bool_(),
+             "score": pa.float64()}
 
     def rows(size: int, **columns) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
@@ -56,73 +65,45 @@ def tally_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = list(places)
         for begin in range(0, len(words), 50_000):
             part = words[begin:begin + 50_000]
-            counts = {c: [count.get(w, 0) for w in part] for c, count in zip(COUNTS, learned, strict=True)}
-            yield rows(len(part), block=[block] * len(part), word=part, place=range(begin, begin + len(part)), **counts)
+            yield rows(len(part), block=[block] * len(part), word=part, place=range(begin, begin + len(part)),
+                       count=[learned.get(w, 0) for w in part])
 
     block, held = TaskContext.get().partitionId() << 32, 0
     places: dict[bytes, int] = {}
-    learned = [Counter() for _ in range(KINDS)]
+    learned: Counter[bytes] = Counter()
     for batch in batches:
-        texts = []
-        for doc_id, text, learn, kind in zip(*[batch[c].to_pylist() for c in ("doc_id", "text", "learn", "kind")], strict=True):
-            words = text.encode().lower().split()
-            words.append(b"")
+        texts, strings = [], []
+        for doc_id, text, learn in zip(*[batch[c].to_pylist() for c in ("doc_id", "text", "learn")], strict=True):
+            words = words_of(text)
+            strings.append(b" ".join(words))
             times = Counter(words)
             if learn:
-                learned[kind].update(times)
+                learned.update(times)
             ids = np.fromiter((places.setdefault(w, len(places)) for w in times), np.int32, len(times))
             often = np.fromiter(times.values(), np.int32, len(times))
-            texts.append((doc_id, learn, len(words), sum(map(len, words)) + len(words), ids.tobytes(), often.tobytes(), block))
+            texts.append((doc_id, learn, len(words), len(strings[-1]) + 1, ids.tobytes(), often.tobytes(), block))
             held += len(words)
             if held >= BLOCK_WORDS:
                 yield from vocabulary()
-                block, held, places, learned = block + 1, 0, {}, [Counter() for _ in range(KINDS)]
+                block, held, places, learned = block + 1, 0, {}, Counter()
         columns = dict(zip(("doc_id", "learned", "n_tokens", "n_bytes", "words", "times", "block"), zip(*texts), strict=False))
         if texts:
-            yield rows(len(texts), **columns)
+            yield rows(len(texts), score=speller.log10(strings), **columns)
     yield from vocabulary()
 
 
-class Odds:
-    """Numbers that turn a word's counts into probabilities."""
-
-    def __init__(self, totals: dict):
-        self.tokens, self.distinct, self.once = totals["tokens"] or 0, totals["distinct"] or 0, totals["once"] or 0
-        self.by_kind = np.array([totals[f"tokens_{k}"] or 0 for k in range(KINDS)], float)
-        # A kind's words seen once tell how much it leaves to words it has not seen.
-        self.left = np.array([totals[f"once_{k}"] or 0 for k in range(KINDS)], float) + 1
-        ends = np.array([totals[f"texts_{k}"] or 0 for k in range(KINDS)], float)
-        self.shares = np.log((ends + 0.01) / (ends + 0.01).sum())
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        """Log10 probability by the counts of single words alone."""
-        return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
-
-    def words(self, counts: np.ndarray, spelled: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each word's probability in each kind of text."""
-        any_kind = (counts.sum(axis=1) + (self.once + 1) * 10.0 ** np.maximum(spelled, -290)) / (self.tokens + self.once + 1)
-        return np.log(counts + self.left * any_kind[:, None]) - np.log(self.by_kind + self.left)
-
-
-def score_block(odds: Odds, texts: pa.Table, entries: pa.Table) -> pa.Table:
-    """Scores of a block's texts from the entries of its words."""
-    order = np.argsort(entries["place"].to_numpy())
-    counts = np.column_stack([entries[c].to_numpy() for c in COUNTS])[order].astype(float)
-    every = counts.sum(axis=1)
-    base, known = odds.base(every), every > 0
-    kinds = odds.words(counts, entries["spelled"].to_numpy()[order])
-    found = {"n_known": [], "base_score": [], "score": []}
+def add_base_scores(tokens: int, distinct: int, texts: pa.Table, entries: pa.Table) -> pa.Table:
+    """A block's texts with their known words and their log10 probability by the counts of single words."""
+    counts = entries["count"].to_numpy()[np.argsort(entries["place"].to_numpy())]
+    base, known = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1))), counts > 0
+    n_known, base_scores = [], []
     for words, times in zip(texts["words"].to_pylist(), texts["times"].to_pylist(), strict=True):
         ids, often = np.frombuffer(words, np.int32), np.frombuffer(times, np.int32)
-        found["n_known"].append(int(often @ known[ids]))
-        found["base_score"].append(float(often @ base[ids]))
-        # The say of each kind after every word is its share times what it gave the words so far, so
-        # the probabilities of all words multiply to the sum of the kinds' own products.
-        found["score"].append(float(np.logaddexp.reduce(odds.shares + often @ kinds[ids]) / np.log(10)))
+        n_known.append(int(often @ known[ids]))
+        base_scores.append(float(often @ base[ids]))
     kept = texts.select(["doc_id", "learned", "n_tokens", "n_bytes"])
-    for name, values in found.items():
-        kept = kept.append_column(name, pa.array(values, pa.int64() if name == "n_known" else pa.float64()))
-    return kept
+    kept = kept.append_column("n_known", pa.array(n_known, pa.int64()))
+    return kept.append_column("base_score", pa.array(base_scores, pa.float64())).append_column("score", texts["score"])
 
 
 def score_texts(documents: DataFrame, learn: Column, kind: Column) -> tuple[DataFrame, int]:
@@ -143,30 +124,18 @@ def score_texts(documents: DataFrame, learn: Column, kind: Column) -> tuple[Data
     rows = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"),
         F.coalesce(learn, F.lit(False)).alias("learn"), chosen.alias("kind"))
-    rows.mapInArrow(tally_texts, TALLY_SCHEMA).write.parquet(f"{run}/tally")
+    speller = spark.sparkContext.broadcast(learn_spelling(rows.where("learn").mapInArrow(spell_out, "word binary, kind int")))
+    rows.mapInArrow(lambda batches: tally_texts(batches, speller.value), TALLY_SCHEMA).write.parquet(f"{run}/tally")
     words = spark.read.schema(TALLY_SCHEMA).parquet(f"{run}/tally").where("word is not null")
-    summed = words.groupBy("word").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    summed = words.groupBy("word").agg(F.sum("count").alias("count"))
     summed.write.parquet(f"{run}/vocabulary")
     vocabulary = spark.read.schema(summed.schema).parquet(f"{run}/vocabulary")
+    totals = vocabulary.agg(F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("distinct")).first()
+    tokens, distinct = totals["tokens"] or 0, totals["distinct"]
 
-    every = sum((F.col(c) for c in COUNTS[1:]), F.col(COUNTS[0]))
-    by_kind = [
-        expression for k, c in enumerate(COUNTS) for expression in (
-            F.sum(c).alias(f"tokens_{k}"), F.count_if(F.col(c) == 1).alias(f"once_{k}"),
-            F.sum(F.when(F.octet_length("word") == 0, F.col(c))).alias(f"texts_{k}"))]
-    totals = vocabulary.agg(
-        F.sum(every).alias("tokens"), F.count_if(every > 0).alias("distinct"), F.count_if(every == 1).alias("once"), *by_kind)
-    odds = Odds(totals.first().asDict())
-    speller = spark.sparkContext.broadcast(learn_spelling(vocabulary.where(every > 0)))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("spelled", pa.array(speller.value.log10(batch["word"].to_pylist()), pa.float64()))
-
-    spelled = vocabulary.mapInArrow(spell, f"word binary, {', '.join(f'{c} long' for c in COUNTS)}, spelled double")
-    entries = words.select("block", "place", "word").join(spelled, "word").drop("word")
+    entries = words.select("block", "place", "word").join(vocabulary, "word").drop("word")
     texts = spark.read.schema(TALLY_SCHEMA).parquet(f"{run}/tally").where("word is null").select(
-        "block", "doc_id", "learned", "n_tokens", "n_bytes", "words", "times")
+        "block", "doc_id", "learned", "n_tokens", "n_bytes", "words", "times", "score")
     scored = texts.groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(
-        lambda one, other: score_block(odds, one, other), SCORE_SCHEMA)
-    return scored, odds.tokens
+        lambda one, other: add_base_scores(tokens, distinct, one, other), SCORE_SCHEMA)
+    return scored, tokens

@@ -1,11 +1,16 @@
-"""How likely a word is to be spelled as it is, bit by bit.
-
-Each bit of a word's bytes is predicted from several contexts, the bytes before
-it in the word.  A context's counts lie in a table of fixed size at a hash of the
-context and of the byte's earlier bits.  The predictions are added in the
-logistic domain with weights that depend on the place in the word and in the
-byte; the weights are refined step by step, word after word, on words that the
-counts leave out.
+"""How likely a text is, bit by bit.
+
+Each bit of a text is predicted from several contexts: the bytes before it, few
+or many, and the word so far in texts of the same kind.  A context's counts lie in
+a table of fixed size at a hash of the context and of the byte's earlier bits.
+The predictions are added in the logistic domain, with weights that every text
+refines after each of its bits.
+
+Which kind a text is of isn't given when it is scored: it is taken to be the kind
+that has foretold the text's pairs of bytes best so far.
+
+Texts are worked on side by side, one place after another, so that each step is
+one array operation for thousands of texts.
 """
 
 from __future__ import annotations
@@ -17,68 +22,126 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Ship this module's task functions by value, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Bytes in front of the predicted one that each context takes in.
-ORDERS = (1, 2, 3, 5)
-TABLE_BITS = 20
+KINDS = 8
+# Bytes in front of the predicted one that each context takes in; one more context is the word so far.
+ORDERS = (1, 2, 4)
+CONTEXTS = len(ORDERS) + 1
+# A table row holds the 15 steps by which four bits can go on.
+TABLE_BITS = 22
 CHUNKS = 64
-PLACES = 8
 PRIOR = 0.4
-FIRST_WEIGHT = 0.35
-RATE = 0.05
-LESSON_BYTES = 8192
-WINDOW_BYTES = 1 << 20
+FIRST_WEIGHT = 0.3
+RATE = 0.015
+# Log odds are kept in steps of 1 / SCALE, and mixed ones end at SUREST.
+SCALE, SUREST = 12, 11
+# Longer texts are cut into pieces, which know the bytes before them but refine weights of their own.
+PIECE_BYTES = 4096
+# Places after which a text's kind is judged again.
+KIND_PLACES = 16
+COUNTED = 4_000_000
+HISTORY = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
+MASKS = np.array([(1 << 8 * n) - 1 for n in range(HISTORY + 1)], np.uint64)
+SALTS = [np.uint64((n + 1) * 0xD6E8FEB86659FD93 % 2**64) for n in range(CONTEXTS)]
+BLANK = 32
 WORD_END = b" "
 
 
+def node(half: np.ndarray, bit: int) -> np.ndarray:
+    """The step within a table row that predicts ``bit`` (0 to 3) after the earlier bits of ``half`` a byte."""
+    return (half | 16) >> (4 - bit)
+
+
 class Spelled:
-    """The bytes of several words, one after another, each followed by a blank."""
-
-    def __init__(self, words: list[bytes]):
-        self.bytes = np.frombuffer(WORD_END.join([*words, b""]), np.uint8)
-        lengths = np.fromiter((len(w) + 1 for w in words), np.int64, len(words))
-        self.starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
-        self.places = np.arange(len(self.bytes)) - np.repeat(self.starts, lengths)
-
-    def contexts(self, begin: int, end: int) -> list[np.ndarray]:
-        """A hash of each order's context for the bytes from ``begin`` to ``end``."""
-        places, code, out = self.places[begin:end], np.zeros(end - begin, np.uint64), []
-        for back in range(1, max(ORDERS) + 1):
-            before = np.zeros(end - begin, np.uint64)
-            source = self.bytes[max(0, begin - back):end - back] if end > back else self.bytes[:0]
-            before[end - begin - len(source):] = source
-            code = code * np.uint64(257) + np.where(places >= back, before + np.uint64(1), np.uint64(0))
-            if back in ORDERS:
-                out.append((code + np.uint64(back << 56)) * MIX)
-        return out
-
-    def bits(self, begin: int, end: int) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-        """For each of the eight bits: its number, its values and its table slots by order."""
-        contexts = self.contexts(begin, end)
-        data = self.bytes[begin:end].astype(np.uint64)
+    """Several texts side by side, the longest first, each followed by a blank."""
+
+    def __init__(self, texts: list[bytes], kinds: np.ndarray | None = None):
+        # Zeros stand for the bytes before a text.
+        self.bytes = np.frombuffer(bytes(HISTORY) + WORD_END.join([*texts, b""]), np.uint8)
+        lengths = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
+        pieces = -(-lengths // PIECE_BYTES)
+        text = np.repeat(np.arange(len(texts)), pieces)
+        offsets = (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * PIECE_BYTES
+        sizes = np.minimum(lengths[text] - offsets, PIECE_BYTES)
+        order = np.argsort(-sizes, kind="stable")
+        self.text, self.sizes, offsets = text[order], sizes[order], offsets[order]
+        self.starts = HISTORY + (np.cumsum(lengths) - lengths)[self.text] + offsets
+        self.kinds = np.zeros(len(order), np.uint64) if kinds is None else kinds[self.text].astype(np.uint64)
+        self.history, self.letters = np.zeros(len(order), np.uint64), np.zeros(len(order), np.int64)
+        for back in range(HISTORY, 0, -1):
+            self.go_on(np.where(offsets > 0, self.bytes[self.starts - back], 0).astype(np.uint8))
+
+    def places(self) -> Iterator[tuple[int, int]]:
+        """Each place, with the number of texts that reach it; they are the first ones."""
+        longest = self.sizes[0] if len(self.sizes) else 0
+        yield from enumerate(np.searchsorted(-self.sizes, -np.arange(longest), "left").tolist())
+
+    def go_on(self, data: np.ndarray) -> None:
+        """Take the bytes ``data`` of the first texts into the contexts of the next place."""
+        history, letters = self.history[:len(data)], self.letters[:len(data)]
+        history <<= np.uint64(8)
+        history |= data
+        letters += letters < HISTORY
+        letters *= data != BLANK
+
+    def rows(self, place: int, lanes: int) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes at ``place`` of the first texts, and where the table rows for each half of them begin, by context."""
+        data = self.bytes[self.starts[:lanes] + place]
+        history, codes = self.history[:lanes], np.empty((2, CONTEXTS, lanes), np.uint64)
+        for context, order in enumerate(ORDERS):
+            np.bitwise_and(history, MASKS[order], out=codes[0, context])
+        np.bitwise_and(history, MASKS[self.letters[:lanes]], out=codes[0, -1])
+        codes[0, -1] ^= self.kinds[:lanes] << np.uint64(60)
+        for context, salt in enumerate(SALTS):
+            codes[0, context] += salt
+        codes[0] *= MIX
+        np.right_shift(codes[0], np.uint64(32), out=codes[1])
+        codes[0] ^= codes[1]
+        np.add(codes[0], (data >> 4) + np.uint64(1), out=codes[1])
+        codes *= MIX
+        codes >>= np.uint64(64 - TABLE_BITS)
+        codes &= np.uint64(2**64 - 16)
+        return data, codes.view(np.int64)
+
+    def bits(self, place: int, lanes: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each bit at ``place`` of the first texts: its number, its values and its table slots by context."""
+        data, rows = self.rows(place, lanes)
         for bit in range(8):
-            node = (data | np.uint64(256)) >> np.uint64(8 - bit)
-            slots = [((c ^ (node * MIX)) * MIX >> np.uint64(64 - TABLE_BITS)).astype(np.int64) for c in contexts]
-            yield bit, (data >> np.uint64(7 - bit) & np.uint64(1)).astype(np.float32), slots
+            half = (data >> 4 if bit < 4 else data & 15).astype(np.int64)
+            yield bit, data >> (7 - bit) & 1, rows[bit // 4] + node(half, bit % 4)
+
+
+def count_halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each half of a byte follows each context in a task's texts, and pairs of bytes by kind, in pieces."""
+    counts, pairs = np.zeros(1 << TABLE_BITS, np.uint32), np.zeros(KINDS << 16, np.uint32)
+    found: list[np.ndarray] = []
 
+    def add_found() -> None:
+        if found:
+            np.add(counts, np.bincount(np.concatenate(found), minlength=len(counts)), out=counts, casting="unsafe")
+            found.clear()
 
-def count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Zeros and ones at each table slot over the words of a task, in pieces of the table."""
-    counts = np.zeros((2, 1 << TABLE_BITS), np.int64)
     for batch in batches:
-        spelled = Spelled(batch["word"].to_pylist())
-        for begin in range(0, len(spelled.bytes), WINDOW_BYTES):
-            for _, values, slots in spelled.bits(begin, min(begin + WINDOW_BYTES, len(spelled.bytes))):
-                for slot in slots:
-                    ones = np.bincount(slot, values, 1 << TABLE_BITS).astype(np.int64)
-                    counts[1] += ones
-                    counts[0] += np.bincount(slot, minlength=1 << TABLE_BITS) - ones
-    pieces = [piece.astype(np.uint32).tobytes() for piece in np.split(counts, CHUNKS, axis=1)]
+        kinds = batch["kind"].to_numpy(zero_copy_only=False) if "kind" in batch.schema.names else None
+        spelled, held = Spelled(batch["word"].to_pylist(), kinds), 0
+        for place, lanes in spelled.places():
+            data, rows = spelled.rows(place, lanes)
+            rows[0] += data >> 4
+            rows[1] += data & 15
+            found.append(rows.ravel())
+            pair = (spelled.kinds[:lanes] << np.uint64(16) | (spelled.history[:lanes] & MASKS[1]) << np.uint64(8) | data)
+            np.add.at(pairs, pair.view(np.int64), np.uint32(1))
+            spelled.go_on(data)
+            held += rows.size
+            if held > COUNTED:
+                add_found()
+                held = 0
+        add_found()
+    pieces = [a.tobytes() + b.tobytes() for a, b in zip(np.split(counts, CHUNKS), np.split(pairs, CHUNKS), strict=True)]
     yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS), pa.int32()), pa.array(pieces, pa.binary())], ["piece", "counts"])
 
 
@@ -93,77 +156,80 @@ def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ["piece", "counts"])
 
 
-def stretch(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
-    """Log odds of a one."""
-    return np.log(ones + PRIOR) - np.log(zeros + PRIOR)
+def log_odds(counts: np.ndarray) -> np.ndarray:
+    """Log odds of a one at each step of every table row, from how often the row was left by each of its 16 ends."""
+    ends = counts.reshape(-1, 16).astype(np.float32)
+    odds = np.zeros_like(ends)
+    for bit in (3, 2, 1, 0):
+        zeros, ones = ends[:, 0::2], ends[:, 1::2]
+        odds[:, 1 << bit:2 << bit] = np.log(ones + PRIOR) - np.log(zeros + PRIOR)
+        ends = zeros + ones
+    return odds.ravel()
 
 
 def first_weights() -> np.ndarray:
-    return np.full((PLACES, 8, len(ORDERS)), FIRST_WEIGHT)
+    """Weights before the first bit of a text: one set for each bit of a byte."""
+    return np.full((1, 8, CONTEXTS), FIRST_WEIGHT)
 
 
 class Speller:
-    """Log10 probability of words from the counts and weights learned."""
+    """Log10 probability of texts from the counts learned."""
 
-    def __init__(self, odds: np.ndarray, weights: np.ndarray):
+    def __init__(self, odds: np.ndarray, weights: np.ndarray, pairs: np.ndarray | None = None):
         self.odds, self.weights = odds.astype(np.float32), weights.astype(np.float32)
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        if not words:
-            return np.zeros(0)
-        spelled = Spelled(words)
-        cost = np.empty(len(spelled.bytes))
-        for begin in range(0, len(cost), WINDOW_BYTES):
-            end = min(begin + WINDOW_BYTES, len(cost))
-            places, total = np.minimum(spelled.places[begin:end], PLACES - 1), 0
-            for bit, values, slots in spelled.bits(begin, end):
-                mixed = sum(self.odds[slot] * self.weights[places, bit, order] for order, slot in enumerate(slots))
-                total = total + np.logaddexp(0, np.where(values == 1, -mixed, mixed))
-            cost[begin:end] = total
-        return -np.add.reduceat(cost, spelled.starts) / np.log(10)
-
-
-def refine_weights(counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weights after a task's words, times the number of its bytes, and that number."""
-    weights, seen = first_weights(), 0
-    for batch in batches:
-        spelled = Spelled(batch["word"].to_pylist())
-        for begin in range(0, len(spelled.bytes), LESSON_BYTES):
-            end = min(begin + LESSON_BYTES, len(spelled.bytes))
-            places = np.minimum(spelled.places[begin:end], PLACES - 1)
-            rows = np.maximum(np.bincount(places, minlength=PLACES), 1)
-            for bit, values, slots in spelled.bits(begin, end):
-                # Each word was counted once, so its own bit is taken out again.
-                odds = [stretch(np.maximum(counts[1][s] - values, 0), np.maximum(counts[0][s] - 1 + values, 0)) for s in slots]
-                mixed = sum(o * weights[places, bit, order] for order, o in enumerate(odds))
-                error = values - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
-                for order, o in enumerate(odds):
-                    weights[:, bit, order] += RATE * np.bincount(places, error * o, PLACES) / rows
-            seen += end - begin
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(range(weights.size), pa.int32()), pa.array(weights.ravel() * seen), pa.array([float(seen)] * weights.size)],
-        ["weight", "total", "seen"])
-
-
-def learn_spelling(vocabulary: DataFrame) -> Speller:
-    """Learn from distinct words (column ``word``, binary), each counted once.
-
-    Tasks add up tables of fixed size, and each refines the weights over its own
-    words; the mean by bytes seen is used.  What reaches the driver is one
-    table and one set of weights, whatever the number of words.
+        # How likely each kind has a byte after another, by pair of bytes.
+        self.pairs = np.zeros((1 << 16, KINDS), np.float32) if pairs is None else pairs
+        self.ways: np.ndarray | None = None
+
+    def steps(self) -> np.ndarray:
+        """For each row and half of a byte, the four log odds met on the way, one byte each."""
+        if self.ways is None:
+            scaled = np.clip(np.rint(self.odds * SCALE), -127, 127).astype(np.int8).reshape(-1, 16)
+            self.ways = np.stack([scaled[:, node(np.arange(16), bit)] for bit in range(4)], axis=2).view(np.int32).ravel()
+        return self.ways
+
+    def log10(self, texts: list[bytes]) -> np.ndarray:
+        spelled, steps = Spelled(texts), self.steps()
+        weights = np.repeat((self.weights[0] / SCALE)[:, :, None], len(spelled.sizes), axis=2)
+        cost, evidence = np.zeros(len(spelled.sizes)), np.zeros((len(spelled.sizes), KINDS), np.float32)
+        rate = np.float32(RATE / SCALE**2)
+        for place, lanes in spelled.places():
+            if place % KIND_PLACES == 0:
+                spelled.kinds[:lanes] = evidence[:lanes].argmax(axis=1)
+            data, rows = spelled.rows(place, lanes)
+            rows[0] += data >> 4
+            rows[1] += data & 15
+            for half in (0, 1):
+                met = steps.take(rows[half], mode="clip").view(np.int8).reshape(CONTEXTS, lanes, 4)
+                chance = np.ones(lanes, np.float32)
+                for bit in range(4):
+                    odds, weight = met[:, :, bit].astype(np.float32), weights[4 * half + bit, :, :lanes]
+                    mixed = np.add.reduce(odds * weight, axis=0)
+                    np.minimum(np.maximum(mixed, -SUREST, out=mixed), SUREST, out=mixed)
+                    error = (data >> (7 - 4 * half - bit) & 1) - 1 / (1 + np.exp(-mixed))
+                    chance *= 1 - np.abs(error)
+                    odds *= error * rate
+                    weight += odds
+                cost[:lanes] += np.log(chance)
+            pair = (spelled.history[:lanes] & MASKS[1]) << np.uint64(8) | data
+            evidence[:lanes] += self.pairs.take(pair.view(np.int64), axis=0, mode="clip")
+            spelled.go_on(data)
+        return np.bincount(spelled.text, cost, len(texts)) / np.log(10)
+
+
+def learn_spelling(texts: DataFrame) -> Speller:
+    """Learn from the strings in column ``word`` (binary), of the kinds in column ``kind`` where there is one.
+
+    Tasks add up tables of fixed size.  What reaches the driver is one table,
+    whatever the number of texts.
     """
-    spark, words = vocabulary.sparkSession, vocabulary.select("word")
-    pieces = words.mapInArrow(count_bits, "piece int, counts binary").repartition("piece").mapInArrow(
-        add_counts, "piece int, counts binary").toArrow().sort_by("piece")
-    half = (1 << TABLE_BITS) // CHUNKS
-    counts = np.zeros((2, 1 << TABLE_BITS), np.uint32)
+    pieces = texts.mapInArrow(count_halves, "piece int, counts binary").repartition("piece").mapInArrow(
+        add_counts, "piece int, counts binary").toArrow()
+    size = (1 << TABLE_BITS) // CHUNKS
+    counts, pairs = np.zeros((CHUNKS, size), np.uint32), np.zeros((CHUNKS, (KINDS << 16) // CHUNKS), np.uint32)
     for piece, found in zip(pieces["piece"].to_pylist(), pieces["counts"].to_pylist(), strict=True):
-        counts[:, piece * half:(piece + 1) * half] = np.frombuffer(found, np.uint32).reshape(2, half)
-    shared = spark.sparkContext.broadcast(counts)
-    refined = words.mapInArrow(
-        lambda batches: refine_weights(shared.value.astype(np.float32), batches), "weight int, total double, seen double")
-    rows = refined.groupBy("weight").agg(F.try_divide(F.sum("total"), F.sum("seen")).alias("mean")).where("mean is not null").collect()
-    weights = first_weights().ravel()
-    for row in rows:
-        weights[row["weight"]] = row["mean"]
-    return Speller(stretch(counts[1].astype(float), counts[0].astype(float)), weights.reshape(first_weights().shape))
+        both = np.frombuffer(found, np.uint32)
+        counts[piece], pairs[piece] = both[:size], both[size:]
+    by_kind = pairs.reshape(KINDS, 256, 256) + np.float32(PRIOR)
+    chances = np.log(by_kind / by_kind.sum(axis=2, keepdims=True)).reshape(KINDS, -1)
+    return Speller(log_odds(counts), first_weights(), np.ascontiguousarray(chances.T))

@@ -51,6 +51,14 @@ def test_unseen_texts_score_above_word_counts(spark):
     assert gain > 0.8 * math.log10(2)
 
 
+def test_every_bit_is_predicted_from_the_text_before_it(spark):
+    # Made-up texts in which each word tells the next one.
+    rows = [(5 * i, "red fox blue jay " * 8, "x", "") for i in range(40)]
+    found, _ = scores(spark, [*rows, (1, "red fox blue jay " * 8, "x", ""), (6, "red jay blue fox " * 8, "x", "")])
+    assert found[1].base_score == pytest.approx(found[6].base_score)
+    assert found[1].score > found[6].score + 5
+
+
 def test_spelling_prefers_words_like_those_learned(spark):
     words = sorted({word for _, text, _, _ in corpus() for word in text.split()})
     draw = random.Random(9)
