@@ -60,7 +60,9 @@ def with_signs(days: DataFrame) -> DataFrame:
     series, day = Window.partitionBy(CODE).orderBy(OBS_DATE), F.unix_date(OBS_DATE)
     known = F.when(F.col("y").isNotNull(), F.struct(day.alias("dia"), anomaly.alias("a")))
     before = F.last(known, ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.first(known, ignorenulls=True).over(series.rowsBetween(1, Window.unboundedFollowing))
+    # In reverse order, the next known day is the last one met, which takes one pass over a series of any length.
+    backwards = Window.partitionBy(CODE).orderBy(F.desc(OBS_DATE))
+    after = F.last(known, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
 
     def near(other: str) -> Column:
         return F.when(F.abs(F.col(f"{other}.dia") - day) <= REACH_DAYS, F.col(f"{other}.a")).otherwise(0.0)

@@ -144,3 +144,13 @@ def test_files_hold_ranges_of_reservoirs_and_days(spark):
     codes, days = range(40), [START + dt.timedelta(days=d) for d in range(900)]
     assert np.mean([sum(f.cod_min is not None and f.cod_min <= c <= f.cod_max for f in files) for c in codes]) <= most
     assert np.mean([sum(f.data_min <= d <= f.data_max for f in files) for d in days]) <= most
+
+
+def test_next_known_day_takes_one_pass_over_a_series(spark):
+    days = spark.createDataFrame([(1, START, None, 0.0, "B"), (1, START + dt.timedelta(2), 5.0, 3.0, "B")],
+                                 f"{CODE} long, {OBS_DATE} date, y double, normal double, nom_bacia string")
+    signs = gaps.with_signs(days)
+    assert {r[OBS_DATE]: (r.antes, r.depois) for r in signs.collect()} == {
+        START: (0.0, 2.0), START + dt.timedelta(2): (0.0, 0.0)}
+    # A frame that reaches to the end of a series is read again for each of its rows.
+    assert "unboundedfollowing" not in signs._jdf.queryExecution().toString().lower()
