@@ -47,7 +47,8 @@ OTHER_TYPED = [c for c in TRUSTED_DATA_COLUMNS if c not in KEY]
 def file_inventory(landed: DataFrame) -> DataFrame:
     """Per landed file: ingest day, source year, format, rows and exact repeated rows."""
     cols = landed.columns
-    versions = landed.groupBy(*cols).agg(F.count("*").alias("_n"))
+    # Dealt by row first: a scan task may hold millions of different rows, too many to group before they are dealt.
+    versions = landed.repartition(*cols).groupBy(*cols).agg(F.count("*").alias("_n"))
     name = F.regexp_extract(F.col(SOURCE_FILE), r"([^/]*)$", 1)
     return (
         versions.groupBy(SOURCE_FILE)
