@@ -21,6 +21,7 @@ in which order files arrive.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from caudal.operators.landed import type_rows, with_keys
 from caudal.sources.raw import raw_stream, scan_raw_days
 from caudal.sources.sinks import read_trusted_table, write_partitioned, write_trusted_table
 from caudal.sources.swap import finish_swap, replace_partitions
-from caudal.tables import path_exists
+from caudal.tables import ensure_checkpoint_dir, path_exists
 
 OBS_MONTH = "mes_observacao"
 ACCEPTED = "aceita"
@@ -59,26 +60,34 @@ def apply_days(spark: SparkSession, days: list, raw_root: str, base: DataFrame,
     """
     if not days:
         return None
+    ensure_checkpoint_dir(spark)
     finish_swap(spark, table_root)
-    typed = type_rows(scan_raw_days(spark, raw_root, days))
+    # Typed rows, keys and fresh rows are each read several times below, so none of them is worked out again.
+    typed = type_rows(scan_raw_days(spark, raw_root, days)).persist(StorageLevel.DISK_ONLY)
     accepted, rejected = merge.prepare_days(typed)
     stored = versions_of(accepted, rejected)
     write_partitioned(stored, versions_root, [OBS_MONTH, INGEST_DAY], KEY, dynamic=True)
     write_partitioned(rejected, rejects_root, INGEST_DAY, KEY, dynamic=True)
 
-    keys = with_keys(typed).select(*KEY).distinct()
-    # One value per calendar day at most.  An old correction opens its own month, not all months since.
-    observed = sorted(r[0] for r in keys.select(OBS_DATE).distinct().collect())
-    months = sorted({day.replace(day=1) for day in observed})
+    keys = with_keys(typed).select(*KEY).distinct().checkpoint()
+    typed.unpersist()
+    # One value per calendar month at most.  An old correction opens its own month, not all months since.
+    spans = keys.groupBy(F.trunc(OBS_DATE, "month").alias("mes")).agg(
+        F.min(OBS_DATE).alias("first"), F.max(OBS_DATE).alias("last")).collect()
+    months = sorted(r["mes"] for r in spans)
+    # The joins with the keys choose the rows; the period lets readers skip what lies outside.
+    period = F.lit(False)
+    if spans:
+        period = F.col(OBS_DATE).between(min(r["first"] for r in spans), max(r["last"] for r in spans))
     versions = (
         spark.read.schema(stored.schema).parquet(versions_root)
         .where(F.col(OBS_MONTH).isin(months) & F.col(ACCEPTED))
         .join(keys, KEY, "left_semi")
     )
-    known = base.where(F.col(OBS_DATE).isin(observed)).join(keys, KEY, "left_semi")
-    fresh = merge.replay_days(known, versions)
+    known = base.where(period).join(keys, KEY, "left_semi")
+    fresh = merge.replay_days(known, versions).checkpoint()
     current = read_trusted_table(spark, table_root)
-    old_parts = current.where(F.col(OBS_DATE).isin(observed)).join(keys, KEY, "left_semi").select(PROCESSING_DATE)
+    old_parts = current.where(period).join(keys, KEY, "left_semi").select(PROCESSING_DATE)
     new_parts = fresh.select(PROCESSING_DATE)
     # One value per processing-date partition: bounded by the number of days.
     parts = sorted({r[0] for r in old_parts.union(new_parts).distinct().collect()})

@@ -9,6 +9,7 @@ from caudal.operators.raw_quality import quality_by_day
 from caudal.operators import spells
 from caudal.plans import refresh
 from caudal.sources.raw import land_rows
+from caudal.sources.sinks import write_trusted_table
 from caudal.streaming.alerts import read_alerts, start_alert_stream
 from caudal.streaming.quality import read_quality_metrics, start_quality_stream
 from caudal.streaming.refresh import apply_days, read_refreshed, start_refresh_stream
@@ -160,3 +161,16 @@ def test_a_batch_reads_versions_of_its_own_months_only(spark, tiny):
     spark.createDataFrame([("not parquet",)], "value string").write.text(unreadable)
     start_refresh_stream(spark, f"{run}/raw", base, f"{run}/state", f"{run}/ckpt").awaitTermination()
     assert read_refreshed(spark, f"{run}/state").count() == 1
+
+
+def test_a_batch_works_out_its_fresh_rows_once(spark, tiny):
+    landed, base = read_table(spark, tiny, "ena_landed"), read_table(spark, tiny, "ena_trusted_base")
+    day = landed.agg(F.max("dt")).first()[0]
+    run = new_run_dir(spark, "test_fresh_rows")
+    land_rows(landed.where(F.col("dt") == day), f"{run}/raw")
+    write_trusted_table(base, f"{run}/trusted")
+    found = apply_days(spark, [day], f"{run}/raw", base, f"{run}/trusted", f"{run}/versions", f"{run}/rejects")
+    for rows in found:
+        assert rows.count() > 0
+        assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "Relation" not in rows._jdf.queryExecution().optimizedPlan().toString()
