@@ -13,8 +13,9 @@ join.
 from __future__ import annotations
 
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.spelling import KINDS, Speller, learn_spelling
+from caudal.llm.spelling import KINDS, Speller, learn_spelling, portions
 from caudal.llm.texts import whole_text
 from caudal.tables import new_run_dir
 
@@ -45,9 +46,16 @@ def words_of(text: str) -> list[bytes]:
 
 def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as the strings to learn from."""
-    for batch in batches:
-        strings = [b" ".join(words_of(text)) for text in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([pa.array(strings, pa.binary()), batch["kind"]], ["word", "kind"])
+    for portion in chain.from_iterable(portions(batch, "text") for batch in batches):
+        strings = [b" ".join(words_of(text)) for text in portion["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array(strings, pa.binary()), portion["kind"]], ["word", "kind"])
+
+
+def numbered() -> defaultdict[bytes, int]:
+    """Words by their place; a new word takes the next one when it is looked up."""
+    places: defaultdict[bytes, int] = defaultdict()
+    places.default_factory = places.__len__
+    return places
 
 
 def tally_texts(batches: Iterator[pa.RecordBatch], speller: Speller) -> Iterator[pa.RecordBatch]:
@@ -66,29 +74,32 @@ def tally_texts(batches: Iterator[pa.RecordBatch], speller: Speller) -> Iterator
         for begin in range(0, len(words), 50_000):
             part = words[begin:begin + 50_000]
             yield rows(len(part), block=[block] * len(part), word=part, place=range(begin, begin + len(part)),
-                       count=[learned.get(w, 0) for w in part])
+                       count=learned[begin:begin + len(part)])
 
     block, held = TaskContext.get().partitionId() << 32, 0
-    places: dict[bytes, int] = {}
-    learned: Counter[bytes] = Counter()
-    for batch in batches:
+    places = numbered()
+    # By place, with room for words to come.
+    learned = np.zeros(1024, np.int64)
+    for portion in chain.from_iterable(portions(batch, "text") for batch in batches):
         texts, strings = [], []
-        for doc_id, text, learn in zip(*[batch[c].to_pylist() for c in ("doc_id", "text", "learn")], strict=True):
+        for doc_id, text, learn in zip(*[portion[c].to_pylist() for c in ("doc_id", "text", "learn")], strict=True):
             words = words_of(text)
             strings.append(b" ".join(words))
             times = Counter(words)
-            if learn:
-                learned.update(times)
-            ids = np.fromiter((places.setdefault(w, len(places)) for w in times), np.int32, len(times))
+            ids = np.fromiter(map(places.__getitem__, times), np.int32, len(times))
             often = np.fromiter(times.values(), np.int32, len(times))
+            if len(places) > len(learned):
+                learned = np.concatenate([learned, np.zeros(len(places), np.int64)])
+            if learn:
+                learned[ids] += often
             texts.append((doc_id, learn, len(words), len(strings[-1]) + 1, ids.tobytes(), often.tobytes(), block))
             held += len(words)
             if held >= BLOCK_WORDS:
                 yield from vocabulary()
-                block, held, places, learned = block + 1, 0, {}, Counter()
-        columns = dict(zip(("doc_id", "learned", "n_tokens", "n_bytes", "words", "times", "block"), zip(*texts), strict=False))
+                block, held, places, learned = block + 1, 0, numbered(), np.zeros(1024, np.int64)
         if texts:
-            yield rows(len(texts), score=speller.log10(strings), **columns)
+            columns = ("doc_id", "learned", "n_tokens", "n_bytes", "words", "times", "block")
+            yield rows(len(texts), score=speller.log10(strings), **dict(zip(columns, zip(*texts), strict=True)))
     yield from vocabulary()
 
 
@@ -124,7 +135,7 @@ def score_texts(documents: DataFrame, learn: Column, kind: Column) -> tuple[Data
     rows = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"),
         F.coalesce(learn, F.lit(False)).alias("learn"), chosen.alias("kind"))
-    speller = spark.sparkContext.broadcast(learn_spelling(rows.where("learn").mapInArrow(spell_out, "word binary, kind int")))
+    speller = spark.sparkContext.broadcast(learn_spelling(rows.where("learn").select("text", "kind"), spell_out))
     rows.mapInArrow(lambda batches: tally_texts(batches, speller.value), TALLY_SCHEMA).write.parquet(f"{run}/tally")
     words = spark.read.schema(TALLY_SCHEMA).parquet(f"{run}/tally").where("word is not null")
     summed = words.groupBy("word").agg(F.sum("count").alias("count"))

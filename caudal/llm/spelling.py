@@ -16,16 +16,19 @@ one array operation for thousands of texts.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 # Ship this module's task functions by value, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Batches = Iterator[pa.RecordBatch]
 KINDS = 8
 # Bytes in front of the predicted one that each context takes in; one more context is the word so far.
 ORDERS = (1, 2, 4)
@@ -42,7 +45,8 @@ SCALE, SUREST = 12, 11
 PIECE_BYTES = 4096
 # Places after which a text's kind is judged again.
 KIND_PLACES = 16
-COUNTED = 4_000_000
+# Texts worked on side by side hold about this many bytes.
+PORTION_BYTES = 16_000_000
 HISTORY = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MASKS = np.array([(1 << 8 * n) - 1 for n in range(HISTORY + 1)], np.uint64)
@@ -56,6 +60,14 @@ def node(half: np.ndarray, bit: int) -> np.ndarray:
     return (half | 16) >> (4 - bit)
 
 
+def portions(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of about ``PORTION_BYTES`` of ``column``, which bounds what a task unpacks at once."""
+    share = np.cumsum(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False)) // PORTION_BYTES
+    begins = np.flatnonzero(np.diff(share, prepend=-1))
+    for begin, rows in zip(begins, np.diff(begins, append=len(share)), strict=True):
+        yield batch.slice(begin, rows)
+
+
 class Spelled:
     """Several texts side by side, the longest first, each followed by a blank."""
 
@@ -118,29 +130,17 @@ class Spelled:
 def count_halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each half of a byte follows each context in a task's texts, and pairs of bytes by kind, in pieces."""
     counts, pairs = np.zeros(1 << TABLE_BITS, np.uint32), np.zeros(KINDS << 16, np.uint32)
-    found: list[np.ndarray] = []
-
-    def add_found() -> None:
-        if found:
-            np.add(counts, np.bincount(np.concatenate(found), minlength=len(counts)), out=counts, casting="unsafe")
-            found.clear()
-
-    for batch in batches:
-        kinds = batch["kind"].to_numpy(zero_copy_only=False) if "kind" in batch.schema.names else None
-        spelled, held = Spelled(batch["word"].to_pylist(), kinds), 0
+    for portion in chain.from_iterable(portions(batch, "word") for batch in batches):
+        kinds = portion["kind"].to_numpy(zero_copy_only=False) if "kind" in portion.schema.names else None
+        spelled = Spelled(portion["word"].to_pylist(), kinds)
         for place, lanes in spelled.places():
             data, rows = spelled.rows(place, lanes)
             rows[0] += data >> 4
             rows[1] += data & 15
-            found.append(rows.ravel())
+            np.add.at(counts, rows.ravel(), np.uint32(1))
             pair = (spelled.kinds[:lanes] << np.uint64(16) | (spelled.history[:lanes] & MASKS[1]) << np.uint64(8) | data)
             np.add.at(pairs, pair.view(np.int64), np.uint32(1))
             spelled.go_on(data)
-            held += rows.size
-            if held > COUNTED:
-                add_found()
-                held = 0
-        add_found()
     pieces = [a.tobytes() + b.tobytes() for a, b in zip(np.split(counts, CHUNKS), np.split(pairs, CHUNKS), strict=True)]
     yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS), pa.int32()), pa.array(pieces, pa.binary())], ["piece", "counts"])
 
@@ -184,7 +184,8 @@ class Speller:
     def steps(self) -> np.ndarray:
         """For each row and half of a byte, the four log odds met on the way, one byte each."""
         if self.ways is None:
-            scaled = np.clip(np.rint(self.odds * SCALE), -127, 127).astype(np.int8).reshape(-1, 16)
+            scaled = self.odds * SCALE
+            scaled = np.clip(np.rint(scaled, out=scaled), -127, 127, out=scaled).astype(np.int8).reshape(-1, 16)
             self.ways = np.stack([scaled[:, node(np.arange(16), bit)] for bit in range(4)], axis=2).view(np.int32).ravel()
         return self.ways
 
@@ -217,13 +218,16 @@ class Speller:
         return np.bincount(spelled.text, cost, len(texts)) / np.log(10)
 
 
-def learn_spelling(texts: DataFrame) -> Speller:
+def learn_spelling(texts: DataFrame, prepare: Callable[[Batches], Batches] = iter) -> Speller:
     """Learn from the strings in column ``word`` (binary), of the kinds in column ``kind`` where there is one.
 
+    ``prepare`` makes these columns from those of ``texts``, in the Python worker
+    that counts them; a step of its own would keep a second worker for each task.
+
     Tasks add up tables of fixed size.  What reaches the driver is one table,
     whatever the number of texts.
     """
-    pieces = texts.mapInArrow(count_halves, "piece int, counts binary").repartition("piece").mapInArrow(
+    pieces = texts.mapInArrow(lambda batches: count_halves(prepare(batches)), "piece int, counts binary").repartition("piece").mapInArrow(
         add_counts, "piece int, counts binary").toArrow()
     size = (1 << TABLE_BITS) // CHUNKS
     counts, pairs = np.zeros((CHUNKS, size), np.uint32), np.zeros((CHUNKS, (KINDS << 16) // CHUNKS), np.uint32)

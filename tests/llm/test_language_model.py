@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from caudal.llm.language_model import score_texts
-from caudal.llm.spelling import TABLE_BITS, Spelled, Speller, first_weights, learn_spelling
+from caudal.llm.spelling import PORTION_BYTES, TABLE_BITS, Spelled, Speller, first_weights, learn_spelling, portions
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 
@@ -69,6 +71,27 @@ def test_spelling_prefers_words_like_those_learned(spark):
     assert speller.log10([b"x" * 3_000_000])[0] < -1000
 
 
+def test_one_python_worker_learns_in_each_task(spark):
+    workers = spark.sparkContext.accumulator(0)
+
+    def prepare(batches):
+        # The counting step has to pull its input from this one, in the same process.
+        names = {frame.function for frame in inspect.stack()}
+        workers.add(int("count_halves" in names))
+        yield from batches
+
+    learn_spelling(spark.createDataFrame([(b"ab",)], "word binary").coalesce(1), prepare)
+    assert workers.value == 1
+
+
+def test_long_batches_are_worked_on_in_portions():
+    sizes = [PORTION_BYTES // 2, 0, PORTION_BYTES // 4, PORTION_BYTES * 2, 1, 0]
+    batch = pa.RecordBatch.from_arrays([pa.array([b"x" * n for n in sizes], pa.binary())], ["word"])
+    parts = [[len(word) for word in part["word"].to_pylist()] for part in portions(batch, "word")]
+    assert sum(parts, []) == sizes and len(parts) == 2
+    assert list(portions(batch.slice(0, 0), "word")) == []
+
+
 def test_chances_of_the_first_byte_sum_to_one():
     speller = Speller(np.random.default_rng(1).normal(size=1 << TABLE_BITS), first_weights())
     total = 0.0
