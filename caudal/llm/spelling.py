@@ -46,7 +46,7 @@ PIECE_BYTES = 4096
 # Places after which a text's kind is judged again.
 KIND_PLACES = 16
 # Texts worked on side by side hold about this many bytes.
-PORTION_BYTES = 16_000_000
+PORTION_BYTES = 32_000_000
 HISTORY = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MASKS = np.array([(1 << 8 * n) - 1 for n in range(HISTORY + 1)], np.uint64)
@@ -191,7 +191,7 @@ class Speller:
 
     def log10(self, texts: list[bytes]) -> np.ndarray:
         spelled, steps = Spelled(texts), self.steps()
-        weights = np.repeat((self.weights[0] / SCALE)[:, :, None], len(spelled.sizes), axis=2)
+        weights = np.repeat((self.weights / SCALE).reshape(2, 4, CONTEXTS, 1), len(spelled.sizes), axis=3)
         cost, evidence = np.zeros(len(spelled.sizes)), np.zeros((len(spelled.sizes), KINDS), np.float32)
         rate = np.float32(RATE / SCALE**2)
         for place, lanes in spelled.places():
@@ -200,18 +200,15 @@ class Speller:
             data, rows = spelled.rows(place, lanes)
             rows[0] += data >> 4
             rows[1] += data & 15
-            for half in (0, 1):
-                met = steps.take(rows[half], mode="clip").view(np.int8).reshape(CONTEXTS, lanes, 4)
-                chance = np.ones(lanes, np.float32)
-                for bit in range(4):
-                    odds, weight = met[:, :, bit].astype(np.float32), weights[4 * half + bit, :, :lanes]
-                    mixed = np.add.reduce(odds * weight, axis=0)
-                    np.minimum(np.maximum(mixed, -SUREST, out=mixed), SUREST, out=mixed)
-                    error = (data >> (7 - 4 * half - bit) & 1) - 1 / (1 + np.exp(-mixed))
-                    chance *= 1 - np.abs(error)
-                    odds *= error * rate
-                    weight += odds
-                cost[:lanes] += np.log(chance)
+            # Each bit of a byte has weights of its own, so all eight are predicted at once: by half, bit, context and text.
+            met = steps.take(rows, mode="clip").view(np.int8).reshape(2, CONTEXTS, lanes, 4)
+            odds, weight = met.transpose(0, 3, 1, 2).astype(np.float32, order="C"), weights[..., :lanes]
+            mixed = np.einsum("hbcl,hbcl->hbl", odds, weight)
+            np.minimum(np.maximum(mixed, -SUREST, out=mixed), SUREST, out=mixed)
+            error = np.unpackbits(data[None], axis=0).reshape(2, 4, lanes) - 1 / (1 + np.exp(-mixed))
+            odds *= (error * rate)[:, :, None]
+            weight += odds
+            cost[:lanes] += np.log((1 - np.abs(error)).prod(axis=1)).sum(axis=0)
             pair = (spelled.history[:lanes] & MASKS[1]) << np.uint64(8) | data
             evidence[:lanes] += self.pairs.take(pair.view(np.int64), axis=0, mode="clip")
             spelled.go_on(data)
